@@ -1,0 +1,23 @@
+"""Python values as SQL literals, for expressions that are kept or saved as text."""
+
+import re
+from collections.abc import Iterable
+
+_PLAIN_TEXT = re.compile(r"[\w .,/#<>()&+-]*", re.ASCII)
+
+
+def sql_text(text: str) -> str:
+    """A string literal. Text that a parser or a placeholder could misread is spelled out in hexadecimal."""
+    if _PLAIN_TEXT.fullmatch(text) and "__" not in text:
+        return f"'{text}'"
+    return f"CAST(X'{text.encode().hex()}' AS STRING)"
+
+
+def sql_list(texts: Iterable[str]) -> str:
+    """The right side of ``IN``."""
+    return f"({', '.join(map(sql_text, texts))})"
+
+
+def sql_double(number: float | None) -> str:
+    """A double literal that reads back as exactly the same finite number."""
+    return "CAST(NULL AS DOUBLE)" if number is None else f"{float(number)!r}D"

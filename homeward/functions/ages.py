@@ -18,10 +18,10 @@ SENIOR_FROM = 2920
 
 def parse_age_days(text: Column) -> Column:
     """Days in a stripped age such as ``3 weeks``; null for any other shape, and on overflow."""
-    factor = first_match(
-        (text.rlike(f"^[0-9]++{SPACE}++{WORD_CHARACTER}*?(?iu:{unit})"), days) for unit, days in DAYS_PER_UNIT.items()
-    )
-    return F.try_multiply(F.regexp_extract(text, "^[0-9]+", 0).try_cast("long"), factor)
+    up_to_unit = "|".join(f"{WORD_CHARACTER}*?(?={unit})" for unit in DAYS_PER_UNIT)
+    unit = F.regexp_extract(text, f"(?iu)^[0-9]++{SPACE}++(?:{up_to_unit})({'|'.join(DAYS_PER_UNIT)})", 1)
+    factors = F.map_from_arrays(F.lit(list(DAYS_PER_UNIT)), F.lit(list(DAYS_PER_UNIT.values())))
+    return F.try_multiply(F.regexp_extract(text, "^[0-9]+", 0).try_cast("long"), factors[F.lower(unit)])
 
 
 def age_days_from_unit(value: Column, unit: Column) -> Column:

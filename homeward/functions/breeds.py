@@ -37,13 +37,20 @@ def canonical_breed(breed: Column) -> Column:
     return squeeze(F.regexp_replace(F.lower(known), r"[/&\\]", " / "))
 
 
-def normalize_breed(breed: Column, rewrites: Iterable[Rewrite]) -> Column:
-    """The standard spelling: each rewrite applied to the result of the last, repeated words kept once."""
-    text = canonical_breed(breed)
+def rewrite_breed(canonical: Column, rewrites: Iterable[Rewrite]) -> Column:
+    """Apply each rewrite to the result of the last. A breed that none applies to costs a single search."""
+    patterns, text = [], canonical
     for find_text, new_text in rewrites:
         if find_text:
+            patterns.append(re.escape(find_text))
             text = F.regexp_replace(text, _whole_words(find_text), re.sub(r"[\\$]", r"\\\g<0>", new_text))
-    return F.initcap(F.regexp_replace(squeeze(text), _REPEATED_WORD, "$1"))
+    any_rewrite = f"(?:^|[^a-z])(?:{'|'.join(patterns)})(?![a-z])"
+    return F.when(canonical.rlike(any_rewrite), text).otherwise(canonical)
+
+
+def finish_breed(rewritten: Column) -> Column:
+    """Tidy the spaces, keep a repeated word once, and capitalize each word."""
+    return F.initcap(F.regexp_replace(squeeze(rewritten), _REPEATED_WORD, "$1"))
 
 
 def keyword_matches(lowered: Column, rule: Keyword) -> Column:

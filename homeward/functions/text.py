@@ -6,9 +6,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Every character with the Unicode White_Space property.
-WHITE_SPACE = (
-    "\t\n\x0b\x0c\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
-    "\u2028\u2029\u202f\u205f\u3000"
+ASCII_WHITE_SPACE = "\t\n\x0b\x0c\r "
+WHITE_SPACE = ASCII_WHITE_SPACE + (
+    "\x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
 )
 SPACE = r"\p{IsWhite_Space}"
 # Naming one letter beyond U+FFFF makes Java look behind by whole code points instead of UTF-16 units.
@@ -20,8 +20,12 @@ _HEADER_SEPARATORS = "[^a-z0-9]+"
 
 
 def strip(text: Column) -> Column:
-    """Drop surrounding Unicode white space. ``trim`` alone would leave tabs and no-break spaces."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    """Drop surrounding Unicode white space. ``trim`` alone would leave tabs and no-break spaces.
+
+    The cost grows with the list of characters to drop, so plain ASCII text gets the short list.
+    """
+    is_ascii = F.length(text) == F.octet_length(text)
+    return F.btrim(text, F.when(is_ascii, ASCII_WHITE_SPACE).otherwise(WHITE_SPACE))
 
 
 def clean(text: Column) -> Column:

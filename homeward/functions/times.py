@@ -4,22 +4,20 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from homeward.functions.numbers import indicator
-
-# Times outside these years are typing errors. The range also bounds every per-day table at 213,301 rows.
-FIRST_YEAR = 1678
-LAST_YEAR = 2261
+from homeward.functions.text import SPACE
 
 SATURDAY = 5
 SUMMER_MONTHS = (6, 7, 8)
 HOLIDAY_MONTHS = (11, 12)
 
-_TIME_SHAPE = r"^\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
+# The years 1678 to 2261; others are typing errors. This range also bounds every per-day table at 213,301 rows.
+_YEAR = r"(?:167[89]|16[89]\d|1[7-9]\d\d|2[01]\d\d|22[0-5]\d|226[01])"
+_TIME = rf"^{SPACE}*+({_YEAR}-\d\d-\d\d \d\d:\d\d:\d\d){SPACE}*+\z"
 
 
 def parse_time(text: Column) -> Column:
-    """Read exactly ``yyyy-MM-dd HH:mm:ss``. Other shapes and impossible dates give null."""
-    plausible = text.rlike(_TIME_SHAPE) & text.between(str(FIRST_YEAR), str(LAST_YEAR + 1))
-    return F.when(plausible, text.try_cast("timestamp_ntz"))
+    """Read ``yyyy-MM-dd HH:mm:ss`` between optional white space. Other shapes and impossible dates give null."""
+    return F.regexp_extract(text, _TIME, 1).try_cast("timestamp_ntz")
 
 
 def whole_days_between(start: Column, end: Column) -> Column:

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from homeward.functions import csv_text
 from homeward.functions.text import normalize_header
 from homeward.operators import quality
+from homeward.operators.barriers import split_generated_code, with_costly_column
 from homeward.operators.staging import PRESENCE_FLAGS, derive_columns, typed_stays
-from homeward.runtime import with_costly_column
 from homeward.schemas import COLUMN_ALIASES, STANDARD_COLUMNS
 
 # Records travel in bundles of this many, so that a very long file is worked on by many tasks.
@@ -49,7 +49,7 @@ def file_records(files: DataFrame) -> DataFrame:
         *(f"get(fields, positions.{name} - 1) AS {name}" for name in STANDARD_COLUMNS),
         *(f"positions.{name} IS NOT NULL AS {flag}" for name, flag in PRESENCE_FLAGS.items()),
     )
-    return picked.withColumns(_without_null_tokens())
+    return split_generated_code(picked.withColumns(_without_null_tokens()))
 
 
 def schema_profile(files: DataFrame) -> DataFrame:

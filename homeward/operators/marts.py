@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from homeward.functions.numbers import rounded_ratio
+from homeward.operators.barriers import where_computed
 from homeward.operators.ordering import with_descending_rank
 
 MONTH = ("outcome_year", "outcome_month")
@@ -29,6 +30,7 @@ RATES = {
     "died_or_euthanized_rate": "died_or_euthanized_count",
 }
 MONTHLY_COLUMNS = (*MONTHLY_KEY, "total_pets", *RATES.values(), "avg_length_of_stay_days", *RATES)
+_IS_DATED = "outcome_year IS NOT NULL"
 _ADOPTION_FIGURES = ("total_pets", "adopted_count", "adoption_rate", "avg_length_of_stay_days")
 
 
@@ -39,7 +41,7 @@ def monthly_summary(staged: DataFrame) -> DataFrame:
 
 def monthly_totals(staged: DataFrame) -> DataFrame:
     """The additive ``TOTALS`` per outcome month and species."""
-    return _totals(staged.where("outcome_year IS NOT NULL"), MONTHLY_KEY)
+    return _totals(where_computed(staged, _IS_DATED), MONTHLY_KEY)
 
 
 def corrected_monthly_totals(totals: DataFrame, removed: DataFrame, added: DataFrame) -> DataFrame:
@@ -51,8 +53,8 @@ def corrected_monthly_totals(totals: DataFrame, removed: DataFrame, added: DataF
 
 def breed_summary(staged: DataFrame, min_stays: int = MIN_STAYS_PER_BREED) -> DataFrame:
     """Adoption rate and mean stay per species and breed with enough stays. ``rate_rank`` 1 is the best rate."""
-    common = _totals(staged, ["animal_type", "breed"]).where(f"breed IS NOT NULL AND total_pets >= {min_stays}")
-    figures = with_rates(common).select("animal_type", "breed", *_ADOPTION_FIGURES)
+    totals = _totals(where_computed(staged, "breed IS NOT NULL"), ["animal_type", "breed"])
+    figures = with_rates(totals.where(f"total_pets >= {min_stays}")).select("animal_type", "breed", *_ADOPTION_FIGURES)
     return with_descending_rank(figures, "rate_rank", "adoption_rate", ["breed"]).select(*figures.columns, "rate_rank")
 
 
@@ -62,7 +64,7 @@ def outcome_cube(stays: DataFrame) -> DataFrame:
     ``rolled_up`` has a bit for each axis that is summed over (4, 2 and 1), which tells a subtotal from
     an unknown age. The cube is taken over the finest totals, so the stays are not multiplied by eight.
     """
-    finest = _totals(stays.where("outcome_year IS NOT NULL"), CUBE_AXES)
+    finest = _totals(where_computed(stays, _IS_DATED), CUBE_AXES)
     cube = finest.cube(*CUBE_AXES).agg(F.grouping_id().cast("int").alias("rolled_up"), *_summed_totals())
     return with_rates(cube).select("rolled_up", *CUBE_AXES, *_ADOPTION_FIGURES)
 

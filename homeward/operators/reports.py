@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from homeward.functions.numbers import rounded_ratio
+from homeward.operators.barriers import where_computed
 from homeward.operators.marts import DAY_DECIMALS, MONTH, RATE_DECIMALS
 from homeward.operators.ordering import first_rows, with_descending_rank, with_row_numbers
 from homeward.operators.training import with_model_features
@@ -22,7 +23,7 @@ TOP_BREEDS = 10
 def adoptions_by_month(stays: DataFrame) -> DataFrame:
     """Adoptions per outcome month, numbered in date order. A month without any is absent."""
     months = _adoptions(stays).groupBy(*MONTH).agg(F.count("*").alias("total_adoptions"))
-    numbered = with_row_numbers(months.where("outcome_year IS NOT NULL"), "row_position", MONTH)
+    numbered = with_row_numbers(where_computed(months, "outcome_year IS NOT NULL"), "row_position", MONTH)
     return numbered.selectExpr(*months.columns, "CAST(row_position AS INT)").orderBy("row_position")
 
 

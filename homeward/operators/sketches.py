@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from homeward.operators.barriers import where_computed
 from homeward.operators.marts import MIN_STAYS_PER_BREED
 
 STAY_QUANTILES = {"p25_days": 0.25, "p50_days": 0.5, "p75_days": 0.75, "p90_days": 0.9}
@@ -24,9 +25,10 @@ def stay_quantiles(staged: DataFrame, min_stays: int = MIN_STAYS_PER_BREED) -> D
     days = "length_of_stay_days"
     estimates = F.percentile_approx(days, list(STAY_QUANTILES.values()), QUANTILE_ACCURACY)
     return (
-        staged.groupBy("animal_type", "breed")
+        where_computed(staged, "breed IS NOT NULL")
+        .groupBy("animal_type", "breed")
         .agg(F.count(days).alias("stay_count"), estimates.alias("estimates"))
-        .where(f"breed IS NOT NULL AND stay_count >= {min_stays}")
+        .where(f"stay_count >= {min_stays}")
         .selectExpr("animal_type", "breed", "stay_count", *(f"estimates[{n}] AS {name}" for n, name in enumerate(STAY_QUANTILES)))
     )
 
@@ -37,7 +39,7 @@ def distinct_animals(staged: DataFrame) -> DataFrame:
     The stays are sketched once, per month. Years and the total are unions of those sketches.
     """
     months = (
-        staged.where("animal_id IS NOT NULL AND intake_datetime IS NOT NULL")
+        where_computed(staged, "animal_id IS NOT NULL AND intake_datetime IS NOT NULL")
         .groupBy("animal_type", "intake_year", "intake_month")
         .agg(F.count("*").alias("stays"), F.hll_sketch_agg("animal_id", DISTINCT_PRECISION).alias("animals"))
     )
@@ -54,7 +56,7 @@ def frequent_breeds(staged: DataFrame, min_share: float = FREQUENT_SHARE) -> Dat
     """
     candidates = min(TRACKED_BREEDS, round(2 / min_share))
     sketches = (
-        staged.where("is_adopted AND breed IS NOT NULL")
+        where_computed(staged.where("is_adopted"), "breed IS NOT NULL")
         .withColumn("merger", F.pmod(F.xxhash64(F.spark_partition_id()), F.lit(_SKETCH_MERGERS)))
         .groupBy("merger")
         .agg(F.count("*").alias("adoptions"), F.expr(f"approx_top_k_accumulate(breed, {TRACKED_BREEDS}) AS sketch"))

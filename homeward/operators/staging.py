@@ -13,15 +13,21 @@ from pyspark.sql import functions as F
 from homeward.functions.ages import age_bucket, parse_age_days
 from homeward.functions.text import clean, clean_title, normalize_name
 from homeward.functions.times import calendar_parts, parse_time, whole_days_between
+from homeward.operators.barriers import split_generated_code
 from homeward.operators.ordering import with_position_by_key
 from homeward.schemas import CAT, COLUMN_ALIASES, DOG, OUTCOME_FLAGS, SPECIES, STAGED_COLUMNS, STANDARD_COLUMNS
 
 TIME_COLUMNS = ("intake_datetime", "outcome_datetime")
-CASE_PRESERVED_COLUMNS = ("animal_id", "name", "age_upon_intake", *TIME_COLUMNS)
+CASE_PRESERVED_COLUMNS = ("animal_id", "name", "age_upon_intake")
+_ANIMAL_TEXTS = (*CASE_PRESERVED_COLUMNS, "animal_type", "breed", "color")
+_VISIT_TEXTS = ("sex_upon_intake", "intake_type", "intake_condition", "outcome_type", "outcome_subtype")
 
 # Columns whose absence from a source means something other than a null value, with the flag that records it.
 PRESENCE_FLAGS = {name: f"source_has_{name}" for name in ("animal_type", "outcome_type", *TIME_COLUMNS)}
 
+# Whether the animal of a staged stay is still in the shelter.
+IS_OPEN = "intake_datetime IS NOT NULL AND outcome_datetime IS NULL AND outcome_type IS NULL"
+
 
 def stage_stays(raw: DataFrame, deduplicate: bool = False) -> DataFrame:
     """The staging table. ``source_row_id`` numbers the raw rows by ``record_no``, before any is filtered out."""
@@ -59,12 +65,14 @@ def number_records(records: DataFrame) -> DataFrame:
 
 
 def clean_texts(records: DataFrame) -> DataFrame:
-    """Strip the standard columns, turn blanks into null, and title-case the categories."""
-    return records.withColumns(_cleaned_texts())
+    """Strip the standard columns other than the times, turn blanks into null, and title-case the categories."""
+    for names in (_ANIMAL_TEXTS, _VISIT_TEXTS):
+        records = split_generated_code(records.withColumns(_cleaned(names)))
+    return records
 
 
 def parse_times(records: DataFrame) -> DataFrame:
-    """Type the two cleaned time columns."""
+    """Type the two time columns."""
     return records.withColumns(_parsed_times())
 
 
@@ -92,19 +100,14 @@ def derive_columns(stays: DataFrame, keys: Iterable[str]) -> DataFrame:
     return stays.withColumns(_measures()).withColumns(_traits()).selectExpr(*keys, *STAGED_COLUMNS)
 
 
-def is_open() -> Column:
-    """Whether the animal of a staged stay is still in the shelter."""
-    return F.expr("intake_datetime IS NOT NULL AND outcome_datetime IS NULL AND outcome_type IS NULL")
-
-
 def _stage(records: DataFrame, key: str, deduplicate: bool) -> DataFrame:
     stays = typed_stays(records)
     return derive_columns(first_of_copies(stays, key) if deduplicate else stays, [key])
 
 
 @cache
-def _cleaned_texts() -> dict[str, Column]:
-    return {name: (clean if name in CASE_PRESERVED_COLUMNS else clean_title)(F.col(name)) for name in STANDARD_COLUMNS}
+def _cleaned(names: tuple[str, ...]) -> dict[str, Column]:
+    return {name: (clean if name in CASE_PRESERVED_COLUMNS else clean_title)(F.col(name)) for name in names}
 
 
 @cache

@@ -13,6 +13,7 @@ from homeward.functions import breeds, colors
 from homeward.functions.breeds import Keyword, Rewrite
 from homeward.functions.choice import constant_rows
 from homeward.functions.text import strip
+from homeward.operators.barriers import split_generated_code
 from homeward.runtime import constant_table
 from homeward.schemas import CAT, OTHER, UNKNOWN, require_columns
 from homeward.sources.breed_rules import BreedRules
@@ -23,13 +24,15 @@ _KEYWORD_FIELDS = "rule_no bigint, keyword string, whole_text boolean, breed_gro
 def standardize(stays: DataFrame, rules: BreedRules) -> DataFrame:
     """Add ``breed_clean``, ``breed_group`` and ``color_primary``. The species column is optional."""
     require_columns(stays, ["breed", "color"], "standardizing breeds and colors")
-    grouped = with_training_group(with_clean_breed(stays, rules.rewrites), rules.training)
-    return with_color_family(grouped.drop("rule_no"))
+    grouped = with_training_group(with_clean_breed(split_generated_code(stays), rules.rewrites), rules.training)
+    return with_color_family(split_generated_code(grouped.drop("rule_no")))
 
 
 def with_clean_breed(stays: DataFrame, rewrites: tuple[Rewrite, ...]) -> DataFrame:
     """Add ``breed_clean``, the standard spelling of ``breed``."""
-    return stays.withColumn("breed_clean", _clean_breed(rewrites))
+    for step in _breed_steps(rewrites):
+        stays = stays.withColumn("breed_clean", step)
+    return split_generated_code(stays)
 
 
 def with_training_group(stays: DataFrame, keywords: tuple[Keyword, ...]) -> DataFrame:
@@ -138,8 +141,9 @@ def _is_cat(species: Column) -> Column:
 
 
 @lru_cache(maxsize=8)
-def _clean_breed(rewrites: tuple[Rewrite, ...]) -> Column:
-    return breeds.normalize_breed(F.col("breed"), rewrites)
+def _breed_steps(rewrites: tuple[Rewrite, ...]) -> tuple[Column, ...]:
+    so_far = F.col("breed_clean")
+    return breeds.canonical_breed(F.col("breed")), breeds.rewrite_breed(so_far, rewrites), breeds.finish_breed(so_far)
 
 
 @lru_cache(maxsize=8)

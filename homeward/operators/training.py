@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 from homeward.errors import InputError
 from homeward.functions.ages import life_stage_flags
 from homeward.functions.breeds import mix_flag
+from homeward.functions.literals import sql_list
 from homeward.functions.numbers import indicator
 from homeward.functions.times import season_flags
+from homeward.operators.barriers import where_computed
 from homeward.operators.taxonomy import standardize
 from homeward.schemas import (
     ADOPTION,
@@ -73,8 +75,8 @@ def training_targets(staged: DataFrame) -> DataFrame:
 
 def adoption_cohort(staged: DataFrame) -> DataFrame:
     """The staged dogs and cats that were adopted after a known wait."""
-    adopted = (F.col("outcome_type") == ADOPTION) & F.col("animal_type").isin(*SPECIES)
-    return staged.where(adopted & (F.col("length_of_stay_days") >= 0))
+    adopted = staged.where(f"outcome_type = '{ADOPTION}' AND animal_type IN {sql_list(SPECIES)}")
+    return where_computed(adopted, "length_of_stay_days >= 0")
 
 
 def with_model_features(staged: DataFrame, rules: BreedRules) -> DataFrame:

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from homeward.functions.times import whole_days_between
+from homeward.operators.barriers import where_computed
 from homeward.operators.ordering import with_sequence
-from homeward.operators.staging import is_open
+from homeward.operators.staging import IS_OPEN
 from homeward.runtime import materialize
 from homeward.schemas import ADOPTION
 
@@ -15,7 +16,7 @@ def repeat_visits(stays: DataFrame) -> DataFrame:
 
     The placeholder id of untagged animals may hold any share of the stays; it is split over many tasks.
     """
-    visits = stays.where("animal_id IS NOT NULL AND intake_datetime IS NOT NULL").selectExpr(
+    visits = where_computed(stays, "animal_id IS NOT NULL AND intake_datetime IS NOT NULL").selectExpr(
         "source_row_id", "animal_id", "intake_datetime", "struct(outcome_type, outcome_datetime) AS outcome"
     )
     ordered = with_sequence(visits, "animal_id", ["intake_datetime", "source_row_id"], "outcome")
@@ -37,13 +38,10 @@ def daily_census(stays: DataFrame) -> DataFrame:
     Each stay is one arrival and at most one departure, never a row per day in care. After these are
     counted per day, the accepted years bound what the running total has to hold.
     """
-    counted = F.isnotnull("length_of_stay_days") | is_open()
+    dates = "CAST(intake_datetime AS DATE), true, CAST(outcome_datetime AS DATE), false"
     movements = materialize(
-        stays.where(counted)
-        .selectExpr(
-            "animal_type",
-            "stack(2, CAST(intake_datetime AS DATE), true, CAST(outcome_datetime AS DATE), false) AS (census_date, arrives)",
-        )
+        where_computed(stays, f"length_of_stay_days IS NOT NULL OR ({IS_OPEN})")
+        .selectExpr("animal_type", f"stack(2, {dates}) AS (census_date, arrives)")
         .where("census_date IS NOT NULL")
         .groupBy("census_date", "animal_type")
         .agg(F.expr("count_if(arrives) AS intakes"), F.expr("count_if(NOT arrives) AS outcomes"))

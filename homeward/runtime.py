@@ -8,7 +8,7 @@ from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
@@ -77,15 +77,6 @@ def snapshot(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a column that is computed once per row, however often later filters mention it.
-
-    Catalyst pushes a filter through a projection by pasting the column's expression into every mention.
-    It does not push through a generator, so the value is exploded out of a one-element array.
-    """
-    return rows.withColumn(name, F.explode_outer(F.array(value)))
-
-
 def constant_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A handful of rows as a DataFrame that lives in the JVM, so that reading it starts no Python workers."""
     fields = StructType.fromDDL(schema)

@@ -55,14 +55,15 @@ def frequent_breeds(staged: DataFrame, min_share: float = FREQUENT_SHARE) -> Dat
     The tasks' sketches are merged in two steps, so that no task has to read all of them.
     """
     candidates = min(TRACKED_BREEDS, round(2 / min_share))
-    sketches = (
-        where_computed(staged.where("is_adopted"), "breed IS NOT NULL")
-        .withColumn("merger", F.pmod(F.xxhash64(F.spark_partition_id()), F.lit(_SKETCH_MERGERS)))
-        .groupBy("merger")
-        .agg(F.count("*").alias("adoptions"), F.expr(f"approx_top_k_accumulate(breed, {TRACKED_BREEDS}) AS sketch"))
-    )
+    commonest = f"inline(approx_top_k_estimate(sketch, {candidates})) AS (breed, estimated_adoptions)"
+    # Grouping by the constant flag gives no row when there are no adoptions; Spark cannot combine zero sketches.
     return (
-        sketches.selectExpr("sum(adoptions) AS total_adoptions", f"approx_top_k_combine(sketch, {TRACKED_BREEDS}) AS sketch")
-        .selectExpr(f"inline(approx_top_k_estimate(sketch, {candidates})) AS (breed, estimated_adoptions)", "total_adoptions")
+        where_computed(staged.where("is_adopted"), "breed IS NOT NULL")
+        .withColumn("merger", F.pmod(F.spark_partition_id(), F.lit(_SKETCH_MERGERS)))
+        .groupBy("is_adopted", "merger")
+        .agg(F.count("*").alias("adoptions"), F.expr(f"approx_top_k_accumulate(breed, {TRACKED_BREEDS}) AS part"))
+        .groupBy("is_adopted")
+        .agg(F.expr("sum(adoptions) AS total"), F.expr(f"approx_top_k_combine(part, {TRACKED_BREEDS}) AS sketch"))
+        .selectExpr(commonest, "total AS total_adoptions")
         .where(f"estimated_adoptions >= {min_share} * total_adoptions")
     )

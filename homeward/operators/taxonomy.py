@@ -5,6 +5,7 @@ problem. The reports count stays per spelling first and apply the rules to each
 """
 
 from functools import cache, lru_cache
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +21,9 @@ from homeward.sources.breed_rules import BreedRules
 
 _KEYWORD_FIELDS = "rule_no bigint, keyword string, whole_text boolean, breed_group string"
 
+# Rewrites nest inside each other, so a long list is applied in several projections.
+_REWRITES_PER_STEP = 24
+
 
 def standardize(stays: DataFrame, rules: BreedRules) -> DataFrame:
     """Add ``breed_clean``, ``breed_group`` and ``color_primary``. The species column is optional."""
@@ -30,9 +34,11 @@ def standardize(stays: DataFrame, rules: BreedRules) -> DataFrame:
 
 def with_clean_breed(stays: DataFrame, rewrites: tuple[Rewrite, ...]) -> DataFrame:
     """Add ``breed_clean``, the standard spelling of ``breed``."""
-    for step in _breed_steps(rewrites):
-        stays = stays.withColumn("breed_clean", step)
-    return split_generated_code(stays)
+    canonical, rewriting, finished = _breed_steps(rewrites)
+    stays = stays.withColumn("breed_clean", canonical)
+    for step in rewriting:
+        stays = split_generated_code(stays.withColumn("breed_clean", step))
+    return stays.withColumn("breed_clean", finished)
 
 
 def with_training_group(stays: DataFrame, keywords: tuple[Keyword, ...]) -> DataFrame:
@@ -141,9 +147,10 @@ def _is_cat(species: Column) -> Column:
 
 
 @lru_cache(maxsize=8)
-def _breed_steps(rewrites: tuple[Rewrite, ...]) -> tuple[Column, ...]:
+def _breed_steps(rewrites: tuple[Rewrite, ...]) -> tuple[Column, list[Column], Column]:
     so_far = F.col("breed_clean")
-    return breeds.canonical_breed(F.col("breed")), breeds.rewrite_breed(so_far, rewrites), breeds.finish_breed(so_far)
+    rewriting = [breeds.rewrite_breed(so_far, some) for some in batched(rewrites, _REWRITES_PER_STEP)]
+    return breeds.canonical_breed(F.col("breed")), rewriting, breeds.finish_breed(so_far)
 
 
 @lru_cache(maxsize=8)

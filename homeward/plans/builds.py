@@ -56,6 +56,12 @@ class Verdict:
     def passed(self) -> bool:
         return not self.checks_with(quality.FAIL)
 
+    def require_pass(self) -> "Verdict":
+        """Raise ``IntegrityError`` if any check failed."""
+        if not self.passed:
+            raise IntegrityError(f"staging did not pass its checks: {self}")
+        return self
+
     def __str__(self) -> str:
         failed, warned = self.checks_with(quality.FAIL), self.checks_with(quality.WARN)
         details = [f"{result.status} {result.check_name}" for result in self.results if not result.passed]

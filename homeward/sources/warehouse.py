@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from homeward.errors import NotFoundError
-from homeward.runtime import map_concurrently, scratch_path
+from homeward.runtime import constant_table, map_concurrently, scratch_path
 from homeward.sources.filesystem import FileSystem
 
 log = logging.getLogger(__name__)
@@ -95,6 +95,14 @@ class Warehouse:
         reader = self.spark.read.format(version.format).schema(StructType.fromJson(version.schema))
         return reader.options(recursiveFileLookup=True, **version.options).load(version.paths)
 
+    def contents(self) -> DataFrame:
+        """A listing of everything published, with its format, its rows if they are known, and its newest files."""
+        listing = [
+            (name, version.format, version.row_count, version.identity if version.paths else None)
+            for name, version in sorted(self.published().items())
+        ]
+        return constant_table(self.spark, listing, "name string, format string, row_count bigint, location string")
+
     def row_counts(self, names: Sequence[str]) -> DataFrame:
         """``table_name`` and ``row_count``, counted from the published files; null if unpublished."""
         versions = self.published()
@@ -139,8 +147,9 @@ class Warehouse:
         written = Observation()
         counts = (F.count_if(F.col(_PART) == name).alias(name) for name in columns)
         rows.withColumn(_PART, destination).observe(written, *counts).write.partitionBy(_PART).parquet(folder)
+        schemas = {name: rows.select(*names).schema.jsonValue() for name, names in columns.items()}
         return {
-            name: Version([f"{folder}/{_PART}={name}"] if count else [], rows.select(*columns[name]).schema.jsonValue(), count)
+            name: Version([f"{folder}/{_PART}={name}"] if count else [], schemas[name], count)
             for name, count in written.get.items()
         }
 

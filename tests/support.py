@@ -1,18 +1,24 @@
 """Helpers for building small inputs and comparing results."""
 
 import math
+import random
 from collections.abc import Callable, Iterable, Mapping
 from contextlib import contextmanager
 from pathlib import Path
+from urllib.parse import urlsplit
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from homeward.schemas import STAY_TYPES
+from homeward.sources.arrivals import read_arrivals
+from homeward.sources.warehouse import Warehouse
+from homeward.streaming import sinks
 
 # An ordinary stay, made up for the tests, which vary its fields.
 STAY = {
@@ -30,6 +36,22 @@ STAY = {
     "outcome_type": "Adoption",
 }
 
+# A small CSV export, made up for the tests.
+EXPORT = (
+    "Animal ID,Name,Animal Type,Breed,Color,Sex upon Intake,Age upon Intake,"
+    "Intake Datetime,Outcome Datetime,Intake Type,Intake Condition,Outcome Type\n"
+    "A1,Max,dog,Lab/Pit Bull,black/white,Neutered Male,2 years,"
+    "2017-06-15 10:00:00,2017-06-22 09:00:00,Stray,Normal,Adoption\n"
+    "A2,,Cat,Domestic Shorthair Mix,Tortie,Intact Female,3 weeks,"
+    "2017-06-17 12:00:00,2017-07-17 12:00:00,Stray,Nursing,adoption\n"
+    "A3,Rex,Dog,Chow Chow,Red,,8 years,2017-06-01 08:00:00,2017-06-22 18:00:00,Owner Surrender,Aged,Transfer\n"
+    "A4,,Bird,Chicken,White,Unknown,1 year,2017-06-02 08:00:00,2017-06-03 08:00:00,Stray,Normal,Adoption\n"
+    "A1,Max,dog,Lab/Pit Bull,black/white,Neutered Male,2 years,"
+    "2017-06-15 10:00:00,2017-06-22 09:00:00,Stray,Normal,Adoption\n"
+    "A2,Luna,Cat,,,Spayed Female,unknown,2017-12-02 09:00:00,2017-12-02 15:00:00,Stray,Sick,Euthanasia\n"
+    "A5,Bo,Dog,Beagle,Tricolor,Intact Male,1 year,2017-11-05 09:00:00,not a date,Stray,Normal,\n"
+)
+
 
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]):
@@ -75,6 +97,18 @@ def plan_of(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def stream_with_a_crash(job: Callable, warehouse: Warehouse, source: Path, types: Mapping, inbox: Path) -> None:
+    """Stream a table in three shuffled batches, restarting after the second as if it had not been committed."""
+    rows = pq.read_table(source)
+    order = random.Random(2).sample(range(len(rows)), len(rows))
+    for batches in ([0, 1], [2]):
+        for batch in batches:
+            pq.write_table(rows.take(order[batch::3]), inbox / f"{batch}.parquet")
+        for commit in Path(urlsplit(warehouse.root).path).glob("*/*/progress/commits/*1*"):
+            commit.unlink()
+        sinks.run(job(warehouse, read_arrivals(warehouse.spark, str(inbox), types, files_per_batch=1)))
+
+
 def duckdb_over(folder: Path) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with a view for each table in the folder."""
     connection = duckdb.connect()

@@ -4,13 +4,47 @@ import pytest
 
 from homeward.queries.index import QUERIES
 from homeward.queries.statements import Statements
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, duckdb_over, plan_of
 
 STATEMENTS = Statements()
 STATED = [name for name in QUERIES if name in STATEMENTS]
 
+# How the skewed tables are made from the sample: one value takes about a third of the rows, and nulls abound.
+SKEW = {
+    "shelter_stays": """
+        if(record_no % 3 = 0, 'A0', animal_id) AS animal_id,
+        CASE record_no % 6 WHEN 0 THEN NULL WHEN 1 THEN 'orl&pim' WHEN 2 THEN 'ORL&PIM ' ELSE breed END AS breed,
+        if(record_no % 6 = 0, '2019-01-01 00:00:00', intake_datetime) AS intake_datetime,
+        if(record_no % 7 = 0, NULL, outcome_datetime) AS outcome_datetime,
+        if(record_no % 14 = 0, NULL, outcome_type) AS outcome_type,
+        if(record_no % 3 = 0, 5, if(record_no % 50 = 1, 'inf'::DOUBLE, time_in_shelter_days)) AS time_in_shelter_days""",
+    "stay_updates": "if(change_id % 3 = 0, 1002, record_no) AS record_no",
+    "affiliate_stays": "if(batch_id % 3 = 0, 0, batch_id) AS batch_id",
+    "forecast_log": "if(forecast_id % 3 = 0, NULL, model_version) AS model_version",
+    "intake_forms": "if(form_id % 3 = 0, 'Griffin', selected_breed) AS selected_breed",
+    "scoring_requests": "if(request_id % 3 = 0, NULL, request_json) AS request_json",
+    "export_files": "if(file_id % 8 = 0, repeat(csv_text, 40), csv_text) AS csv_text",
+    "breed_rewrites": "-rule_no AS rule_no",
+    "breed_keywords": "-rule_no AS rule_no",
+}
+
+
+@pytest.fixture(scope="module")
+def skewed_tables(data_root, tmp_path_factory):
+    folder, sample = tmp_path_factory.mktemp("skewed"), duckdb_over(data_root / "sf0.001")
+    for name, replacements in SKEW.items():
+        sample.sql(f"SELECT * REPLACE ({replacements}) FROM {name}").write_parquet(str(folder / f"{name}.parquet"))
+    return folder
+
 
 @pytest.mark.parametrize("name", STATED)
 def test_on_sample_tables(spark, data_root, name):
     folder = data_root / "sf0.01"
-    assert_matches_sql(QUERIES[name](spark, str(folder)), STATEMENTS[name], folder)
+    result = QUERIES[name](spark, str(folder))
+    assert_matches_sql(result, STATEMENTS[name], folder)
+    assert not any(node in plan_of(result) for node in ("EvalPython", "CartesianProduct", "NestedLoopJoin"))
+
+
+@pytest.mark.parametrize("name", STATED)
+def test_on_skewed_tables_with_large_data_plans(spark, skewed_tables, large_data_plans, name):
+    assert_matches_sql(QUERIES[name](spark, str(skewed_tables)), STATEMENTS[name], skewed_tables)

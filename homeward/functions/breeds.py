@@ -37,15 +37,19 @@ def canonical_breed(breed: Column) -> Column:
     return squeeze(F.regexp_replace(F.lower(known), r"[/&\\]", " / "))
 
 
+def is_already_standard(breed: Column, rewrites: Iterable[Rewrite]) -> Column:
+    """A quick test that most breeds pass: plain capitalized words, none repeated, none the start of a rewrite."""
+    rewritten = "|".join(re.escape(rule.find_text) for rule in rewrites)
+    return breed.rlike(rf"^(?:(?!(?i:{rewritten})(?![A-Za-z]))([A-Z][a-z]*+)(?: (?!\1\b|\z)|\z))++\z")
+
+
 def rewrite_breed(canonical: Column, rewrites: Iterable[Rewrite]) -> Column:
-    """Apply each rewrite to the result of the last. A breed that none applies to costs a single search."""
-    patterns, text = [], canonical
+    """Apply each rewrite to the result of the last."""
+    text = canonical
     for find_text, new_text in rewrites:
         if find_text:
-            patterns.append(re.escape(find_text))
             text = F.regexp_replace(text, _whole_words(find_text), re.sub(r"[\\$]", r"\\\g<0>", new_text))
-    any_rewrite = f"(?:^|[^a-z])(?:{'|'.join(patterns)})(?![a-z])"
-    return F.when(canonical.rlike(any_rewrite), text).otherwise(canonical)
+    return text
 
 
 def finish_breed(rewritten: Column) -> Column:

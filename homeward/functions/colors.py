@@ -60,7 +60,7 @@ def color_family(folded: Column, words: Column) -> Column:
         [
             (folded.isNull() | (F.trim(folded) == ""), UNKNOWN),
             *((folded.contains(pattern), family) for pattern, family in COAT_PATTERNS.items()),
-            (family_count >= 3, TRICOLOR),
+            ((F.size(words) >= 3) & (family_count >= 3), TRICOLOR),
             *((F.array_contains(names, leftmost), family) for family, names in families.items()),
         ]
     ).otherwise(OTHER)

@@ -35,7 +35,7 @@ def clean(text: Column) -> Column:
 
 def squeeze(text: Column) -> Column:
     """Reduce each run of white space to one space, and trim."""
-    return F.trim(F.regexp_replace(text, f"{SPACE}+", " "))
+    return F.trim(F.regexp_replace(text, f"{SPACE}++", " "))
 
 
 def title_case(text: Column) -> Column:

@@ -30,7 +30,7 @@ def odds_ratios(training: DataFrame, label: str) -> DataFrame:
         return constant_table(spark, [], _ODDS_SCHEMA)
 
     slots = learn_slots(cells, CATEGORIES_ONLY, weight="weight")
-    encoded = PipelineModel(encoding_stages(slots)).transform(cells).select(VECTOR, label, "weight")
+    encoded = materialize(PipelineModel(encoding_stages(slots)).transform(cells).select(VECTOR, label, "weight"))
     # Spark ML halves its penalty parameter.
     model = LogisticRegression(
         labelCol=label, weightCol="weight", regParam=2 * WEIGHT_PENALTY, standardization=False, maxIter=2_000, tol=1e-13

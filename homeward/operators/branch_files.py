@@ -11,6 +11,7 @@ from homeward.functions.text import normalize_header
 from homeward.operators import quality
 from homeward.operators.barriers import split_generated_code, with_costly_column
 from homeward.operators.staging import PRESENCE_FLAGS, derive_columns, typed_stays
+from homeward.runtime import shuffle_partitions
 from homeward.schemas import COLUMN_ALIASES, STANDARD_COLUMNS
 
 # Records travel in bundles of this many, so that a very long file is worked on by many tasks.
@@ -102,12 +103,11 @@ def _readable(files: DataFrame) -> DataFrame:
 def _split_into_fields(files: DataFrame, keep: Sequence[str]) -> DataFrame:
     """One row per record with its ``fields``. The header is ``record_index`` 0."""
     size = RECORDS_PER_BUNDLE
-    tasks = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     bundles = f"transform(sequence(1, size(records), {size}), first -> slice(records, first, {size}))"
     records = (
         files.withColumn("records", csv_text.split_records(files.csv_text))
         .selectExpr(*keep, f"posexplode({bundles}) AS (bundle_no, bundle)")
-        .repartition(tasks, "file_id", "bundle_no")
+        .repartition(shuffle_partitions(files.sparkSession), "file_id", "bundle_no")
         .selectExpr(*keep, "bundle_no", "posexplode(bundle) AS (place, record)")
     )
     index = F.expr(f"bundle_no * {size}L + place AS record_index")

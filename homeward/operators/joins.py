@@ -1,14 +1,16 @@
 """Joins to lookup tables that stay balanced when one key holds a large share of the rows."""
 
 from collections.abc import Sequence
+from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from homeward.operators.sizing import Measured, measure
+from homeward.runtime import materialize, shuffle_partitions
 
-_SALT = "_salt"
-_SALTS_PER_PARTITION = 4
+# A hot key is cut into shares this many times smaller than an average task's load.
+_SHARES_PER_TASK = 8
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -27,15 +29,28 @@ def lookup_join(
 ) -> DataFrame:
     """Join ``rows`` to a ``lookup`` with one row per key; null keys match each other.
 
-    The lookup is measured and broadcast if it is small. Otherwise each key is salted with a hash of the
-    ``spread_by`` columns, which should vary within a key, so that a dominant key is shared among all tasks.
-    Lookup rows are repeated only for the salts that occur, and a retried task computes the same salts.
+    The lookup is measured and broadcast if it is small. Otherwise both sides are shuffled, and the rows
+    of hot keys are salted with a hash of the ``spread_by`` columns, which should vary within a key.
+    The salt is not random, so a retried task sends each row to the same place.
     """
     lookup = measure(lookup)
     if lookup.fits_broadcast:
         return null_safe_join(rows, F.broadcast(lookup.rows), keys, how)
 
-    salts = _SALTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salted = rows.withColumn(_SALT, F.pmod(F.xxhash64(*spread_by), F.lit(salts)))
-    needed = null_safe_join(salted.select(*keys, _SALT).distinct(), lookup.rows.hint("merge"), keys)
-    return null_safe_join(salted, needed.hint("merge"), [*keys, _SALT], how).drop(_SALT)
+    hot_keys = F.broadcast(_hot_keys(rows, keys))
+    shares = F.coalesce("_shares", F.lit(1))
+    salted = null_safe_join(rows, hot_keys, keys, "left").withColumn("_salt", F.pmod(F.xxhash64(*spread_by), shares))
+    every_salt = F.explode(F.sequence(F.lit(0), shares - 1))
+    repeated = null_safe_join(lookup.rows, hot_keys, keys, "left").withColumn("_salt", every_salt)
+    return null_safe_join(salted, repeated.hint("merge"), [*keys, "_salt"], how).drop("_salt", "_shares")
+
+
+def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys with more than one share of the rows, and how many shares they hold.
+
+    There are fewer such keys than shares, so the number of partitions bounds this table, whatever the data.
+    """
+    counts = materialize(rows.groupBy(*keys).agg(F.count("*").alias("_rows")))
+    total = counts.agg(F.sum("_rows")).first()[0] or 1
+    share = ceil(total / (_SHARES_PER_TASK * shuffle_partitions(rows.sparkSession)))
+    return counts.where(f"_rows > {share}").selectExpr(*keys, f"ceil(_rows / {share}) AS _shares")

@@ -1,68 +1,62 @@
 """Row numbers, ranks and running totals that never bring a large group into one task.
 
 A window needs each of its groups in a single task. Here the rows are cut into consecutive slices of
-the sort order, the window runs within each slice, and a small table carries the totals of the
-earlier slices.
+the sort order, the window runs on a group's piece of each slice, and a small table carries the
+totals of the earlier slices. Rows that have been measured and found few form a single slice.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from homeward.operators.joins import lookup_join
+from homeward.operators.joins import lookup_join, null_safe_join
 from homeward.operators.sizing import Measured, measure
 from homeward.runtime import materialize
 
-PIECE = "_piece"
-SLICE_NUMBER = f"{PIECE}.slice_number"
+SLICE = "_slice"
 
+type SortOrder = Sequence[str | Column]
 
-def cut_into_pieces(rows: DataFrame, groups: Sequence[str], order_by: Sequence[str | Column]) -> DataFrame:
-    """Range-partition the rows and add ``PIECE``: a struct of the group columns and the slice number.
+
+def cut_into_slices(rows: DataFrame, order_by: SortOrder) -> DataFrame:
+    """Range-partition the rows, and add the number of each row's partition as ``SLICE``.
 
     The result is materialized because the range boundaries come from a sample, and would otherwise
     differ from one reader to the next.
     """
-    piece = F.struct(*groups, F.spark_partition_id().alias("slice_number"))
-    return materialize(rows.repartitionByRange(*groups, *order_by).withColumn(PIECE, piece))
+    return materialize(rows.repartitionByRange(*order_by).withColumn(SLICE, F.spark_partition_id()))
 
 
 def with_running_totals(
-    rows: DataFrame | Measured,
-    order_by: Sequence[str | Column],
-    amounts: Sequence[str],
-    groups: Sequence[str] = (),
+    rows: DataFrame | Measured, order_by: SortOrder, amounts: Sequence[str], groups: Sequence[str] = ()
 ) -> DataFrame:
     """Add ``running_<amount>``, up to and including the row, and ``total_<amount>``, both per group.
 
     The amounts must not be null, and ``order_by`` must be unique within a group.
     """
     measured = measure(rows)
+    piece = Window.partitionBy(*groups, SLICE)
+    within_piece = _sums("running", amounts, _up_to_row(piece, order_by)) | _sums("total", amounts, piece)
     if measured.fits_one_task:
-        group = Window.partitionBy(*groups)
-        return measured.rows.coalesce(1).withColumns(
-            _sums("running", amounts, _up_to_row(group, order_by)) | _sums("total", amounts, group)
-        )
-
-    pieces = cut_into_pieces(measured.rows, groups, order_by)
-    group = Window.partitionBy(*(f"{PIECE}.{name}" for name in groups))
-    earlier_slices = group.orderBy(SLICE_NUMBER).rowsBetween(Window.unboundedPreceding, -1)
-    carried = (
-        pieces.groupBy(PIECE)
-        .agg(*(F.sum(amount).alias(amount) for amount in amounts))
-        .withColumns(_sums("earlier", amounts, earlier_slices) | _sums("total", amounts, group))
-        .drop(*amounts)
-    )
-    within_piece = _up_to_row(Window.partitionBy(PIECE), order_by)
-    running = {
-        f"running_{amount}": F.sum(amount).over(within_piece) + F.zeroifnull(f"earlier_{amount}") for amount in amounts
+        return _as_one_slice(measured.rows).withColumns(within_piece).drop(SLICE)
+
+    sliced = cut_into_slices(measured.rows, [*groups, *order_by])
+    group = Window.partitionBy(*groups)
+    across_pieces = _sums("running", amounts, _up_to_row(group, [SLICE])) | _sums("total", amounts, group)
+    subtotals = _edge_rows(sliced, groups).groupBy(*groups, SLICE).agg(*(F.sum(name).alias(name) for name in amounts))
+    from_other_pieces = {
+        f"_other_{kind}_{amount}": across_pieces[f"{kind}_{amount}"] - F.col(amount)
+        for kind in ("running", "total")
+        for amount in amounts
     }
-    return pieces.join(carried, PIECE).withColumns(running).drop(PIECE, *(f"earlier_{amount}" for amount in amounts))
+    carried = subtotals.withColumns(from_other_pieces).drop(*amounts)
+    totals = {name: value + F.zeroifnull(f"_other_{name}") for name, value in within_piece.items()}
+    return _with_carried(sliced, carried, groups).withColumns(totals).drop(SLICE, *from_other_pieces)
 
 
 def with_row_numbers(
-    rows: DataFrame, name: str, order_by: Sequence[str | Column], groups: Sequence[str] = (), start: int = 1
+    rows: DataFrame, name: str, order_by: SortOrder, groups: Sequence[str] = (), start: int = 1
 ) -> DataFrame:
     """Number the rows of each group from ``start`` without gaps."""
     counted = with_running_totals(rows.withColumn("_one", F.lit(1)), order_by, ["_one"], groups)
@@ -79,38 +73,32 @@ def with_position_by_key(rows: DataFrame, name: str, key: str) -> DataFrame:
     word = F.expr(f"shiftright(CAST(`{key}` AS BIGINT), 6) AS _word")
     bit = f"CAST(`{key}` & 63 AS INT)"
     packed = rows.groupBy(word).agg(F.expr(f"bit_or(shiftleft(1L, {bit})) AS _bits"))
-    words = measure(packed.withColumn("keys", F.bit_count("_bits")))
-    index = with_running_totals(words, ["_word"], ["keys"]).selectExpr("_word", "_bits", "running_keys - keys AS _before")
-    position = F.expr(f"_before + bit_count(shiftleft(_bits, 63 - {bit}))")
-    indexed = rows.select("*", word).join(index.hint("broadcast" if words.fits_broadcast else "merge"), "_word")
-    return indexed.withColumn(name, position).drop("_word", "_bits", "_before")
+    words = measure(packed.withColumn("size", F.bit_count("_bits")))
+    index = with_running_totals(words, ["_word"], ["size"]).selectExpr("_word", "_bits", "running_size - size AS _base")
+    indexed = rows.select("*", word).join(index.hint("broadcast" if words.fits_broadcast else "merge"), "_word", "left")
+    position = F.expr(f"_base + bit_count(shiftleft(_bits, 63 - {bit}))")
+    return indexed.withColumn(name, position).drop("_word", "_bits", "_base")
 
 
 def with_sequence(rows: DataFrame, group: str, order_by: Sequence[str], value: str) -> DataFrame:
-    """Add each row's ``position`` in its group, the ``group_size``, and ``previous_<value>`` from the row before.
-
-    Meant for very many groups of which a few are huge. Only the first and last group of a slice can
-    continue in another, so at most two rows per slice are carried. ``group`` must not be null.
-    """
-    pieces = cut_into_pieces(rows, [group], order_by)
-    edges = pieces.groupBy(SLICE_NUMBER).agg(F.array_distinct(F.array(F.min(group), F.max(group))).alias("groups"))
-    edge_pieces = edges.withColumn(group, F.explode("groups")).select(F.struct(group, "slice_number").alias(PIECE))
-
-    whole_group = Window.partitionBy(f"{PIECE}.{group}")
-    by_slice = whole_group.orderBy(SLICE_NUMBER)
+    """Add each row's ``position`` in its group, the ``group_size``, and ``previous_<value>`` from the row before."""
+    sliced = cut_into_slices(rows, [group, *order_by])
+    whole_group = Window.partitionBy(group)
+    by_slice = whole_group.orderBy(SLICE)
     carried = (
-        pieces.join(F.broadcast(edge_pieces), PIECE, "left_semi")
-        .groupBy(PIECE)
+        _edge_rows(sliced, [group])
+        .groupBy(group, SLICE)
         .agg(F.count("*").alias("size"), F.max_by(value, F.struct(*order_by)).alias("last_value"))
         .select(
-            PIECE,
+            group,
+            SLICE,
             (F.sum("size").over(by_slice) - F.col("size")).alias("_rows_before"),
             F.sum("size").over(whole_group).alias("_rows_in_all"),
             F.lag("last_value").over(by_slice).alias("_value_before"),
         )
     )
 
-    piece = Window.partitionBy(PIECE)
+    piece = Window.partitionBy(group, SLICE)
     in_order = piece.orderBy(*order_by)
     place = F.row_number().over(in_order)
     sequence = {
@@ -118,7 +106,7 @@ def with_sequence(rows: DataFrame, group: str, order_by: Sequence[str], value: s
         "group_size": F.coalesce("_rows_in_all", F.count("*").over(piece)),
         f"previous_{value}": F.when(place == 1, F.col("_value_before")).otherwise(F.lag(value).over(in_order)),
     }
-    return pieces.join(F.broadcast(carried), PIECE, "left").withColumns(sequence).drop(*carried.columns)
+    return _with_carried(sliced, carried, [group]).withColumns(sequence).select(*rows.columns, *sequence)
 
 
 def with_descending_rank(
@@ -132,8 +120,8 @@ def with_descending_rank(
     order = F.desc_nulls_first(value)
     measured = measure(rows)
     if measured.fits_one_task:
-        rank = F.rank().over(Window.partitionBy(*groups).orderBy(order))
-        return measured.rows.coalesce(1).withColumn(name, rank.cast("long"))
+        rank = F.rank().over(Window.partitionBy(*groups, SLICE).orderBy(order))
+        return _as_one_slice(measured.rows).withColumn(name, rank.cast("long")).drop(SLICE)
 
     ties = measured.rows.groupBy(*groups, value).agg(F.count("*").alias("tied"))
     ranks = with_running_totals(ties, [order], ["tied"], groups).select(
@@ -142,15 +130,33 @@ def with_descending_rank(
     return lookup_join(measured.rows, ranks, [*groups, value], spread_by)
 
 
-def first_rows(rows: DataFrame, order_by: Sequence[str | Column], limit: int) -> DataFrame:
+def first_rows(rows: DataFrame, order_by: SortOrder, limit: int) -> DataFrame:
     """The first ``limit`` rows, numbered in ``row_position``. Each task passes on its own best rows only."""
-    best = rows.orderBy(*order_by).limit(limit)
-    return best.withColumn("row_position", F.row_number().over(Window.orderBy(*order_by)))
+    position = F.row_number().over(Window.partitionBy(SLICE).orderBy(*order_by))
+    return _as_one_slice(rows.orderBy(*order_by).limit(limit)).withColumn("row_position", position).drop(SLICE)
+
+
+def _as_one_slice(few_rows: DataFrame) -> DataFrame:
+    return few_rows.coalesce(1).withColumn(SLICE, F.spark_partition_id())
+
+
+def _edge_rows(sliced: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """The rows of each slice's first and last group, the only groups that can continue in another slice."""
+    if not groups:
+        return sliced
+    group = F.struct(*groups)
+    edges = sliced.groupBy(SLICE).agg(F.array(F.min(group), F.max(group)).alias("ends"))
+    return null_safe_join(sliced, F.broadcast(edges.selectExpr(SLICE, "inline(ends)")), [*groups, SLICE], "semi")
+
+
+def _with_carried(sliced: DataFrame, carried: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """``carried`` has at most two rows per slice, so the number of partitions bounds this broadcast."""
+    return null_safe_join(sliced, F.broadcast(carried), [*groups, SLICE], "left")
 
 
-def _up_to_row(window, order_by):
+def _up_to_row(window: WindowSpec, order_by: SortOrder) -> WindowSpec:
     return window.orderBy(*order_by).rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
-def _sums(prefix: str, amounts: Sequence[str], window) -> dict[str, Column]:
+def _sums(prefix: str, amounts: Sequence[str], window: WindowSpec) -> dict[str, Column]:
     return {f"{prefix}_{amount}": F.sum(amount).over(window) for amount in amounts}

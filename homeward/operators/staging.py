@@ -31,12 +31,13 @@ IS_OPEN = "intake_datetime IS NOT NULL AND outcome_datetime IS NULL AND outcome_
 
 def stage_stays(raw: DataFrame, deduplicate: bool = False) -> DataFrame:
     """The staging table. ``source_row_id`` numbers the raw rows by ``record_no``, before any is filtered out."""
-    return _stage(number_records(conform(raw, ["record_no"])), "source_row_id", deduplicate)
+    return stage_records(number_records(raw), deduplicate, "source_row_id")
 
 
-def stage_records(raw: DataFrame, deduplicate: bool = False) -> DataFrame:
-    """The same stays under their own ``record_no``, for streams and for readers that need no row numbers."""
-    return _stage(conform(raw, ["record_no"]), "record_no", deduplicate)
+def stage_records(raw: DataFrame, deduplicate: bool = False, key: str = "record_no") -> DataFrame:
+    """The same stays under a ``key`` that they already have, for streams and readers that need no row numbers."""
+    stays = typed_stays(conform(raw, [key]))
+    return derive_columns(first_of_copies(stays, key) if deduplicate else stays, [key])
 
 
 def match_columns(headers: Iterable[str]) -> dict[str, int]:
@@ -100,11 +101,6 @@ def derive_columns(stays: DataFrame, keys: Iterable[str]) -> DataFrame:
     return stays.withColumns(_measures()).withColumns(_traits()).selectExpr(*keys, *STAGED_COLUMNS)
 
 
-def _stage(records: DataFrame, key: str, deduplicate: bool) -> DataFrame:
-    stays = typed_stays(records)
-    return derive_columns(first_of_copies(stays, key) if deduplicate else stays, [key])
-
-
 @cache
 def _cleaned(names: tuple[str, ...]) -> dict[str, Column]:
     return {name: (clean if name in CASE_PRESERVED_COLUMNS else clean_title)(F.col(name)) for name in names}

@@ -148,9 +148,11 @@ def _is_cat(species: Column) -> Column:
 
 @lru_cache(maxsize=8)
 def _breed_steps(rewrites: tuple[Rewrite, ...]) -> tuple[Column, list[Column], Column]:
-    so_far = F.col("breed_clean")
+    """A breed that is standard already passes through the steps as null, which costs nothing."""
+    breed, so_far = F.col("breed"), F.col("breed_clean")
+    canonical = F.when(breeds.is_already_standard(breed, rewrites), None).otherwise(breeds.canonical_breed(breed))
     rewriting = [breeds.rewrite_breed(so_far, some) for some in batched(rewrites, _REWRITES_PER_STEP)]
-    return breeds.canonical_breed(F.col("breed")), rewriting, breeds.finish_breed(so_far)
+    return canonical, rewriting, F.coalesce(breeds.finish_breed(so_far), breed)
 
 
 @lru_cache(maxsize=8)

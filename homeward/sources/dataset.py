@@ -6,7 +6,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from homeward.operators.staging import stage_records, stage_stays
+from homeward.operators.staging import number_records, stage_records
 from homeward.operators.training import training_rows
 from homeward.sources.arrivals import read_arrivals
 from homeward.sources.breed_rules import KEYWORD_SCHEMA, REWRITE_SCHEMA, BreedRules
@@ -58,14 +58,20 @@ class Dataset:
 
     def staged(self, numbered: bool = False, deduplicate: bool = False) -> DataFrame:
         """Staged stays, keyed by ``source_row_id`` if ``numbered`` and otherwise, at less cost, by ``record_no``."""
-        stage = stage_stays if numbered else stage_records
-        return stage(self.spread_table("shelter_stays"), deduplicate)
+        raw = self.table("shelter_stays")
+        records = self._spread(number_records(raw) if numbered else raw, "shelter_stays")
+        return stage_records(records, deduplicate, _key(numbered))
 
     def training(self, numbered: bool = False) -> DataFrame:
         """The rows of the training table, keyed like ``staged``."""
-        return training_rows(self.staged(numbered), self.rules, "source_row_id" if numbered else "record_no")
+        return training_rows(self.staged(numbered), self.rules, _key(numbered))
 
     def _spread(self, rows: DataFrame, name: str) -> DataFrame:
+        """Share a small table's rows among all cores by their id, the first column."""
         cores = self.spark.sparkContext.defaultParallelism
         is_small = self._files.size(self.path(name)) < cores * _SMALLEST_SPLIT_BYTES
-        return rows.repartition(cores) if is_small else rows
+        return rows.repartition(cores, rows.columns[0]) if is_small else rows
+
+
+def _key(numbered: bool) -> str:
+    return "source_row_id" if numbered else "record_no"

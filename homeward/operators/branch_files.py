@@ -77,8 +77,8 @@ def stage_file_records(records: DataFrame) -> DataFrame:
 
 def file_verdicts(files: DataFrame, staged: DataFrame) -> DataFrame:
     """Per file: ``rejected`` if unreadable, otherwise ``failed`` or ``passed`` by the checks on its staged rows."""
-    counts = quality.count_bad_rows(staged, ["file_id"])
-    checked = quality.with_verdict(inspect_files(files).select("file_id", "file_name", "fault").join(counts, "file_id", "left"))
+    faults = inspect_files(files).select("file_id", "file_name", "fault")
+    checked = quality.with_verdict(faults.join(quality.count_bad_rows(staged, ["file_id"]), "file_id", "left"))
     return checked.selectExpr(
         "file_id",
         "file_name",
@@ -93,8 +93,8 @@ def _readable(files: DataFrame) -> DataFrame:
     """The readable files, with the ``positions`` from 1 of the standard columns."""
 
     def position(aliases: Sequence[str]) -> str:
-        cases = " ".join(f"WHEN array_contains(names, '{alias}') THEN array_position(names, '{alias}')" for alias in aliases)
-        return f"CAST(CASE {cases} END AS INT)"
+        cases = (f"WHEN array_contains(names, '{alias}') THEN array_position(names, '{alias}')" for alias in aliases)
+        return f"CAST(CASE {' '.join(cases)} END AS INT)"
 
     positions = ", ".join(f"{position(aliases)} AS {name}" for name, aliases in COLUMN_ALIASES.items())
     return with_costly_column(inspect_files(files).where("fault IS NULL"), "positions", F.expr(f"struct({positions})"))

@@ -31,7 +31,8 @@ def column_profile(table: DataFrame, cohort: Column) -> DataFrame:
         )
 
     columns = ", ".join(describe(position, *column) for position, column in enumerate(table.dtypes, start=1))
-    return table.withColumn("_in_cohort", cohort).selectExpr(f"array({columns}) AS profile").selectExpr("inline(profile)")
+    flagged = table.withColumn("_in_cohort", cohort)
+    return flagged.selectExpr(f"array({columns}) AS profile").selectExpr("inline(profile)")
 
 
 def count_values(table: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -51,7 +52,8 @@ def top_values(table: DataFrame, columns: Sequence[str], limit: int = 10) -> Dat
     """The most frequent values of each column; ties go by value."""
     counts = materialize(count_values(table, columns))
     order = [F.desc("row_count"), "column_value"]
-    return reduce(DataFrame.union, (first_rows(counts.where(counts.column_name == name), order, limit) for name in columns))
+    leaders = (first_rows(counts.where(counts.column_name == name), order, limit) for name in columns)
+    return reduce(DataFrame.union, leaders)
 
 
 def describe(table: DataFrame, column: str) -> DataFrame:
@@ -64,7 +66,8 @@ def describe(table: DataFrame, column: str) -> DataFrame:
         F.min("value").alias("min"),
         F.max("value").alias("max"),
     ]
-    return exact_quantiles(counts, QUARTILES, other_figures=figures).select("value_count", "mean", "std", "min", *QUARTILES, "max")
+    summary = exact_quantiles(counts, QUARTILES, other_figures=figures)
+    return summary.select("value_count", "mean", "std", "min", *QUARTILES, "max")
 
 
 def medians(table: DataFrame, column: str, group: str) -> DataFrame:

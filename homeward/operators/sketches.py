@@ -24,12 +24,13 @@ def stay_quantiles(staged: DataFrame, min_stays: int = MIN_STAYS_PER_BREED) -> D
     """Estimated quartiles and 90th percentile of the stay, per species and breed with enough known stays."""
     days = "length_of_stay_days"
     estimates = F.percentile_approx(days, list(STAY_QUANTILES.values()), QUANTILE_ACCURACY)
+    quantiles = (f"estimates[{place}] AS {name}" for place, name in enumerate(STAY_QUANTILES))
     return (
         where_computed(staged, "breed IS NOT NULL")
         .groupBy("animal_type", "breed")
         .agg(F.count(days).alias("stay_count"), estimates.alias("estimates"))
         .where(f"stay_count >= {min_stays}")
-        .selectExpr("animal_type", "breed", "stay_count", *(f"estimates[{n}] AS {name}" for n, name in enumerate(STAY_QUANTILES)))
+        .selectExpr("animal_type", "breed", "stay_count", *quantiles)
     )
 
 

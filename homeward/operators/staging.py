@@ -43,10 +43,8 @@ def stage_records(raw: DataFrame, deduplicate: bool = False, key: str = "record_
 def match_columns(headers: Iterable[str]) -> dict[str, int]:
     """The position of the header that supplies each standard column: best alias first, then leftmost."""
     names = [normalize_name(header) for header in headers]
-    found = {
-        column: [names.index(alias) for alias in aliases if alias in names] for column, aliases in COLUMN_ALIASES.items()
-    }
-    return {column: positions[0] for column, positions in found.items() if positions}
+    present = {column: [alias for alias in aliases if alias in names] for column, aliases in COLUMN_ALIASES.items()}
+    return {column: names.index(aliases[0]) for column, aliases in present.items() if aliases}
 
 
 def conform(raw: DataFrame, keep: Iterable[str] = ()) -> DataFrame:

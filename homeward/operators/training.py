@@ -32,7 +32,15 @@ from homeward.sources.breed_rules import BreedRules
 MIN_ROWS_PER_LABEL = 2
 
 # Categories in which a missing value becomes Unknown before anything is derived from them.
-FILLED_CATEGORIES = ("animal_type", "breed", "color", "sex_upon_intake", "age_bucket", "intake_type", "intake_condition")
+FILLED_CATEGORIES = (
+    "animal_type",
+    "breed",
+    "color",
+    "sex_upon_intake",
+    "age_bucket",
+    "intake_type",
+    "intake_condition",
+)
 
 # The columns of the training table between its key and its targets.
 FEATURE_COLUMNS = (
@@ -120,7 +128,8 @@ def _balance(rows: DataFrame, positives: dict[int, str]) -> DataFrame:
         .when(F.least("positive_rows", "negative_rows") < MIN_ROWS_PER_LABEL, "too_few")
         .otherwise("ready")
     )
-    return rows.selectExpr(f"array({per_horizon}) AS counts").selectExpr("inline(counts)").withColumn("verdict", verdict)
+    counts = rows.selectExpr(f"array({per_horizon}) AS counts").selectExpr("inline(counts)")
+    return counts.withColumn("verdict", verdict)
 
 
 @cache

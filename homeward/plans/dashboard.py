@@ -1,12 +1,14 @@
 """The dashboard's reports, answered from the published star. Each joins only the dimensions it reads."""
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame
 
 from homeward.operators import marts, reports
 from homeward.operators.star import ANIMAL, BREED, TIME, Dimension
 from homeward.plans.builds import open_star
+from homeward.runtime import map_concurrently
 from homeward.sources.warehouse import Warehouse
 
 REPORTS: dict[str, tuple[Callable[..., DataFrame], tuple[Dimension, ...]]] = {
@@ -17,8 +19,29 @@ REPORTS: dict[str, tuple[Callable[..., DataFrame], tuple[Dimension, ...]]] = {
     "outcome-cube": (marts.outcome_cube, (ANIMAL, TIME)),
 }
 
+# The reports that are drawn as charts, each with the SQL for a point's label, value and position.
+CHARTS = {
+    "adoptions-by-month": ("format_string('%d-%02d', outcome_year, outcome_month)", "total_adoptions", "row_position"),
+    "outcomes-by-animal": ("concat(animal_type, ': ', coalesce(outcome_type, 'no outcome'))", "total", "total_rank"),
+    "top-breeds": ("breed", "adoption_count", "row_position"),
+    "avg-stay-by-animal": ("animal_type", "avg_stay_days", "stay_rank"),
+}
+
 
 def star_report(warehouse: Warehouse, name: str, **options) -> DataFrame:
     """Run one of ``REPORTS``. ``top-breeds`` takes the option ``limit``."""
     report, dimensions = REPORTS[name]
     return report(open_star(warehouse).joined(dimensions), **options)
+
+
+def dashboard_feed(warehouse: Warehouse) -> DataFrame:
+    """The points of all ``CHARTS``, from one state of the star: ``chart``, ``label``, ``value`` and ``position``."""
+    star = open_star(warehouse)
+
+    def points(chart: str) -> DataFrame:
+        (report, dimensions), (label, value, position) = REPORTS[chart], CHARTS[chart]
+        return report(star.joined(dimensions)).selectExpr(
+            f"'{chart}' AS chart", f"{label} AS label", f"CAST({value} AS DOUBLE) AS value", f"{position} AS position"
+        )
+
+    return reduce(DataFrame.union, map_concurrently(warehouse.spark, points, CHARTS))

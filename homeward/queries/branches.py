@@ -17,6 +17,11 @@ def export_files_ingest(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse.read(tables.BRANCH_RECORDS).select("file_id", "record_index", *STANDARD_COLUMNS)
 
 
+def export_files_rejected(spark: SparkSession, folder: str) -> DataFrame:
+    """List the files that cannot be read, each with the fault that its branch has to correct."""
+    return branch_files.rejected_files(_files(spark, folder))
+
+
 def export_header_mapping(spark: SparkSession, folder: str) -> DataFrame:
     """Show which of a file's headers supplies each of the 13 standard columns."""
     return branch_files.header_mapping(_files(spark, folder))

@@ -8,7 +8,8 @@ WITH RECURSIVE rules AS (
     SELECT coalesce(breed, 'Unknown') AS breed, count(*) AS stays FROM {{staging_table}} GROUP BY 1
 ), rewritten AS (
     SELECT breed, stays, 0::BIGINT AS step,
-        trim(regexp_replace(regexp_replace(lower(breed), '[/&\\]', ' / ', 'g'), '[\t-\r\x{85}\p{Z}]+', ' ', 'g')) AS body
+        trim(regexp_replace(regexp_replace(lower(breed), '[/&\\]', ' / ', 'g'),
+            '[\t-\r\x{85}\p{Z}]+', ' ', 'g')) AS body
     FROM spellings
     UNION ALL
     SELECT breed, stays, rules.step, translate(replace(

@@ -7,7 +7,8 @@ WITH typed AS (
         CASE WHEN strftime(try_cast(outcome_datetime AS TIMESTAMP), '%Y-%m-%d %H:%M:%S') = outcome_datetime
             AND year(try_cast(outcome_datetime AS TIMESTAMP)) BETWEEN 1678 AND 2261
             THEN try_cast(outcome_datetime AS TIMESTAMP) END AS outcome_datetime),
-        regexp_extract(lower(age_upon_intake), '^([0-9]+)[\t-\r\x{85}\p{Z}]+([\p{L}\p{N}_]+)', ['amount', 'unit']) AS age
+        regexp_extract(lower(age_upon_intake), '^([0-9]+)[\t-\r\x{85}\p{Z}]+([\p{L}\p{N}_]+)',
+            ['amount', 'unit']) AS age
     FROM {{cleaned_records}}
     WHERE animal_type IN ('Dog', 'Cat') OR 'animal_type' IN absent
 ), measured AS (

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from homeward import tables
 from homeward.operators.star import ANIMAL, BREED, TIME, build_star
 from homeward.plans.builds import publish_star
+from homeward.plans.dashboard import dashboard_feed
 from homeward.sources.dataset import Dataset
 from homeward.sources.warehouse import Warehouse
 
@@ -44,3 +45,10 @@ def star_join(spark: SparkSession, folder: str) -> DataFrame:
         "length_of_stay_days",
         "is_adopted",
     )
+
+
+def star_dashboard(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the star, and answer the dashboard's four charts from its stored tables as one feed of points."""
+    warehouse = Warehouse.scratch(spark)
+    publish_star(warehouse, Dataset(spark, folder).staged(numbered=True))
+    return dashboard_feed(warehouse)

@@ -59,13 +59,13 @@ def test_random_files_agree_with_a_plain_reader(spark):
 
 def test_each_rejection_has_its_reason(spark, warehouse):
     cases = {
-        "﻿\r\n\n": "no header",
+        "\ufeff\r\n\n": "no header",
         "a,b\n1,2,3": "record wider than header",
         'a,b\n1,"2""': "unclosed quote",
         'a,b\n"1" ,2': "text after closing quote",
         'a,b\n1, "2"': "quote inside unquoted field",
     }
-    deliveries.ingest_branch_files(warehouse, files(spark, *cases, '﻿\n"Name"\n"NA"\n""\n NA'))
+    deliveries.ingest_branch_files(warehouse, files(spark, *cases, '\ufeff\n"Name"\n"NA"\n""\n NA'))
     assert rows_of(warehouse.read(tables.REJECTED_FILES), "file_id", "reason") == list(enumerate(cases.values()))
     assert rows_of(warehouse.read(tables.BRANCH_RECORDS), "record_index", "name") == [(1, None), (2, None), (3, " NA")]
 

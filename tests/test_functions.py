@@ -14,11 +14,11 @@ from tests import support
 from tests.support import evaluate, table
 
 few_examples = settings(max_examples=8, deadline=None, derandomize=True, database=None)
-awkward_texts = st.lists(st.text("aZ éÉßǆİω'-/&2_ \t\n\xa0　も🐾𐐨", max_size=12), min_size=60, max_size=120)
+awkward_text = st.text("aZ éÉßǆİω'-/&2_ \t\n\xa0\u3000も🐾𐐨", max_size=12)
 
 
 @few_examples
-@given(awkward_texts)
+@given(st.lists(awkward_text, min_size=60, max_size=120))
 def test_clean_title_is_strip_and_title(spark, values):
     assert evaluate(spark, text.clean_title, values) == [value.strip().title() or None for value in values]
 
@@ -43,7 +43,7 @@ def test_ages(spark):
     cases = {
         "0 years": 0,
         "1 DAY": 1,
-        "3\t　weeks old": 21,
+        "3\t\u3000weeks old": 21,
         "09 months": 270,
         "2 years 3 months": 730,
         "3 weekdays": 3,

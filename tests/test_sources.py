@@ -66,7 +66,7 @@ def test_csv_null_tokens_and_numbers(spark, tmp_path):
 
 
 def test_foreign_export_is_numbered_in_file_order_and_typed(spark, tmp_path, either_plan):
-    header = "﻿Animal ID,Weight (kg),Pen,Chipped?,animal-id\r\n"
+    header = "\ufeffAnimal ID,Weight (kg),Pen,Chipped?,animal-id\r\n"
     (tmp_path / "a.csv").write_bytes(f"{header}009,1.5,3,TRUE,x\r\n001,NA,4,false,y\r\n".encode())
     (tmp_path / "b.csv").write_bytes((header + "".join(f"{no},2,,,z\r\n" for no in range(50, 0, -1))).encode())
     loaded = read_export(spark, str(tmp_path))
@@ -85,7 +85,8 @@ def test_missing_export_fails_clearly(spark, tmp_path):
 
 
 def test_catalog_is_one_document_and_may_span_lines(spark, warehouse, tmp_path):
-    training = training_rows(stage_stays(stays(spark, {"breed": "épagneul/Pug"}, {"breed": None})), BreedRules.built_in())
+    raw = stays(spark, {"breed": "épagneul/Pug"}, {"breed": None})
+    training = training_rows(stage_stays(raw), BreedRules.built_in())
     items = rows_of(catalog_items(export_catalog(warehouse, training)))
     version = warehouse.version(tables.OPTION_CATALOG)
     (file,) = Path(urlsplit(version.identity).path).glob("*.json")

@@ -17,7 +17,8 @@ SKEW = {
         if(record_no % 6 = 0, '2019-01-01 00:00:00', intake_datetime) AS intake_datetime,
         if(record_no % 7 = 0, NULL, outcome_datetime) AS outcome_datetime,
         if(record_no % 14 = 0, NULL, outcome_type) AS outcome_type,
-        if(record_no % 3 = 0, 5, if(record_no % 50 = 1, 'inf'::DOUBLE, time_in_shelter_days)) AS time_in_shelter_days""",
+        if(record_no % 3 = 0, 5, if(record_no % 50 = 1, 'inf'::DOUBLE, time_in_shelter_days))
+            AS time_in_shelter_days""",
     "stay_updates": "if(change_id % 3 = 0, 1002, record_no) AS record_no",
     "affiliate_stays": "if(batch_id % 3 = 0, 0, batch_id) AS batch_id",
     "forecast_log": "if(forecast_id % 3 = 0, NULL, model_version) AS model_version",

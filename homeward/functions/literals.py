@@ -19,5 +19,5 @@ def sql_list(texts: Iterable[str]) -> str:
 
 
 def sql_double(number: float | None) -> str:
-    """A double literal that reads back as exactly the same finite number."""
-    return "CAST(NULL AS DOUBLE)" if number is None else f"{float(number)!r}D"
+    """A double literal that reads back as exactly the same number."""
+    return "double(NULL)" if number is None else f"double('{float(number)!r}')"

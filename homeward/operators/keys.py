@@ -26,11 +26,11 @@ def orphan_counts(stays: DataFrame, members: Mapping[Dimension, DataFrame], grou
     dated = with_outcome_date(stays)
 
     def count_orphans(dimension: Dimension) -> DataFrame:
-        references = dated.groupBy(group, *dimension.natural_key).agg(F.count("*").alias("stays"))
+        mentions = dated.groupBy(group, *dimension.natural_key).agg(F.count("*").alias("stays"))
         known = members[dimension].selectExpr(*dimension.natural_key, "true AS is_known")
         is_orphan = f"{dimension.is_referred_to} AND is_known IS NULL"
         return (
-            lookup_join(references, known, dimension.natural_key, [group])
+            lookup_join(mentions, known, dimension.natural_key, [group])
             .groupBy(group)
             .agg(
                 F.lit(dimension.name).alias("dimension_name"),

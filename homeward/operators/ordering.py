@@ -75,7 +75,8 @@ def with_position_by_key(rows: DataFrame, name: str, key: str) -> DataFrame:
     packed = rows.groupBy(word).agg(F.expr(f"bit_or(shiftleft(1L, {bit})) AS _bits"))
     words = measure(packed.withColumn("size", F.bit_count("_bits")))
     index = with_running_totals(words, ["_word"], ["size"]).selectExpr("_word", "_bits", "running_size - size AS _base")
-    indexed = rows.select("*", word).join(index.hint("broadcast" if words.fits_broadcast else "merge"), "_word", "left")
+    strategy = "broadcast" if words.fits_broadcast else "shuffle_hash"
+    indexed = rows.select("*", word).join(index.hint(strategy), "_word", "left")
     position = F.expr(f"_base + bit_count(shiftleft(_bits, 63 - {bit}))")
     return indexed.withColumn(name, position).drop("_word", "_bits", "_base")
 

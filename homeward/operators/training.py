@@ -3,7 +3,6 @@
 Only adoptions are used, so whatever is learned from it assumes that the animal is adopted in the end.
 """
 
-from collections.abc import Sequence
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
@@ -64,21 +63,18 @@ FEATURE_COLUMNS = (
     "is_summer",
     "is_holiday_season",
 )
-_TARGETS = (
-    f"length_of_stay_days AS {TARGET}",
-    *(f"CAST(length_of_stay_days <= {days} AS INT) AS {label_column(days)}" for days in HORIZONS),
-)
+TARGET_COLUMNS = (TARGET, *map(label_column, HORIZONS))
 
 
 def training_rows(staged: DataFrame, rules: BreedRules, key: str = "source_row_id") -> DataFrame:
     """The adoption cohort with its features, its wait in days, and a label per horizon."""
-    features = with_model_features(adoption_cohort(staged), rules)
-    return features.selectExpr(key, *FEATURE_COLUMNS, *_TARGETS)
+    return with_model_features(labelled_cohort(staged), rules).selectExpr(key, *FEATURE_COLUMNS, *TARGET_COLUMNS)
 
 
-def training_targets(staged: DataFrame) -> DataFrame:
-    """The id, wait and labels of the training rows, which need no breed rules."""
-    return adoption_cohort(staged).selectExpr("source_row_id", *_TARGETS)
+def labelled_cohort(staged: DataFrame) -> DataFrame:
+    """The adoption cohort with the ``TARGET_COLUMNS``, for work that needs no breed rules."""
+    labels = (f"CAST(length_of_stay_days <= {days} AS INT) AS {label_column(days)}" for days in HORIZONS)
+    return adoption_cohort(staged).selectExpr("*", f"length_of_stay_days AS {TARGET}", *labels)
 
 
 def adoption_cohort(staged: DataFrame) -> DataFrame:
@@ -106,29 +102,23 @@ def labelled_horizons(training: DataFrame) -> list[int]:
     return horizons
 
 
-def label_balance(training: DataFrame) -> DataFrame:
-    """Per labelled horizon, the rows of each label and a verdict: ``empty``, ``too_few`` or ``ready``."""
-    return _balance(training, {days: f"{label_column(days)} = 1" for days in labelled_horizons(training)})
-
-
-def training_readiness(staged: DataFrame, horizons: Sequence[int] = HORIZONS) -> DataFrame:
-    """``label_balance`` straight from staging, to be checked before the training table is even built."""
-    require_columns(staged, ["breed", "color"], "training")
-    return _balance(adoption_cohort(staged), {days: f"length_of_stay_days <= {days}" for days in horizons})
-
+def training_readiness(training: DataFrame) -> DataFrame:
+    """Per labelled horizon, the rows of each label and a verdict: ``empty``, ``too_few`` or ``ready``.
 
-def _balance(rows: DataFrame, positives: dict[int, str]) -> DataFrame:
+    An input without a breed, a color or any label column is rejected outright.
+    """
+    require_columns(training, ["breed", "color"], "training")
     per_horizon = ", ".join(
-        f"struct({days} AS window_days, count(*) AS row_count, count_if({positive}) AS positive_rows,"
-        f" count_if(NOT ({positive})) AS negative_rows)"
-        for days, positive in positives.items()
+        f"struct({days} AS window_days, count(*) AS row_count, count_if({label_column(days)} = 1) AS positive_rows,"
+        f" count_if({label_column(days)} = 0) AS negative_rows)"
+        for days in labelled_horizons(training)
     )
     verdict = (
         F.when(F.col("row_count") == 0, "empty")
         .when(F.least("positive_rows", "negative_rows") < MIN_ROWS_PER_LABEL, "too_few")
         .otherwise("ready")
     )
-    counts = rows.selectExpr(f"array({per_horizon}) AS counts").selectExpr("inline(counts)")
+    counts = training.selectExpr(f"array({per_horizon}) AS counts").selectExpr("inline(counts)")
     return counts.withColumn("verdict", verdict)
 
 

@@ -128,7 +128,8 @@ def verify_star(star: Star) -> None:
 
 def publish_monthly_summary(warehouse: Warehouse, staged: DataFrame) -> TableSize:
     """Replace the mart of outcomes per month and species."""
-    return _replace(warehouse, tables.MONTHLY_SUMMARY, marts.monthly_summary(staged))
+    summary = marts.monthly_summary(staged).sortWithinPartitions(*marts.MONTHLY_KEY)
+    return _replace(warehouse, tables.MONTHLY_SUMMARY, summary)
 
 
 def publish_breed_summary(warehouse: Warehouse, staged: DataFrame) -> TableSize:

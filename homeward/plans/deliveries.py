@@ -33,13 +33,13 @@ def stage_branch_records(warehouse: Warehouse, records: DataFrame) -> DataFrame:
     return stored
 
 
-def gate_branch_files(warehouse: Warehouse, files: DataFrame) -> DataFrame:
-    """Publish every file's verdict together with the staged rows of the files that passed. Returns the verdicts."""
-    verdicts = warehouse.write(tables.FILE_VERDICTS, file_verdicts(files, stage_file_records(file_records(files))))
-    passed = files.join(warehouse.open(verdicts).where("verdict = 'passed'"), "file_id", "left_semi")
-    stays = warehouse.write(tables.PASSED_BRANCH_STAYS, stage_file_records(file_records(passed)))
-    warehouse.publish({tables.FILE_VERDICTS: verdicts, tables.PASSED_BRANCH_STAYS: stays})
-    return warehouse.open(verdicts)
+def gate_branch_files(warehouse: Warehouse, files: DataFrame, staged: DataFrame) -> DataFrame:
+    """Publish every file's verdict together with the ``staged`` rows of the files that passed. Returns the verdicts."""
+    verdicts = measure(file_verdicts(files, staged))
+    judged = lookup_join(staged, verdicts, ["file_id"], ["source_row_id"])
+    passed = judged.where("verdict = 'passed'").select(staged.columns)
+    warehouse.publish(warehouse.write_all({tables.FILE_VERDICTS: verdicts.rows, tables.PASSED_BRANCH_STAYS: passed}))
+    return warehouse.read(tables.FILE_VERDICTS)
 
 
 def gate_affiliate_batches(warehouse: Warehouse, stays: DataFrame) -> DataFrame:

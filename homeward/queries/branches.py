@@ -39,7 +39,8 @@ def export_files_staging(spark: SparkSession, folder: str) -> DataFrame:
 
 def export_files_gate(spark: SparkSession, folder: str) -> DataFrame:
     """Parse, stage and validate each file, publish those that pass, and give every file's verdict."""
-    return deliveries.gate_branch_files(Warehouse.scratch(spark), _files(spark, folder))
+    staged = export_files_staging(spark, folder)
+    return deliveries.gate_branch_files(Warehouse.scratch(spark), _files(spark, folder), staged)
 
 
 def _files(spark: SparkSession, folder: str) -> DataFrame:

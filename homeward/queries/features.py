@@ -5,9 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from homeward import tables
 from homeward.ml import layout, splits
 from homeward.operators.requests import valid_requests
-from homeward.operators.training import training_targets, with_model_features
+from homeward.operators.training import TARGET_COLUMNS, labelled_cohort, with_model_features
 from homeward.plans.builds import publish_training_table
-from homeward.runtime import materialize
+from homeward.runtime import materialize, run_concurrently
 from homeward.schemas import HORIZONS
 from homeward.sources.dataset import Dataset
 from homeward.sources.warehouse import Warehouse
@@ -22,13 +22,13 @@ def training_table(spark: SparkSession, folder: str) -> DataFrame:
 
 def holdout_split(spark: SparkSession, folder: str) -> DataFrame:
     """Assign exactly a fifth of the training rows, rounded up, to the test side, the same on every run."""
-    targets = materialize(training_targets(Dataset(spark, folder).staged(numbered=True)))
+    targets = _targets(Dataset(spark, folder))
     return splits.holdout_assignments(targets, splits.holdout_split(targets))
 
 
 def stratified_split(spark: SparkSession, folder: str) -> DataFrame:
     """Split the training rows 80/20 for each horizon, with the same label shares on both sides."""
-    targets = materialize(training_targets(Dataset(spark, folder).staged(numbered=True)))
+    targets = _targets(Dataset(spark, folder))
     return splits.horizon_assignments(targets, splits.horizon_splits(targets, HORIZONS))
 
 
@@ -40,8 +40,10 @@ def feature_layout(spark: SparkSession, folder: str) -> DataFrame:
 def impute_features(spark: SparkSession, folder: str) -> DataFrame:
     """Give every staged stay complete features, filling gaps with what the training rows alone suggest."""
     data = Dataset(spark, folder)
-    features = with_model_features(data.staged(numbered=True), data.rules)
-    return layout.impute(features, layout.fill_values(data.training()), "source_row_id")
+    fills, staged = run_concurrently(
+        spark, lambda: layout.fill_values(data.training()), lambda: data.staged(numbered=True)
+    )
+    return layout.impute(with_model_features(staged, data.rules), fills, "source_row_id")
 
 
 def encode_requests(spark: SparkSession, folder: str) -> DataFrame:
@@ -55,3 +57,7 @@ def request_feature_drift(spark: SparkSession, folder: str) -> DataFrame:
     """Compare the categories in scoring requests with those in training, exposing values the models never saw."""
     data = Dataset(spark, folder)
     return layout.category_drift(data.training(), valid_requests(data.spread_table("scoring_requests")))
+
+
+def _targets(data: Dataset) -> DataFrame:
+    return materialize(labelled_cohort(data.staged(numbered=True)).select("source_row_id", *TARGET_COLUMNS))

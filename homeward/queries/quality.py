@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from homeward.operators import keys, quality
 from homeward.operators.star import DIMENSIONS
-from homeward.operators.training import training_readiness
+from homeward.operators.training import labelled_cohort, training_readiness
 from homeward.plans import deliveries
 from homeward.plans.builds import validate_staging
 from homeward.runtime import constant_table
@@ -51,4 +51,4 @@ def check_foreign_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 def check_training_inputs(spark: SparkSession, folder: str) -> DataFrame:
     """Check, before a costly training run, that every horizon has rows of both labels."""
-    return training_readiness(Dataset(spark, folder).staged())
+    return training_readiness(labelled_cohort(Dataset(spark, folder).staged()))

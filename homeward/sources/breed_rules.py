@@ -57,5 +57,5 @@ def _in_rule_order(rules: DataFrame) -> list[Row]:
 
 
 def _numbered(groups: Iterable[common_breeds.Group]) -> tuple[Keyword, ...]:
-    rules = ((keyword, group.whole_text, group.name) for group in groups for keyword in group.keywords.split(", "))
+    rules = ((keyword, group.whole_text, group.name) for group in groups for keyword in group.keywords)
     return tuple(Keyword(rule_no, *rule) for rule_no, rule in enumerate(rules, start=1))

@@ -4,10 +4,10 @@ from typing import NamedTuple
 
 
 class Group(NamedTuple):
-    """A breed group with its comma-separated keywords."""
+    """A breed group with the keywords that put a breed into it."""
 
     name: str
-    keywords: str
+    keywords: tuple[str, ...]
     whole_text: bool = False
 
 
@@ -35,66 +35,161 @@ REWRITES = (
 TRAINING_GROUPS = (
     Group(
         "Cat",
-        "domestic shorthair, domestic longhair, domestic medium hair, siamese, persian, maine coon, ragdoll, "
-        "bengal, snowshoe, manx",
+        (
+            "domestic shorthair",
+            "domestic longhair",
+            "domestic medium hair",
+            "siamese",
+            "persian",
+            "maine coon",
+            "ragdoll",
+            "bengal",
+            "snowshoe",
+            "manx",
+        ),
     ),
-    Group("Mixed Breed (General)", "mix, unknown mix, mixed breed, mixed", whole_text=True),
-    Group("Pit Bull / Bully", "pit bull, staffordshire terrier, bull terrier, bulldog, boxer"),
-    Group("Labrador / Retriever", "retriever"),
-    Group("German Shepherd", "german shepherd"),
+    Group("Mixed Breed (General)", ("mix", "unknown mix", "mixed breed", "mixed"), whole_text=True),
+    Group("Pit Bull / Bully", ("pit bull", "staffordshire terrier", "bull terrier", "bulldog", "boxer")),
+    Group("Labrador / Retriever", ("retriever",)),
+    Group("German Shepherd", ("german shepherd",)),
     Group(
         "Small Breed",
-        "chihuahua, dachshund, min pin, miniature pinscher, miniature poodle, miniature schnauzer, lhasa apso, "
-        "pomeranian, papillon, yorkshire terrier, maltese, shih tzu, pekingese, pug",
+        (
+            "chihuahua",
+            "dachshund",
+            "min pin",
+            "miniature pinscher",
+            "miniature poodle",
+            "miniature schnauzer",
+            "lhasa apso",
+            "pomeranian",
+            "papillon",
+            "yorkshire terrier",
+            "maltese",
+            "shih tzu",
+            "pekingese",
+            "pug",
+        ),
     ),
     Group(
         "Hound",
-        "beagle, basset hound, bloodhound, coonhound, plott, foxhound, greyhound, whippet, saluki, black mouth cur, "
-        "rhodesian ridgeback, pharaoh hound, harrier, black / tan hound, petit basset griffon vendeen",
+        (
+            "beagle",
+            "basset hound",
+            "bloodhound",
+            "coonhound",
+            "plott",
+            "foxhound",
+            "greyhound",
+            "whippet",
+            "saluki",
+            "black mouth cur",
+            "rhodesian ridgeback",
+            "pharaoh hound",
+            "harrier",
+            "black / tan hound",
+            "petit basset griffon vendeen",
+        ),
     ),
     Group(
         "Working Breed",
-        "rottweiler, doberman, mastiff, great dane, great pyrenees, saint bernard, bernese mountain dog, "
-        "newfoundland, akita, husky, alaskan malamute, cane corso, chow chow",
+        (
+            "rottweiler",
+            "doberman",
+            "mastiff",
+            "great dane",
+            "great pyrenees",
+            "saint bernard",
+            "bernese mountain dog",
+            "newfoundland",
+            "akita",
+            "husky",
+            "alaskan malamute",
+            "cane corso",
+            "chow chow",
+        ),
     ),
     Group(
         "Herding Breed",
-        "collie, australian shepherd, australian kelpie, cattle dog, heeler, belgian malinois, shetland sheepdog, "
-        "corgi",
+        (
+            "collie",
+            "australian shepherd",
+            "australian kelpie",
+            "cattle dog",
+            "heeler",
+            "belgian malinois",
+            "shetland sheepdog",
+            "corgi",
+        ),
     ),
-    Group("Terrier (non-bully)", "terrier"),
-    Group("Toy Breed", "toy poodle, poodle toy"),
-    Group("Sporting Breed", "pointer, setter, spaniel, vizsla, weimaraner"),
-    Group("Other Regional / Primitive", "catahoula, carolina dog, blue lacy, shiba inu"),
-    Group("German Shepherd", "shepherd"),
-    Group("Small Breed", "poodle, schnauzer"),
-    Group("Mixed Breed (General)", "mix"),
+    Group("Terrier (non-bully)", ("terrier",)),
+    Group("Toy Breed", ("toy poodle", "poodle toy")),
+    Group("Sporting Breed", ("pointer", "setter", "spaniel", "vizsla", "weimaraner")),
+    Group("Other Regional / Primitive", ("catahoula", "carolina dog", "blue lacy", "shiba inu")),
+    Group("German Shepherd", ("shepherd",)),
+    Group("Small Breed", ("poodle", "schnauzer")),
+    Group("Mixed Breed (General)", ("mix",)),
 )
 
 # The breed groups of the intake form, in order of priority.
 FORM_GROUPS = (
-    Group("Pit Bull / Bully", "pit bull, staffordshire, bulldog, boxer"),
-    Group("Labrador / Retriever", "labrador, retriever"),
-    Group("German Shepherd", "german shepherd"),
+    Group("Pit Bull / Bully", ("pit bull", "staffordshire", "bulldog", "boxer")),
+    Group("Labrador / Retriever", ("labrador", "retriever")),
+    Group("German Shepherd", ("german shepherd",)),
     Group(
         "Small Breed",
-        "chihuahua, dachshund, min pin, miniature pinscher, miniature poodle, miniature schnauzer, lhasa apso, "
-        "pomeranian, papillon, yorkshire, maltese, shih tzu, pekingese, pug",
+        (
+            "chihuahua",
+            "dachshund",
+            "min pin",
+            "miniature pinscher",
+            "miniature poodle",
+            "miniature schnauzer",
+            "lhasa apso",
+            "pomeranian",
+            "papillon",
+            "yorkshire",
+            "maltese",
+            "shih tzu",
+            "pekingese",
+            "pug",
+        ),
     ),
-    Group("Hound", "beagle, hound, plott, whippet, rhodesian ridgeback, harrier, black mouth cur"),
+    Group("Hound", ("beagle", "hound", "plott", "whippet", "rhodesian ridgeback", "harrier", "black mouth cur")),
     Group(
         "Herding Breed",
-        "collie, australian shepherd, australian kelpie, australian cattle dog, heeler, belgian malinois, "
-        "shetland sheepdog, corgi",
+        (
+            "collie",
+            "australian shepherd",
+            "australian kelpie",
+            "australian cattle dog",
+            "heeler",
+            "belgian malinois",
+            "shetland sheepdog",
+            "corgi",
+        ),
     ),
     Group(
         "Working Breed",
-        "rottweiler, doberman, mastiff, great dane, great pyrenees, saint bernard, bernese mountain dog, "
-        "newfoundland, akita, husky, alaskan malamute, cane corso, chow chow",
+        (
+            "rottweiler",
+            "doberman",
+            "mastiff",
+            "great dane",
+            "great pyrenees",
+            "saint bernard",
+            "bernese mountain dog",
+            "newfoundland",
+            "akita",
+            "husky",
+            "alaskan malamute",
+            "cane corso",
+            "chow chow",
+        ),
     ),
-    Group("Terrier (non-bully)", "terrier, jack russell, airedale, west highland"),
-    Group("Toy Breed", "toy poodle, poodle toy"),
-    Group("Sporting Breed", "pointer, setter, spaniel, vizsla, weimaraner"),
-    Group("Other Regional / Primitive", "catahoula, carolina dog, blue lacy, shiba inu"),
-    Group("Mixed Breed (General)", "mix"),
+    Group("Terrier (non-bully)", ("terrier", "jack russell", "airedale", "west highland")),
+    Group("Toy Breed", ("toy poodle", "poodle toy")),
+    Group("Sporting Breed", ("pointer", "setter", "spaniel", "vizsla", "weimaraner")),
+    Group("Other Regional / Primitive", ("catahoula", "carolina dog", "blue lacy", "shiba inu")),
+    Group("Mixed Breed (General)", ("mix",)),
 )

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from homeward.operators.staging import number_records, stage_records
 from homeward.operators.training import training_rows
+from homeward.runtime import snapshot
 from homeward.sources.arrivals import read_arrivals
 from homeward.sources.breed_rules import KEYWORD_SCHEMA, REWRITE_SCHEMA, BreedRules
 from homeward.sources.filesystem import FileSystem
@@ -66,6 +67,11 @@ class Dataset:
         """The rows of the training table, keyed like ``staged``."""
         return training_rows(self.staged(numbered), self.rules, _key(numbered))
 
+    @cached_property
+    def stored_training(self) -> DataFrame:
+        """The training table written out once, for the many passes that fitting a model takes."""
+        return snapshot(self.training(numbered=True))
+
     def _spread(self, rows: DataFrame, name: str) -> DataFrame:
         """Share a small table's rows among all cores by their id, the first column."""
         cores = self.spark.sparkContext.defaultParallelism

@@ -89,8 +89,9 @@ def test_types_are_inferred_from_every_record(spark):
 
 def test_only_passed_files_are_published_and_only_once(spark, warehouse):
     delivery = files(spark, "type,name\ndog,Rex\nbird,Tweet", "type\nbird", "name\nRex", "type", '"')
+    staged = deliveries.stage_branch_records(warehouse, branch_files.file_records(delivery))
     for _ in range(2):
-        verdicts = deliveries.gate_branch_files(warehouse, delivery)
+        verdicts = deliveries.gate_branch_files(warehouse, delivery, staged)
     assert [row[2:4] for row in rows_of(verdicts)] == [
         ("passed", 1),
         ("failed", 0),

@@ -2,8 +2,10 @@
 
 import pytest
 
+from homeward.errors import InputError
 from homeward.operators import audits, quality
 from homeward.operators.staging import match_columns, stage_records, stage_stays
+from homeward.operators.training import TARGET_COLUMNS, labelled_cohort, training_readiness
 from homeward.plans.builds import StagingReport, publish_staging, validate_staging
 from tests.support import rows_of, stays
 
@@ -71,3 +73,14 @@ def test_backwards_times_fail_while_all_checks_still_run(spark):
 
 def test_an_empty_table_fails(spark):
     assert not validate_staging(stage_records(stays(spark, {"animal_type": "Bird"}))).passed
+
+
+def test_readiness_needs_two_rows_of_each_label(spark):
+    quick = {"outcome_datetime": "2020-03-08 10:00:00"}
+    cohort = labelled_cohort(stage_records(stays(spark, {}, {}, quick, quick, {"outcome_type": "Transfer"})))
+    assert rows_of(training_readiness(cohort))[:2] == [(7, 4, 2, 2, "ready"), (14, 4, 4, 0, "too_few")]
+    assert rows_of(training_readiness(cohort.where("false")))[0] == (7, 0, 0, 0, "empty")
+    with pytest.raises(InputError, match="color"):
+        training_readiness(cohort.drop("color"))
+    with pytest.raises(InputError, match="no label column"):
+        training_readiness(cohort.drop(*TARGET_COLUMNS))

@@ -15,7 +15,16 @@ from homeward.functions.text import clean, clean_title, normalize_name
 from homeward.functions.times import calendar_parts, parse_time, whole_days_between
 from homeward.operators.barriers import split_generated_code
 from homeward.operators.ordering import with_position_by_key
-from homeward.schemas import CAT, COLUMN_ALIASES, DOG, OUTCOME_FLAGS, SPECIES, STAGED_COLUMNS, STANDARD_COLUMNS
+from homeward.schemas import (
+    CAT,
+    COLUMN_ALIASES,
+    DOG,
+    OUTCOME_FLAGS,
+    SPECIES,
+    STAGED_COLUMNS,
+    STANDARD_COLUMNS,
+    require_columns,
+)
 
 TIME_COLUMNS = ("intake_datetime", "outcome_datetime")
 CASE_PRESERVED_COLUMNS = ("animal_id", "name", "age_upon_intake")
@@ -36,6 +45,7 @@ def stage_stays(raw: DataFrame, deduplicate: bool = False) -> DataFrame:
 
 def stage_records(raw: DataFrame, deduplicate: bool = False, key: str = "record_no") -> DataFrame:
     """The same stays under a ``key`` that they already have, for streams and readers that need no row numbers."""
+    require_columns(raw, [key], "staging")
     stays = typed_stays(conform(raw, [key]))
     return derive_columns(first_of_copies(stays, key) if deduplicate else stays, [key])
 
@@ -60,6 +70,7 @@ def conform(raw: DataFrame, keep: Iterable[str] = ()) -> DataFrame:
 
 def number_records(records: DataFrame) -> DataFrame:
     """Add ``source_row_id``, the record's place in the export."""
+    require_columns(records, ["record_no"], "numbering records")
     return with_position_by_key(records, "source_row_id", "record_no")
 
 

@@ -44,4 +44,4 @@ def export_files_gate(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _files(spark: SparkSession, folder: str) -> DataFrame:
-    return Dataset(spark, folder).table("export_files")
+    return Dataset(spark, folder).spread_table("export_files")

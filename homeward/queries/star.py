@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from homeward import tables
-from homeward.operators.star import ANIMAL, BREED, TIME, build_star
+from homeward.operators.star import ANIMAL, BREED, TIME, build_star, stored_for_star
 from homeward.plans.builds import publish_star
 from homeward.plans.dashboard import dashboard_feed
 from homeward.sources.dataset import Dataset
@@ -13,7 +13,7 @@ from homeward.sources.warehouse import Warehouse
 def star_schema(spark: SparkSession, folder: str) -> DataFrame:
     """Build, verify and publish the three dimensions and the fact table; return the facts."""
     warehouse = Warehouse.scratch(spark)
-    publish_star(warehouse, Dataset(spark, folder).staged(numbered=True))
+    publish_star(warehouse, _stays(Dataset(spark, folder)))
     return warehouse.read(tables.FACT)
 
 
@@ -34,7 +34,7 @@ def dim_time(spark: SparkSession, folder: str) -> DataFrame:
 
 def star_join(spark: SparkSession, folder: str) -> DataFrame:
     """Join each fact to its animal, breed and date, as one wide table for reporting tools."""
-    wide = build_star(Dataset(spark, folder).staged(numbered=True)).joined()
+    wide = build_star(_stays(Dataset(spark, folder))).joined()
     return wide.select(
         "source_row_id",
         *ANIMAL.natural_key,
@@ -50,5 +50,9 @@ def star_join(spark: SparkSession, folder: str) -> DataFrame:
 def star_dashboard(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the star, and answer the dashboard's four charts from its stored tables as one feed of points."""
     warehouse = Warehouse.scratch(spark)
-    publish_star(warehouse, Dataset(spark, folder).staged(numbered=True))
+    publish_star(warehouse, _stays(Dataset(spark, folder)))
     return dashboard_feed(warehouse)
+
+
+def _stays(data: Dataset) -> DataFrame:
+    return stored_for_star(data.staged(numbered=True))

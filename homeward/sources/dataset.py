@@ -15,6 +15,8 @@ from homeward.sources.filesystem import FileSystem
 
 # Spark does not split a scan into pieces smaller than this.
 _SMALLEST_SPLIT_BYTES = 4 * 2**20
+# Hashing a unique key spreads rows as evenly as dealing them out does, and needs no sort.
+_UNIQUE_KEYS = {"shelter_stays": ["record_no"], "export_files": ["file_id"], "intake_forms": ["form_id"]}
 
 
 class Dataset:
@@ -73,10 +75,9 @@ class Dataset:
         return snapshot(self.training(numbered=True))
 
     def _spread(self, rows: DataFrame, name: str) -> DataFrame:
-        """Share a small table's rows among all cores by their id, the first column."""
         cores = self.spark.sparkContext.defaultParallelism
         is_small = self._files.size(self.path(name)) < cores * _SMALLEST_SPLIT_BYTES
-        return rows.repartition(cores, rows.columns[0]) if is_small else rows
+        return rows.repartition(cores, *_UNIQUE_KEYS.get(name, ())) if is_small else rows
 
 
 def _key(numbered: bool) -> str:

@@ -8,6 +8,7 @@ A warehouse takes one writing process at a time.
 
 import json
 import logging
+import re
 import threading
 import uuid
 from bisect import bisect_left
@@ -21,12 +22,13 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from homeward.errors import NotFoundError
+from homeward.errors import InputError, NotFoundError
 from homeward.runtime import constant_table, map_concurrently, scratch_path
 from homeward.sources.filesystem import FileSystem
 
 log = logging.getLogger(__name__)
 
+_NAME = re.compile(r"[a-z]\w*\.[a-z]\w*", re.ASCII)
 _PART = "part_of_table"
 
 
@@ -92,6 +94,8 @@ class Warehouse:
 
     def open(self, version: Version) -> DataFrame:
         """The rows of a version, whether or not it is published."""
+        if version.schema is None:
+            raise InputError(f"{version.identity} holds a model, not rows")
         reader = self.spark.read.format(version.format).schema(StructType.fromJson(version.schema))
         return reader.options(recursiveFileLookup=True, **version.options).load(version.paths)
 
@@ -120,6 +124,8 @@ class Warehouse:
 
     def folder(self, name: str) -> str:
         """The folder that holds all versions of ``name``."""
+        if not _NAME.fullmatch(name):
+            raise InputError(f"{name!r} is not a name of the form namespace.name")
         return f"{self.root}/{name.replace('.', '/')}"
 
     def write(self, name: str, rows: DataFrame, file_per: Sequence[str] = ()) -> Version:

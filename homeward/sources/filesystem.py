@@ -29,6 +29,10 @@ class FileSystem:
         if not self._files.globStatus(self._path(pattern)):
             raise NotFoundError(f"{what} not found: {pattern}")
 
+    def matching(self, pattern: str) -> list[str]:
+        """The paths that a pattern with wildcards matches."""
+        return [status.getPath().toString() for status in self._files.globStatus(self._path(pattern)) or ()]
+
     def size(self, path: str) -> int:
         """Bytes in a file, or in all files below a folder."""
         return self._files.getContentSummary(self._path(path)).getLength()

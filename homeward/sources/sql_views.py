@@ -2,9 +2,11 @@
 
 from urllib.parse import urlsplit
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
+from homeward.errors import InputError
 from homeward.sources.warehouse import Version, Warehouse
 
 
@@ -20,7 +22,10 @@ def register_views(warehouse: Warehouse) -> None:
 def run_sql(warehouse: Warehouse, query: str) -> DataFrame:
     """Run a query over the published tables. Pass the result to ``Warehouse.replace`` to keep it as a table."""
     register_views(warehouse)
-    return warehouse.spark.sql(query)
+    try:
+        return warehouse.spark.sql(query)
+    except AnalysisException as error:
+        raise InputError(str(error).strip().splitlines()[0]) from error
 
 
 def _select_all(version: Version) -> str:

@@ -107,6 +107,16 @@ class Warehouse:
         ]
         return constant_table(self.spark, listing, "name string, format string, row_count bigint, location string")
 
+    def unused_folders(self) -> list[str]:
+        """The version folders that nothing published needs: replaced ones, and those of stopped or running jobs."""
+        below_root = (
+            _plain_path(path).removeprefix(_plain_path(self.root))
+            for version in self.published().values()
+            for path in version.paths
+        )
+        needed = {self.root + "/".join(path.split("/")[:4]) for path in below_root}
+        return sorted(set(self._files.matching(f"{self.root}/[a-z]*/*/[0-9]*")) - needed)
+
     def row_counts(self, names: Sequence[str]) -> DataFrame:
         """``table_name`` and ``row_count``, counted from the published files; null if unpublished."""
         versions = self.published()

@@ -79,6 +79,11 @@ def test_foreign_export_is_numbered_in_file_order_and_typed(spark, tmp_path, eit
     assert rows_of(loaded, "record_no", "animal_id")[-1] == (52, "1")
 
 
+def test_whole_numbers_may_be_written_with_a_decimal_point(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("record_no,intake_hour\n10.0,7.00\n20,7.5\n")
+    assert rows_of(read_export(spark, str(tmp_path))) == [(10, 7), (20, None)]
+
+
 def test_missing_export_fails_clearly(spark, tmp_path):
     with pytest.raises(NotFoundError, match="nowhere.csv"):
         read_export(spark, str(tmp_path / "nowhere.csv"))
@@ -161,6 +166,10 @@ def test_replacing_rows_rewrites_only_their_files(spark, tmp_path):
     assert len(set(before.inputFiles()) & set(after.inputFiles())) == 3
     assert rows_of(run_sql(warehouse, "SELECT * FROM a.numbers")) == rows_of(after)
 
+    assert warehouse.unused_folders() == []
+    warehouse.replace("a.numbers", after)
+    assert len(warehouse.unused_folders()) == 2
+
 
 def test_routing_may_leave_a_table_empty(spark, warehouse):
     rows = spark.range(3).withColumn("reason", F.lit("none"))
@@ -169,6 +178,11 @@ def test_routing_may_leave_a_table_empty(spark, warehouse):
     assert rows_of(warehouse.read("a.bad")) == rows_of(run_sql(warehouse, "SELECT id, reason FROM a.bad")) == []
 
 
+def test_a_name_cannot_lead_out_of_the_warehouse(spark, warehouse):
+    with pytest.raises(InputError, match="namespace.name"):
+        warehouse.replace("../elsewhere", spark.range(1))
+
+
 def test_the_shared_folder_is_the_configured_one(spark, warehouse):
     assert urlsplit(warehouse.root).path.startswith(spark.conf.get(SHARED_FOLDER_SETTING))
 

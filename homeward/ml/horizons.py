@@ -7,6 +7,7 @@ the training table several times, so pass one that is stored.
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import reduce
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
@@ -49,7 +50,12 @@ class HorizonClassifiers:
 
     def test_metrics(self) -> DataFrame:
         """Per horizon, the classification measures and the ROC area on its test rows."""
-        tested = materialize(self.predictions().where("split = 'test'").select("window_days", "label", "probability"))
+
+        def test_scores(days: int) -> DataFrame:
+            scored = with_score(self.training.where(self.splits[days].is_test), self.models[days], "probability")
+            return scored.selectExpr(f"{days} AS window_days", f"{label_column(days)} AS label", "probability")
+
+        tested = materialize(reduce(DataFrame.union, map(test_scores, self.splits)))
         groups = ["window_days"]
         return metrics.classification_metrics(tested, groups).join(metrics.roc_auc(tested, groups), groups)
 

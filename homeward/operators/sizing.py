@@ -30,6 +30,11 @@ class Measured:
     def fits_one_task(self) -> bool:
         return self.count <= _limit(self.rows.sparkSession, SINGLE_TASK_ROWS)
 
+    def join_side(self, *columns: str) -> DataFrame:
+        """Some columns of the rows, marked for broadcast if the rows fit."""
+        side = self.rows.select(*columns)
+        return F.broadcast(side) if self.fits_broadcast else side
+
 
 def measure(rows: DataFrame | Measured) -> Measured:
     """Materialize flat rows and take their size in the same pass."""

@@ -15,13 +15,17 @@ YOUNG_FROM = 180
 ADULT_FROM = 730
 SENIOR_FROM = 2920
 
+# The word after the number is nearly always just a unit. If not, it is searched for each unit in turn.
+_ANY_UNIT = "|".join(DAYS_PER_UNIT)
+_UP_TO_UNIT = "|".join([rf"(?=(?:{_ANY_UNIT})s?\z)", *(f"{WORD_CHARACTER}*?(?={unit})" for unit in DAYS_PER_UNIT)])
+_UNIT_OF_AGE = f"^[0-9]++{SPACE}++(?:{_UP_TO_UNIT})({_ANY_UNIT})"
+
 
 def parse_age_days(text: Column) -> Column:
     """Days in a stripped age such as ``3 weeks``; null for any other shape, and on overflow."""
-    up_to_unit = "|".join(f"{WORD_CHARACTER}*?(?={unit})" for unit in DAYS_PER_UNIT)
-    unit = F.regexp_extract(text, f"(?iu)^[0-9]++{SPACE}++(?:{up_to_unit})({'|'.join(DAYS_PER_UNIT)})", 1)
     factors = F.map_from_arrays(F.lit(list(DAYS_PER_UNIT)), F.lit(list(DAYS_PER_UNIT.values())))
-    return F.try_multiply(F.regexp_extract(text, "^[0-9]+", 0).try_cast("long"), factors[F.lower(unit)])
+    amount = F.regexp_extract(text, "^[0-9]+", 0).try_cast("long")
+    return F.try_multiply(amount, factors[F.regexp_extract(F.lower(text), _UNIT_OF_AGE, 1)])
 
 
 def age_days_from_unit(value: Column, unit: Column) -> Column:

@@ -1,7 +1,7 @@
-"""Python values as SQL literals, for expressions that are kept or saved as text."""
+"""Pieces of SQL, for expressions that are generated from a list or saved as text."""
 
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 _PLAIN_TEXT = re.compile(r"[\w .,/#<>()&+-]*", re.ASCII)
 
@@ -21,3 +21,11 @@ def sql_list(texts: Iterable[str]) -> str:
 def sql_double(number: float | None) -> str:
     """A double literal that reads back as exactly the same number."""
     return "double(NULL)" if number is None else f"double('{float(number)!r}')"
+
+
+def one_row_each(rows: Iterable[Mapping[str, object]]) -> str:
+    """A generator that makes several rows of one. Each mapping gives a new row's columns as SQL expressions."""
+    rows = list(rows)
+    names = list(rows[0])
+    values = ", ".join(str(row[name]) for row in rows for name in names)
+    return f"stack({len(rows)}, {values}) AS ({', '.join(names)})"

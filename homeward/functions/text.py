@@ -1,6 +1,7 @@
 """Cleaning of hand-typed text and of column headers."""
 
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ WORD_CHARACTER = "[\\p{L}\\p{N}_\U00010400]"
 
 _UNCASED = r"[^\p{IsLowercase}\p{IsUppercase}\p{IsTitlecase}]"
 _PLAIN_TITLE = r"^[A-Z][a-z]*+(?:[ /&,'-]++[A-Z][a-z]*+)*+\z"
+_PLAIN_WORDS = r"^[A-Za-z]++(?: [A-Za-z]++)*+\z"
 _HEADER_SEPARATORS = "[^a-z0-9]+"
 
 
@@ -47,9 +49,17 @@ def title_case(text: Column) -> Column:
     return F.regexp_replace(F.initcap(spaced), f"({_UNCASED}) ", "$1")
 
 
-def clean_title(text: Column) -> Column:
-    """``clean`` followed by ``title_case``. Most values are typed correctly and cost a single match."""
-    return F.when(F.rlike(text, F.lit(_PLAIN_TITLE)), text).otherwise(title_case(clean(text)))
+def clean_title(text: Column, usual: Sequence[str] = ()) -> Column:
+    """``clean`` followed by ``title_case``, with shortcuts for the values that most rows hold.
+
+    ``usual`` lists values that are known to be clean. Others that are typed correctly cost a single match.
+    """
+    is_clean = F.rlike(text, F.lit(_PLAIN_TITLE))
+    return (
+        F.when(text.isin(*usual) | is_clean if usual else is_clean, text)
+        .when(F.rlike(text, F.lit(_PLAIN_WORDS)), F.initcap(text))
+        .otherwise(title_case(clean(text)))
+    )
 
 
 def normalize_header(header: Column) -> Column:

@@ -8,7 +8,7 @@ from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from homeward.functions.literals import sql_double, sql_text
+from homeward.functions.sql import one_row_each, sql_double, sql_text
 from homeward.operators.joins import lookup_join
 from homeward.operators.ordering import with_row_numbers
 from homeward.operators.quantiles import exact_quantiles
@@ -158,10 +158,16 @@ def _slot_rows(rows: DataFrame, features: Features, weight: str = "1") -> DataFr
 
 def _feature_values(rows: DataFrame, features: Features, *keep: str) -> DataFrame:
     """One row per input row and feature, with the ``level`` of a category or the ``value`` of a number."""
-    cells = [f"'{name}', {_level(name)}, CAST(NULL AS DOUBLE)" for name in features.categorical]
-    cells += [f"'{name}', CAST(NULL AS STRING), {_number(name)}" for name in features.numeric]
-    numbered = ", ".join(f"{number}, {cell}" for number, cell in enumerate(cells))
-    return rows.selectExpr(*keep, f"stack({len(cells)}, {numbered}) AS (feature_no, feature, level, value)")
+    cells = one_row_each(
+        {
+            "feature_no": number,
+            "feature": sql_text(name),
+            "level": _level(name) if name in features.categorical else "string(NULL)",
+            "value": _number(name) if name in features.numeric else "double(NULL)",
+        }
+        for number, name in enumerate(features.names)
+    )
+    return rows.selectExpr(*keep, cells)
 
 
 def _level(feature: str) -> str:

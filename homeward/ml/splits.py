@@ -15,6 +15,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from homeward.errors import InputError
+from homeward.functions.sql import one_row_each
 from homeward.schemas import TARGET, label_column
 
 SEED = 42
@@ -109,13 +110,17 @@ def horizon_assignments(training: DataFrame, splits: Mapping[int, Split], per_ho
 
     Each name in ``per_horizon`` adds a column that takes its value from ``<name>_<horizon>``.
     """
-
-    def assignment(days: int, split: Split) -> str:
-        fields = [f"{days} AS window_days", f"{label_column(days)} AS label", f"{split.side} AS split"]
-        fields += [f"{split.test_rows}L AS test_rows", *(f"{name}_{days} AS {name}" for name in per_horizon)]
-        return f"struct({', '.join(fields)})"
-
-    return training.selectExpr(ROW_ID, f"inline(array({', '.join(assignment(*each) for each in splits.items())}))")
+    assignments = one_row_each(
+        {
+            "window_days": days,
+            "label": label_column(days),
+            "split": split.side,
+            "test_rows": f"{split.test_rows}L",
+            **{name: f"{name}_{days}" for name in per_horizon},
+        }
+        for days, split in splits.items()
+    )
+    return training.selectExpr(ROW_ID, assignments)
 
 
 def _plan_cuts(split_no: int, counts: Mapping[int, int], test_share: Fraction) -> tuple[list[_Cut], list[_Cut]]:

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from homeward.functions import csv_text
+from homeward.functions.sql import one_row_each, sql_text
 from homeward.functions.text import normalize_header
 from homeward.operators import quality
 from homeward.operators.barriers import split_generated_code, with_costly_column
@@ -33,10 +34,10 @@ def rejected_files(files: DataFrame) -> DataFrame:
 
 def header_mapping(files: DataFrame) -> DataFrame:
     """Per readable file and standard column: the header that supplies it and its place, or nulls."""
-    pairs = ", ".join(f"'{name}', positions.{name}" for name in STANDARD_COLUMNS)
+    places = ({"column_name": sql_text(name), "field_position": f"positions.{name}"} for name in STANDARD_COLUMNS)
     return (
         _readable(files)
-        .selectExpr("file_id", "headers", f"stack({len(STANDARD_COLUMNS)}, {pairs}) AS (column_name, field_position)")
+        .selectExpr("file_id", "headers", one_row_each(places))
         .selectExpr("file_id", "column_name", "element_at(headers, field_position) AS source_header", "field_position")
     )
 

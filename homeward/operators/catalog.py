@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from homeward.errors import InputError
 from homeward.functions.breeds import display_breed
-from homeward.functions.literals import sql_list
+from homeward.functions.sql import one_row_each, sql_list, sql_text
 from homeward.operators.sizing import measure
 from homeward.schemas import SPECIES, UNKNOWN
 
@@ -27,7 +27,8 @@ def catalog_document(training: DataFrame, max_bytes: int = MAX_CATALOG_BYTES) ->
         return f"sort_array(collect_list(item) FILTER (WHERE list_name = '{list_name}'))"
 
     def by_species(kind: str) -> str:
-        return f"struct({', '.join(f'{items(f"{kind}.{species}")} AS {species}' for species in SPECIES)})"
+        fields = (items(f"{kind}.{species}") + f" AS {species}" for species in SPECIES)
+        return f"struct({', '.join(fields)})"
 
     return options.rows.selectExpr(
         f"array{sql_list(SPECIES)} AS animal_types",
@@ -42,9 +43,8 @@ def catalog_items(document: DataFrame) -> DataFrame:
     """The catalog flattened to ``list_name``, ``item_position`` from 1, ``item`` and ``list_size``."""
     nested = [f"{kind}.{species}" for kind in ("breeds", "colors") for species in SPECIES]
     names = ["animal_types", *nested, "intake_types", "intake_conditions"]
-    lists = ", ".join(f"'{name}', {name}" for name in names)
     return (
-        document.selectExpr(f"stack({len(names)}, {lists}) AS (list_name, items)")
+        document.selectExpr(one_row_each({"list_name": sql_text(name), "items": name} for name in names))
         .selectExpr("list_name", "items", "size(items) AS list_size")
         .selectExpr("list_name", "list_size", "posexplode(items) AS (place, item)")
         .selectExpr("list_name", "place + 1 AS item_position", "item", "list_size")
@@ -72,6 +72,5 @@ def _listed_values(choices: DataFrame, *keep: str) -> DataFrame:
         "'intake_types'": "intake_type",
         "'intake_conditions'": "intake_condition",
     }
-    pairs = ", ".join(f"{name}, {column}" for name, column in lists.items())
-    values = choices.selectExpr(*keep, f"stack({len(lists)}, {pairs}) AS (list_name, item)")
+    values = choices.selectExpr(*keep, one_row_each({"list_name": name, "item": item} for name, item in lists.items()))
     return values.where("list_name IS NOT NULL AND item IS NOT NULL")

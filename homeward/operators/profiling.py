@@ -2,17 +2,19 @@
 
 from collections.abc import Sequence
 from functools import reduce
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from homeward.functions.literals import sql_double, sql_text
+from homeward.functions.choice import first_match
 from homeward.functions.numbers import to_number
+from homeward.functions.sql import one_row_each, sql_double, sql_text
 from homeward.operators.joins import lookup_join
 from homeward.operators.ordering import first_rows, with_descending_rank
 from homeward.operators.quantiles import exact_quantiles, frequencies
 from homeward.operators.sizing import measure
-from homeward.runtime import materialize
+from homeward.runtime import constant_table, materialize
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 # Whiskers reach this many interquartile ranges beyond the box.
@@ -22,17 +24,20 @@ WHISKER_REACH = 1.5
 def column_profile(table: DataFrame, cohort: Column) -> DataFrame:
     """Per column: position, type, and null or NaN values, overall and among the rows of a ``cohort``. One scan."""
 
-    def describe(position: int, name: str, kind: str) -> str:
+    def profile(position: int, name: str, kind: str) -> dict[str, object]:
         missing = f"`{name}` IS NULL" + (f" OR isnan(`{name}`)" if kind in ("float", "double") else "")
-        return (
-            f"struct({sql_text(name)} AS column_name, {position} AS column_position, {sql_text(kind)} AS data_type,"
-            f" count(*) AS row_count, count_if({missing}) AS missing_count,"
-            f" count_if(_in_cohort) AS cohort_rows, count_if(_in_cohort AND ({missing})) AS cohort_missing)"
-        )
+        return {
+            "column_name": sql_text(name),
+            "column_position": position,
+            "data_type": sql_text(kind),
+            "row_count": "count(*)",
+            "missing_count": f"count_if({missing})",
+            "cohort_rows": "count_if(_in_cohort)",
+            "cohort_missing": f"count_if(_in_cohort AND ({missing}))",
+        }
 
-    columns = ", ".join(describe(position, *column) for position, column in enumerate(table.dtypes, start=1))
-    flagged = table.withColumn("_in_cohort", cohort)
-    return flagged.selectExpr(f"array({columns}) AS profile").selectExpr("inline(profile)")
+    profiles = (profile(position, *column) for position, column in enumerate(table.dtypes, start=1))
+    return table.withColumn("_in_cohort", cohort).selectExpr(one_row_each(profiles))
 
 
 def count_values(table: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -95,13 +100,10 @@ def histogram(table: DataFrame, column: str, bins: int = 50) -> DataFrame:
     """A column's finite values counted in bins of equal width, empty ones included. The last holds the maximum."""
     values = table.select(to_number(table[column]).alias("value")).where("value IS NOT NULL")
     edges = _bin_edges(*values.agg(F.min("value"), F.max("value")).first(), bins)
-    edge_list = f"CAST(array({', '.join(map(sql_double, edges))}) AS ARRAY<DOUBLE>)"
-    layout = table.sparkSession.range(1, max(len(edges), 1), numPartitions=1).selectExpr(
-        "CAST(id AS INT) AS bin_no", f"{edge_list}[id - 1] AS bin_start", f"{edge_list}[id] AS bin_end"
-    )
+    spans = [(number, *span) for number, span in enumerate(pairwise(edges), start=1)]
+    layout = constant_table(table.sparkSession, spans, "bin_no int, bin_start double, bin_end double")
     # Comparing with the edges themselves, not dividing by the width, keeps a value on an edge in the right bin.
-    earlier_bins = " ".join(f"WHEN value < {sql_double(edge)} THEN {n}" for n, edge in enumerate(edges[:-1]))
-    bin_no = F.expr(f"CASE {earlier_bins} ELSE {bins} END") if edges else F.lit(bins)
+    bin_no = first_match((F.expr(f"value < {sql_double(end)}"), number) for number, _, end in spans).otherwise(bins)
     counts = values.groupBy(bin_no.alias("bin_no")).agg(F.count("*").alias("value_count"))
     return layout.join(counts, "bin_no", "left").fillna(0, "value_count")
 

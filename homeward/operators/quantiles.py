@@ -9,7 +9,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from homeward.functions.literals import sql_double
+from homeward.functions.sql import sql_double
 from homeward.operators.ordering import with_running_totals
 from homeward.operators.sizing import Measured
 

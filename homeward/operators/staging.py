@@ -6,6 +6,7 @@ It needs no shuffle, and works on streams as it does on tables.
 
 from collections.abc import Iterable
 from functools import cache
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,8 +29,9 @@ from homeward.schemas import (
 
 TIME_COLUMNS = ("intake_datetime", "outcome_datetime")
 CASE_PRESERVED_COLUMNS = ("animal_id", "name", "age_upon_intake")
-_ANIMAL_TEXTS = (*CASE_PRESERVED_COLUMNS, "animal_type", "breed", "color")
-_VISIT_TEXTS = ("sex_upon_intake", "intake_type", "intake_condition", "outcome_type", "outcome_subtype")
+_TEXT_COLUMNS = tuple(name for name in STANDARD_COLUMNS if name not in TIME_COLUMNS)
+_TEXTS_PER_STEP = 4
+_USUAL = {"animal_type": SPECIES, "outcome_type": [outcome for types in OUTCOME_FLAGS.values() for outcome in types]}
 
 # Columns whose absence from a source means something other than a null value, with the flag that records it.
 PRESENCE_FLAGS = {name: f"source_has_{name}" for name in ("animal_type", "outcome_type", *TIME_COLUMNS)}
@@ -76,7 +78,7 @@ def number_records(records: DataFrame) -> DataFrame:
 
 def clean_texts(records: DataFrame) -> DataFrame:
     """Strip the standard columns other than the times, turn blanks into null, and title-case the categories."""
-    for names in (_ANIMAL_TEXTS, _VISIT_TEXTS):
+    for names in batched(_TEXT_COLUMNS, _TEXTS_PER_STEP):
         records = split_generated_code(records.withColumns(_cleaned(names)))
     return records
 
@@ -112,7 +114,10 @@ def derive_columns(stays: DataFrame, keys: Iterable[str]) -> DataFrame:
 
 @cache
 def _cleaned(names: tuple[str, ...]) -> dict[str, Column]:
-    return {name: (clean if name in CASE_PRESERVED_COLUMNS else clean_title)(F.col(name)) for name in names}
+    return {
+        name: clean(F.col(name)) if name in CASE_PRESERVED_COLUMNS else clean_title(F.col(name), _USUAL.get(name, ()))
+        for name in names
+    }
 
 
 @cache

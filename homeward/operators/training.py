@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from homeward.errors import InputError
 from homeward.functions.ages import life_stage_flags
 from homeward.functions.breeds import mix_flag
-from homeward.functions.literals import sql_list
 from homeward.functions.numbers import indicator
+from homeward.functions.sql import one_row_each, sql_list
 from homeward.functions.times import season_flags
 from homeward.operators.barriers import where_computed
 from homeward.operators.taxonomy import standardize
@@ -108,9 +108,13 @@ def training_readiness(training: DataFrame) -> DataFrame:
     An input without a breed, a color or any label column is rejected outright.
     """
     require_columns(training, ["breed", "color"], "training")
-    per_horizon = ", ".join(
-        f"struct({days} AS window_days, count(*) AS row_count, count_if({label_column(days)} = 1) AS positive_rows,"
-        f" count_if({label_column(days)} = 0) AS negative_rows)"
+    counts = one_row_each(
+        {
+            "window_days": days,
+            "row_count": "count(*)",
+            "positive_rows": f"count_if({label_column(days)} = 1)",
+            "negative_rows": f"count_if({label_column(days)} = 0)",
+        }
         for days in labelled_horizons(training)
     )
     verdict = (
@@ -118,8 +122,7 @@ def training_readiness(training: DataFrame) -> DataFrame:
         .when(F.least("positive_rows", "negative_rows") < MIN_ROWS_PER_LABEL, "too_few")
         .otherwise("ready")
     )
-    counts = training.selectExpr(f"array({per_horizon}) AS counts").selectExpr("inline(counts)")
-    return counts.withColumn("verdict", verdict)
+    return training.selectExpr(counts).withColumn("verdict", verdict)
 
 
 @cache

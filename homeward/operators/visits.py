@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from homeward.functions.sql import one_row_each
 from homeward.functions.times import whole_days_between
 from homeward.operators.barriers import where_computed
 from homeward.operators.ordering import with_sequence
@@ -38,10 +39,11 @@ def daily_census(stays: DataFrame) -> DataFrame:
     Each stay is one arrival and at most one departure, never a row per day in care. After these are
     counted per day, the accepted years bound what the running total has to hold.
     """
-    dates = "CAST(intake_datetime AS DATE), true, CAST(outcome_datetime AS DATE), false"
+    arrival = {"census_date": "date(intake_datetime)", "arrives": True}
+    departure = {"census_date": "date(outcome_datetime)", "arrives": False}
     movements = materialize(
         where_computed(stays, f"length_of_stay_days IS NOT NULL OR ({IS_OPEN})")
-        .selectExpr("animal_type", f"stack(2, {dates}) AS (census_date, arrives)")
+        .selectExpr("animal_type", one_row_each([arrival, departure]))
         .where("census_date IS NOT NULL")
         .groupBy("census_date", "animal_type")
         .agg(F.expr("count_if(arrives) AS intakes"), F.expr("count_if(NOT arrives) AS outcomes"))

@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from homeward.functions import ages, literals, numbers, text, times
+from homeward.functions import ages, numbers, sql, text, times
 from tests import support
 from tests.support import evaluate, table
 
@@ -119,6 +119,6 @@ def test_log_scale_round_trip_floors_at_zero(spark):
 
 def test_sql_literals_survive_the_parser(spark):
     values = ["plain", "it's", "back\\slash", "${spark.app.name}", "__THIS__", "line\nbreak", "é🐾", ""]
-    selected = ", ".join(map(literals.sql_text, values))
+    selected = ", ".join(map(sql.sql_text, values))
     assert "__THIS__" not in selected
     assert list(spark.sql(f"SELECT {selected}").first()) == values

@@ -31,7 +31,8 @@ def odds_ratios(training: DataFrame, label: str) -> DataFrame:
 
     slots = learn_slots(cells, CATEGORIES_ONLY, weight="weight")
     encoded = materialize(PipelineModel(encoding_stages(slots)).transform(cells).select(VECTOR, label, "weight"))
-    # Spark ML halves its penalty parameter.
+    # Spark ML halves its penalty parameter. The tolerance asks for all the precision there is, so the
+    # optimizer may end by logging that its line search finds no further gain.
     model = LogisticRegression(
         labelCol=label, weightCol="weight", regParam=2 * WEIGHT_PENALTY, standardization=False, maxIter=2_000, tol=1e-13
     ).fit(encoded)

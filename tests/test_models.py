@@ -90,8 +90,8 @@ def test_classifiers_beat_the_baselines(predictions, training, days):
     assert roc_area(test.label, test.probability) > roc_area(test.label, share_by_traits(train, test, "label"))
 
 
-def test_report_agrees_with_the_predictions(store, fitted, predictions):
-    report = modeling.export_classifier_report(store, fitted[0]).collect()
+def test_report_on_the_saved_models_agrees_with_the_predictions(spark, data, predictions):
+    report = models.classifier_report(spark, data.folder).collect()
     assert [row.window_days for row in report] == list(HORIZONS)
     for row in report:
         test = predictions[(predictions.window_days == row.window_days) & (predictions.split == "test")]
@@ -104,14 +104,14 @@ def test_report_agrees_with_the_predictions(store, fitted, predictions):
     assert PipelineModel.load(report[0].model_path).stages
 
 
-def test_regressor_beats_the_median_per_age_bucket(store, fitted, training):
+def test_regressor_beats_the_median_per_age_bucket(spark, data, fitted, training):
     rows = fitted[1].predictions().toPandas().merge(training.toPandas())
     train, test = rows[rows.split == "train"], rows[rows.split == "test"]
     baseline = test.age_bucket.map(train.groupby("age_bucket")[TARGET].median())
     error = (test.predicted_days - test[TARGET]).abs().mean()
     assert (rows.predicted_days >= 0).all()
     assert error < (baseline - test[TARGET]).abs().mean()
-    assert store.read(tables.REGRESSOR_REPORT).first().mae == pytest.approx(error)
+    assert models.regressor_report(spark, data.folder).first().mae == pytest.approx(error)
 
 
 def test_loaded_models_score_like_the_fitted_ones(store, fitted, training):

@@ -40,7 +40,7 @@ def measure(rows: DataFrame | Measured) -> Measured:
     """Materialize flat rows and take their size in the same pass."""
     if isinstance(rows, Measured):
         return rows
-    texts = [f"coalesce(octet_length(`{name}`), 0)" for name, kind in rows.dtypes if kind == "string"]
+    texts = [f"coalesce(octet_length(`{name}`), 0)" for name, kind in rows.dtypes if kind in ("string", "binary")]
     row_bytes = " + ".join([f"{_BYTES_PER_VALUE * len(rows.columns)}L", *texts])
     size = Observation()
     stored = materialize(rows.observe(size, F.expr("count(*) AS count"), F.expr(f"sum({row_bytes}) AS bytes")))

@@ -30,6 +30,10 @@ class Measured:
     def fits_one_task(self) -> bool:
         return self.count <= _limit(self.rows.sparkSession, SINGLE_TASK_ROWS)
 
+    def renamed(self, *columns: str) -> "Measured":
+        """The same rows under other column names."""
+        return Measured(self.rows.toDF(*columns), self.count, self.size_bytes)
+
     def join_side(self, *columns: str) -> DataFrame:
         """Some columns of the rows, marked for broadcast if the rows fit."""
         side = self.rows.select(*columns)

@@ -1,16 +1,21 @@
 """Cumulative-link ordinal regression on sparse features: P(grade > k) = sigmoid(w . x - threshold k).
 
-All thresholds share the weights, so the grades lie on one scale (McCullagh, "Regression Models for Ordinal Data", 1980).
+All thresholds share the weights, so the grades lie on one scale.
+See McCullagh, "Regression Models for Ordinal Data" (1980).
 """
 
+from collections import deque
+from collections.abc import Callable
 from dataclasses import dataclass
 from typing import Self
 
 import numpy as np
 
-_STEPS = 250
+_MOST_STEPS = 500
+_REMEMBERED_STEPS = 10
+_FLAT = 1e-3
 _SMALLEST_GAP = 1e-3
-_RIDGE = 0.002
+_RIDGE = 0.01
 
 
 @dataclass(frozen=True)
@@ -41,23 +46,19 @@ class OrdinalModel:
     def fit(cls, features: SparseRows, observed: np.ndarray, sparsity: float) -> Self:
         """Maximize the likelihood, less ``sparsity`` times the sum of the weights, which may not be negative.
 
-        The problem is convex. It is solved by resilient propagation, whose step sizes adapt per parameter, so that
-        rare and frequent features converge alike. Thresholds are held as a first value and positive gaps.
+        The problem is convex. Thresholds are held as a first value and positive gaps, which keeps them in order.
         """
         grades, ranks, counts = np.unique(observed, return_inverse=True, return_counts=True)
-        width = features.shape[1]
-        up_to = np.cumsum(counts)[:-1]
-        point = np.concatenate([np.zeros(width), np.diff(np.log(up_to / (len(ranks) - up_to)), prepend=0)])
+        width, up_to = features.shape[1], np.cumsum(counts)[:-1]
+        start = np.concatenate([np.zeros(width), np.diff(np.log(up_to / (len(ranks) - up_to)), prepend=0)])
         floor = np.concatenate([np.zeros(width), np.where(np.arange(len(up_to)), _SMALLEST_GAP, -np.inf)])
-        steps, previous = np.full(len(point), 0.1), np.zeros(len(point))
-        for _ in range(_STEPS):
-            direction = -np.sign(_loss_gradient(features, ranks, point[:width], np.cumsum(point[width:]), sparsity))
-            direction[(point <= floor) & (direction < 0)] = 0
-            agreement = direction * previous
-            steps = np.minimum(steps * np.select([agreement > 0, agreement < 0], [1.2, 0.5], 1), 1)
-            previous = np.where(agreement < 0, 0, direction)
-            point = np.maximum(point + previous * steps, floor)
-        return cls(grades, np.cumsum(point[width:]), point[:width])
+        curvature = np.concatenate([1 + np.bincount(features.columns, features.values**2, width), len(ranks) - up_to])
+
+        def loss(point: np.ndarray) -> tuple[float, np.ndarray]:
+            return _loss_and_gradient(features, ranks, point[:width], np.cumsum(point[width:]), sparsity)
+
+        best = _minimize(loss, np.maximum(start, floor), floor, curvature)
+        return cls(grades, np.cumsum(best[width:]), best[:width])
 
     def probabilities_above(self, features: SparseRows) -> np.ndarray:
         """Per row, the probability that its grade exceeds each grade but the last."""
@@ -70,17 +71,59 @@ class OrdinalModel:
         return self.grades[(above > 0.5).sum(axis=1)]
 
 
-def _loss_gradient(
+def _loss_and_gradient(
     features: SparseRows, ranks: np.ndarray, weights: np.ndarray, thresholds: np.ndarray, sparsity: float
-) -> np.ndarray:
+) -> tuple[float, np.ndarray]:
+    """A grade's probability is sigmoid(upper - score) * sigmoid(score - lower) * (1 - exp(lower - upper))."""
     bounds = np.concatenate([[-np.inf], thresholds, [np.inf]])
     scores, lower, upper = features.times(weights), bounds[ranks], bounds[ranks + 1]
-    too_high, too_low = _sigmoid(scores - upper), _sigmoid(lower - scores)
-    widening = np.exp(lower - upper) / -np.expm1(lower - upper)
+    room = -np.expm1(lower - upper)
+    misfit = (np.logaddexp(0, scores - upper) + np.logaddexp(0, lower - scores) - np.log(room)).sum()
+    too_high, too_low, widening = _sigmoid(scores - upper), _sigmoid(lower - scores), 1 / room - 1
     by_weight = features.transposed_times(too_high - too_low) + sparsity + _RIDGE * weights
     as_lower = np.bincount(ranks, too_low + widening, len(bounds))
     as_upper = np.bincount(ranks + 1, too_high + widening, len(bounds))
-    return np.concatenate([by_weight, np.cumsum((as_lower - as_upper)[-2:0:-1])[::-1]])
+    by_gap = np.cumsum((as_lower - as_upper)[-2:0:-1])[::-1]
+    return misfit + weights @ (sparsity + _RIDGE / 2 * weights), np.concatenate([by_weight, by_gap])
+
+
+def _minimize(
+    loss: Callable[[np.ndarray], tuple[float, np.ndarray]], point: np.ndarray, floor: np.ndarray, curvature: np.ndarray
+) -> np.ndarray:
+    """Projected L-BFGS. ``curvature`` is a rough Hessian diagonal, so that rare and frequent features converge alike."""
+    history: deque[tuple[np.ndarray, np.ndarray]] = deque(maxlen=_REMEMBERED_STEPS)
+    value, gradient = loss(point)
+    for _ in range(_MOST_STEPS):
+        free = (point > floor) | (gradient < 0)
+        if np.abs(gradient[free]).max(initial=0) < _FLAT:
+            break
+        direction = _newton_direction(gradient * free, [(step * free, turn * free) for step, turn in history], curvature)
+        for length in 0.5 ** np.arange(40):
+            trial = np.maximum(point + length * direction, floor)
+            trial_value, trial_gradient = loss(trial)
+            if trial_value < value:
+                history.append((trial - point, trial_gradient - gradient))
+                point, value, gradient = trial, trial_value, trial_gradient
+                break
+        else:
+            if not history:
+                break
+            history.clear()
+    return point
+
+
+def _newton_direction(gradient: np.ndarray, history: list[tuple[np.ndarray, ...]], curvature: np.ndarray) -> np.ndarray:
+    history = [(step, turn) for step, turn in history if step @ turn > 1e-12]
+    direction, shares = -gradient, []
+    for step, turn in reversed(history):
+        shares.append(step @ direction / (step @ turn))
+        direction = direction - shares[-1] * turn
+    direction = direction / curvature
+    for step, turn in history[-1:]:
+        direction *= step @ turn / (turn @ (turn / curvature))
+    for step, turn in history:
+        direction += (shares.pop() - turn @ direction / (step @ turn)) * step
+    return direction
 
 
 def _sigmoid(values: np.ndarray) -> np.ndarray:

@@ -1,4 +1,4 @@
-"""Toxicity as an ordered severity, predicted from word counts by cumulative-link ordinal regression.
+"""Toxicity as an ordered severity, predicted from word rates by cumulative-link ordinal regression.
 
 Spark picks the words that go with higher grades; the regression is then fitted on a bounded sample, and scoring is
 one pass without a shuffle. Weights are never negative, so friendly words cannot cancel abuse.
@@ -19,12 +19,12 @@ from homeward.runtime import snapshot
 
 MAX_TRAINING_ROWS = 20_000
 MAX_WORDS = 2_000
-SPARSITY = 0.1
+SPARSITY = 0.02
 FLAGGED_GRADES = 3
 REJECT_PROBABILITY = 0.5
 
-# Beyond about this many words, a text's counts are discounted by the square root of its length.
-_SHORT_TEXT_WORDS = 100
+# Words are counted per this many, in a text lengthened by as many so that one word does not swamp a short one.
+_RATE_PER_WORDS = 100
 # The 1% point of the chi-squared distribution with one degree of freedom.
 _SIGNIFICANT = 6.63
 
@@ -110,30 +110,34 @@ def without_toxic(
 
 
 def _features(texts: list[bytes], words: np.ndarray) -> SparseRows:
+    """The square root of each word's rate. Length alone cannot raise it, so a long clean text stays clean."""
     hashes = word_hashes(texts)
     places, columns = HashIndex(words).find(hashes.values)
     owners = np.searchsorted(hashes.offsets, places, "right") - 1
     cells, counts = np.unique(owners << 32 | columns, return_counts=True)
-    discounts = np.sqrt(_SHORT_TEXT_WORDS / (_SHORT_TEXT_WORDS + hashes.lengths))
-    return SparseRows(cells >> 32, cells & 0xFFFFFFFF, counts * discounts[cells >> 32], (len(texts), len(words)))
+    rates = counts * _RATE_PER_WORDS / (_RATE_PER_WORDS + hashes.lengths[cells >> 32])
+    return SparseRows(cells >> 32, cells & 0xFFFFFFFF, np.sqrt(rates), (len(texts), len(words)))
 
 
 def _telling_words(sample: DataFrame, max_words: int) -> np.ndarray:
-    """The words whose presence goes most significantly with a higher grade, by a test for trend."""
+    """The words that go most significantly with a grade above the lowest, by a chi-squared test."""
 
     def distinct_words(texts: list[bytes]) -> pa.Array:
         hashes = word_hashes(texts)
         return pa.array([np.unique(hashes[row]).view(np.int64) for row in range(len(texts))], pa.list_(pa.int64()))
 
-    rows, mean, variance = sample.agg(F.count("*"), F.avg("grade"), F.var_pop("grade")).first()
-    if not variance:
+    sizes = dict(sample.groupBy("grade").count().collect())
+    if len(sizes) < 2:
         return np.zeros(0, np.uint64)
+    rows, lowest = sum(sizes.values()), min(sizes)
+    share = 1 - sizes[lowest] / rows
     present = text_column(sample.sparkSession, distinct_words, "text", "array<long>")
     by_word = sample.select(F.explode(present).alias("word"), "grade").groupBy("word")
-    excess, texts_with = F.sum("grade") - F.count("*") * mean, F.count("*")
-    trend = F.try_divide(excess * F.abs(excess), variance * texts_with * (1 - texts_with / rows))
-    telling = by_word.agg(trend.alias("trend")).where(F.col("trend") > _SIGNIFICANT)
-    best = telling.orderBy(F.desc("trend"), "word").limit(max_words).collect()
+    texts_with = F.count("*")
+    excess = F.count_if(F.col("grade") > lowest) - texts_with * share
+    statistic = F.try_divide(excess * F.abs(excess), share * (1 - share) * texts_with * (1 - texts_with / rows))
+    telling = by_word.agg(statistic.alias("statistic")).where(F.col("statistic") > _SIGNIFICANT)
+    best = telling.orderBy(F.desc("statistic"), "word").limit(max_words).collect()
     return np.sort(np.array([row.word for row in best], np.int64).view(np.uint64))
 
 

@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from homeward.llm.ragged import Ragged
 from homeward.llm.words import characters_matching, code_points
-from homeward.llm.workers import Batches, Text, chunks, map_batches, struct_array, text_column, utf8
+from homeward.llm.workers import Text, chunks, struct_array, text_column, utf8
 from homeward.runtime import collect_at_most
+from homeward.tasks import Batches, map_batches
 
 UNDETERMINED = "und"
 CENTROIDS_PER_LANGUAGE = 4

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from homeward.errors import InputError
 from homeward.llm.ragged import Ragged, ranges
 from homeward.llm.tokenization import SharedTokenizer
-from homeward.llm.workers import Batches, Text, map_batches, utf8
+from homeward.llm.workers import Text, utf8
+from homeward.tasks import Batches, map_batches
 
 SEQUENCE_LENGTH = 4096
 OPEN_BINS = 512

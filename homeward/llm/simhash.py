@@ -21,10 +21,11 @@ from homeward.errors import InputError
 from homeward.llm.bk_trees import BITS, Forest
 from homeward.llm.components import connected_components, join_labels
 from homeward.llm.survivors import surviving_rows, text_hash
-from homeward.llm.workers import Batches, Text, map_batches, text_column
+from homeward.llm.workers import Text, text_column
 from homeward.operators.joins import lookup_join
 from homeward.operators.sizing import measure
 from homeward.runtime import materialize, shuffle_partitions
+from homeward.tasks import Batches, map_batches
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 3

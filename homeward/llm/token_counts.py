@@ -16,7 +16,8 @@ from tokenizers.pre_tokenizers import ByteLevel
 from homeward.errors import InputError
 from homeward.llm.ragged import Ragged, offsets_of, ranges
 from homeward.llm.tokenization import ENCODING_CHUNK_BYTES, SharedTokenizer
-from homeward.llm.workers import Batches, Text, chunks, map_batches, utf8
+from homeward.llm.workers import Text, chunks, utf8
+from homeward.tasks import Batches, map_batches
 
 _NO_MERGE = np.iinfo(np.int32).max
 _UNSUPPORTED_OPTIONS = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
@@ -35,7 +36,7 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, text: Text = "text") -> D
         for batch in batches:
             for rows in chunks(batch["text"], ENCODING_CHUNK_BYTES):
                 texts = batch["text"][rows].to_pylist()
-                counts = tokenizer.encoder(ArrayMerger).count(texts)
+                counts = tokenizer.encoder(ArrayMerger).encode(texts).lengths
                 yield {"doc_id": batch["doc_id"][rows], "n_bytes": list(map(len, texts)), "n_tokens": counts}
 
     return map_batches(docs.select("doc_id", utf8(text).alias("text")), count, "doc_id long, n_bytes long, n_tokens long")

@@ -27,10 +27,11 @@ from homeward.llm import addressable_codes, files
 from homeward.llm.addressable_codes import WORDS_PER_RANK, Level
 from homeward.llm.ragged import Ragged
 from homeward.llm.tokenization import SharedTokenizer
-from homeward.llm.workers import Batches, Text, chunks, map_batches, utf8
+from homeward.llm.workers import Text, chunks, utf8
 from homeward.operators.ordering import with_running_totals
 from homeward.operators.sizing import measure
 from homeward.runtime import shuffle_partitions
+from homeward.tasks import Batches, map_batches
 
 CHUNK_WIDTHS = (8, 2, 2, 4)
 TOKENS_PER_FILE = 2**23

@@ -2,9 +2,10 @@
 
 import hashlib
 import os
+import string
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import batched
+from itertools import batched, groupby, islice
 from pathlib import Path
 from typing import Self
 
@@ -13,75 +14,99 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from homeward.errors import NotFoundError
 from homeward.llm.ragged import Ragged
-from homeward.llm.workers import Batches, chunks, decoded
+from homeward.llm.workers import chunks, decoded
+from homeward.tasks import Batches
 
-# Each chunk is hashed together with the remembered words, so chunks must be large for that to pay.
-ENCODING_CHUNK_BYTES = 8 * 2**20
-REMEMBERED_BYTES = 48 * 2**20
+# The larger a chunk, the more often each of its distinct words occurs in it.
+ENCODING_CHUNK_BYTES = 4 * 2**20
+REMEMBERED_BYTES = 80 * 2**20
 
-_WORDS_PER_CALL = 512
+_BYTES_PER_ENTRY = 130
+_WORDS_PER_CALL = 256
 # Bytes that can begin a white-space character in UTF-8.
 _MAY_BE_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
+_IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
+# Punctuation that occurs neither in contractions nor in the usual special tokens.
+_ENDS_WORD = np.isin(np.arange(256), list(b'!"#$%&()*+,.:;=?'))
 # A tokenizer whose tokens depend on neighbouring words gives itself away on this text.
-_SPACING_PROBE = "One of the  cats' toys,\t isn't \n in New York . . . ( 1 000 000 ) ! ΟΔΟΣ e ́ 中 文   end  "
+_SPACING_PROBE = "One of the  cats' toys,\t isn't \n in\n\nNew York.\nSo . . . ( 1 000 000 ) no?! ΟΔΟΣ e \u0301 中 文   end  "
 
 type WordEncoder = Callable[[list[str]], Ragged]
 type Method = Callable[[Tokenizer], WordEncoder]
 
 
-def library_method(tokenizer: Tokenizer) -> WordEncoder:
-    """Encode with the tokenizers library itself."""
+class LibraryEncoder:
+    """Encodes words with the tokenizers library.
 
-    def encode(words: list[str]) -> Ragged:
-        calls = (tokenizer.encode_batch_fast(some, add_special_tokens=False) for some in batched(words, _WORDS_PER_CALL))
-        return Ragged.concatenate([Ragged.from_lists([word.ids for word in call], np.uint32) for call in calls])
+    A call costs as much as a word does. So where the vocabulary marks the last token of each pre-token, plain words
+    are encoded many to a call and told apart by those marks.
+    """
+
+    def __init__(self, tokenizer: Tokenizer):
+        self._tokenizer = tokenizer
+        vocabulary, mark = tokenizer.get_vocab(), getattr(tokenizer.model, "end_of_word_suffix", None)
+        self._marks_every_end = bool(mark) and all(symbol + mark in vocabulary for symbol in ByteLevel.alphabet())
+        self._is_end = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._is_end[[number for token, number in vocabulary.items() if mark and token.endswith(mark)]] = True
+
+    def __call__(self, words: list[str]) -> Ragged:
+        parts = []
+        for are_plain, run in groupby(words, _is_plain):
+            encode = self._together if are_plain and self._marks_every_end else self._one_by_one
+            parts += map(encode, batched(run, _WORDS_PER_CALL))
+        return Ragged.concatenate(parts)
 
-    return encode
+    def _together(self, words: tuple[str, ...]) -> Ragged:
+        """Each word has at least one pre-token, so as many ends as words means one each."""
+        ids = self._one_by_one(("".join(words),)).values
+        ends = np.flatnonzero(self._is_end[ids]) + 1
+        return Ragged(ids, np.append(0, ends)) if len(ends) == len(words) else self._one_by_one(words)
+
+    def _one_by_one(self, words: tuple[str, ...]) -> Ragged:
+        encodings = self._tokenizer.encode_batch_fast(words, add_special_tokens=False)
+        return Ragged.from_lists([encoding.ids for encoding in encodings], np.uint32)
 
 
 class Encoder:
     """Encodes texts word by word, and remembers a bounded number of words.
 
-    Texts are cut before each space that a visible character follows, where word-based and byte-level tokenizers
-    always begin a new pre-token. For a tokenizer that does not, a "word" is the whole text.
+    Texts are cut where word-based and byte-level tokenizers always begin a new pre-token: before a space or line break
+    that a visible character follows, and between a letter and punctuation. For other tokenizers a "word" is a text.
     """
 
     def __init__(self, tokenizer: Tokenizer, method: Method, remembered_bytes: int = REMEMBERED_BYTES):
         tokenizer.no_truncation()
         tokenizer.no_padding()
         self._encode_words = method(tokenizer)
-        self._remembered_bytes = remembered_bytes
         self._by_word = _encodes_word_by_word(tokenizer)
-        self._words = pa.array([], pa.large_binary())
-        self._ids = pa.array([], pa.list_(pa.uint32()))
+        self._ids: dict[bytes, bytes] = {}
+        self._limit, self._size = remembered_bytes, 0
+        self._lasting_words = self._lasting_size = 0
 
     def encode(self, texts: list[bytes]) -> Ragged:
         """The ids of each text."""
-        words = self._look_up(texts)
-        ids = self._ids.take(words.values)
-        return Ragged(ids.values.to_numpy(), ids.offsets.to_numpy()[words.offsets].astype(np.int64))
-
-    def count(self, texts: list[bytes]) -> np.ndarray:
-        """How many ids each text has."""
-        words = self._look_up(texts)
-        return words.with_values(self._ids.value_lengths().to_numpy()[words.values].astype(np.int64)).reduce()
-
-    def _look_up(self, texts: list[bytes]) -> Ragged:
-        """Each text's words as positions among the remembered words, which the new ones join."""
-        # Frequent words turn up early, so the older half is the one worth keeping.
-        while self._words.nbytes + self._ids.nbytes > self._remembered_bytes:
-            half = len(self._words) // 2
-            self._words, self._ids = self._words[:half], self._ids[:half]
         words, first_words = _cut(texts, self._by_word)
-        known = len(self._words)
-        coded = pa.concat_arrays([self._words, words]).dictionary_encode()
-        new_words = coded.dictionary[known:]
-        new_ids = [self._encode_words(decoded(new_words[some].to_pylist())).to_lists() for some in chunks(new_words, 2**21)]
-        self._words, self._ids = coded.dictionary, pa.concat_arrays([self._ids, *new_ids])
-        return Ragged(coded.indices.to_numpy()[known:], first_words)
+        coded = words.dictionary_encode()
+        ids = self._look_up(_as_list(coded.dictionary)).to_lists().take(coded.indices)
+        return Ragged(ids.values.to_numpy(), ids.offsets.to_numpy()[first_words].astype(np.int64))
+
+    def _look_up(self, words: list[bytes]) -> Ragged:
+        if self._size > self._limit:
+            self._ids, self._size = dict(islice(self._ids.items(), self._lasting_words)), self._lasting_size
+        if new_words := [word for word in words if word not in self._ids]:
+            new_words.sort(key=lambda word: _is_plain(word.decode(errors="replace")))
+            new_ids = self._encode_words(decoded(new_words))
+            self._ids.update(zip(new_words, _as_list(new_ids.to_binary()), strict=True))
+            self._size += _BYTES_PER_ENTRY * len(new_words) + sum(map(len, new_words)) + new_ids.values.nbytes
+        # Frequent words turn up early, so those that fill the first half of the room are never forgotten.
+        if self._size <= self._limit / 2:
+            self._lasting_words, self._lasting_size = len(self._ids), self._size
+        found = list(map(self._ids.__getitem__, words))
+        return Ragged.from_lengths(np.frombuffer(b"".join(found), np.uint32), np.fromiter(map(len, found), int) // 4)
 
 
 _encoder_in_use: dict[tuple[str, Method], Encoder] = {}
@@ -101,7 +126,7 @@ class SharedTokenizer:
         content = Path(path).read_bytes()
         return cls(spark.sparkContext.broadcast(content), hashlib.sha256(content).hexdigest())
 
-    def encoder(self, method: Method = library_method) -> Encoder:
+    def encoder(self, method: Method = LibraryEncoder) -> Encoder:
         """This worker's encoder, which outlives the task. A worker holds one at a time."""
         key = (self.digest, method)
         if key not in _encoder_in_use:
@@ -125,16 +150,31 @@ def _cut(texts: list[bytes], by_word: bool) -> tuple[pa.Array, np.ndarray]:
     content = Ragged.from_lengths(np.frombuffer(b"".join(texts), np.uint8), list(map(len, texts)))
     is_cut = np.zeros(len(content.values) + 1, bool)
     if by_word:
-        spaces = np.flatnonzero(content.values[:-1] == ord(" "))
-        is_cut[spaces] = ~_MAY_BE_SPACE[content.values[spaces + 1]]
+        places = np.flatnonzero(content.values[1:-1] < ord("A")) + 1
+        before, here, after = (content.values[places + step] for step in (-1, 0, 1))
+        begins_word = ((here == ord(" ")) | (here == ord("\n"))) & ~_MAY_BE_SPACE[after]
+        is_cut[places] = begins_word | _IS_LETTER[before] & _ENDS_WORD[here]
+        # What follows a text's last byte belongs to the next text, and says nothing about it.
+        last_bytes = content.offsets[1:][content.lengths > 0] - 1
+        is_cut[last_bytes] &= _ENDS_WORD[content.values[last_bytes]]
     is_cut[content.offsets] = True
     cuts = np.flatnonzero(is_cut)
     return Ragged(content.values, cuts).to_binary(), np.searchsorted(cuts, content.offsets)
 
 
+def _is_plain(word: str) -> bool:
+    return word[0] in " \n" and word[1:].isalpha()
+
+
+def _as_list(values: pa.Array) -> list[bytes]:
+    return values.to_numpy(zero_copy_only=False).tolist()
+
+
 def _encodes_word_by_word(tokenizer: Tokenizer) -> bool:
     added = tokenizer.get_added_tokens_decoder().values()
-    if tokenizer.pre_tokenizer is None or any(" " in token.content or token.lstrip or token.rstrip for token in added):
+    if tokenizer.pre_tokenizer is None or any(token.lstrip or token.rstrip or token.single_word for token in added):
+        return False
+    if len(_cut([f"{token.content}a".encode() for token in added], by_word=True)[0]) > len(added):
         return False
 
     def pre_tokens(text: str) -> list[str]:

@@ -26,10 +26,11 @@ from pyspark.sql import functions as F
 from homeward.errors import InputError
 from homeward.llm import files
 from homeward.llm.warc_format import BLANK_LINE, format_record, header_fields, read_records
-from homeward.llm.workers import Batches, map_batches, utf8
+from homeward.llm.workers import utf8
 from homeward.operators.joins import lookup_join
 from homeward.runtime import materialize
 from homeward.sources.filesystem import FileSystem
+from homeward.tasks import Batches, map_batches
 
 MIN_REVISIT_BYTES = 100
 ARCHIVE_BYTES = 2**30

@@ -1,49 +1,20 @@
 """Running array code on texts inside Spark tasks, a bounded amount of text at a time."""
 
-import io
-import threading
-import zipfile
 from collections.abc import Callable, Iterator
-from pathlib import Path
-from weakref import WeakSet
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
-from homeward.runtime import scratch_path
-from homeward.sources.filesystem import FileSystem
+from homeward.tasks import prepare_workers
 
 # Array code needs several times the memory of its text, and is fastest while that fits the processor's cache.
 CHUNK_BYTES = 2**18
 _BYTES_PER_ROW = 64
-_PACKAGE = Path(__file__).parents[1]
 
 type Text = str | Column
-type Batches = Iterator[pa.RecordBatch]
-
-_supplied_contexts: WeakSet = WeakSet()
-_shipping_lock = threading.Lock()
-
-
-def ship_package(spark: SparkSession) -> None:
-    """Make this library importable on every executor, present or future, by way of the shared folder."""
-    with _shipping_lock:
-        if spark.sparkContext in _supplied_contexts or not _PACKAGE.is_dir():
-            return
-        content = io.BytesIO()
-        with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
-            for module in sorted(_PACKAGE.rglob("*.py")):
-                archive.write(module, module.relative_to(_PACKAGE.parent))
-        path = f"{scratch_path(spark, _PACKAGE.name)}.zip"
-        files = FileSystem(spark, path)
-        files.create_bytes(path, content.getvalue())
-        spark.sparkContext.addPyFile(files.absolute(path))
-        _supplied_contexts.add(spark.sparkContext)
 
 
 def utf8(text: Text) -> Column:
@@ -65,7 +36,7 @@ def chunks(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[slice]:
 
 def text_column(spark: SparkSession, compute: Callable[[list[bytes]], pa.Array], text: Text, kind: str) -> Column:
     """A column of type ``kind`` that ``compute`` derives from a chunk of texts at a time."""
-    ship_package(spark)
+    prepare_workers(spark)
 
     @F.arrow_udf(kind)
     def from_text(texts: pa.Array) -> pa.Array:
@@ -77,14 +48,3 @@ def text_column(spark: SparkSession, compute: Callable[[list[bytes]], pa.Array],
 
 def struct_array(**fields: np.ndarray | pa.Array) -> pa.StructArray:
     return pa.RecordBatch.from_pydict(fields).to_struct_array()
-
-
-def map_batches(rows: DataFrame, compute: Callable[[Batches], Iterator[dict]], schema: str) -> DataFrame:
-    """Stream each partition through ``compute``, which yields the columns of ``schema`` by name."""
-    ship_package(rows.sparkSession)
-    fields = to_arrow_schema(StructType.fromDDL(schema))
-
-    def run(batches: Batches) -> Batches:
-        return (pa.RecordBatch.from_pydict(columns, fields) for columns in compute(batches))
-
-    return rows.mapInArrow(run, schema)

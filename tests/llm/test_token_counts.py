@@ -12,11 +12,11 @@ from homeward.llm import queries
 from homeward.llm.corpus import tokenizer_path
 from homeward.llm.queries import COUNTING_TOKENIZER, TRAINING_TOKENIZER
 from homeward.llm.token_counts import ArrayMerger, count_tokens
-from homeward.llm.tokenization import Encoder, library_method
+from homeward.llm.tokenization import Encoder, LibraryEncoder
 from tests.llm.support import ODD_ROWS, documents, library_ids, nulls_first, odd_documents, stored_rows
 from tests.support import plan_of, rows_of
 
-FRAGMENTS = [*" \t\n\r\x1c\x85\xa0   　a'.=0Σ́é中🐾", "  ", "'s", "aaa", "the", "<|endoftext|>", "<|"]
+FRAGMENTS = [*" \t\n\r\x1c\x85\xa0\u2003\u2028\u3000a'.,=0Σ\u0301é中🐾", "  ", "'s", "aaa", " the", "<|endoftext|>", "<|"]
 TEXTS = st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.characters(codec="utf-8"), max_size=40).map("".join))
 
 
@@ -39,7 +39,7 @@ def test_sample_agrees_with_the_library(spark, sample):
     assert "Exchange" not in plan_of(result)
 
 
-@pytest.mark.parametrize("name, method", [(COUNTING_TOKENIZER, ArrayMerger), (TRAINING_TOKENIZER, library_method)])
+@pytest.mark.parametrize("name, method", [(COUNTING_TOKENIZER, ArrayMerger), (TRAINING_TOKENIZER, LibraryEncoder)])
 @settings(deadline=None, max_examples=200)
 @given(TEXTS)
 def test_the_very_ids_agree_on_awkward_text(name, method, texts):
@@ -50,14 +50,20 @@ def test_the_very_ids_agree_on_awkward_text(name, method, texts):
 
 def test_runs_of_one_symbol_merge_from_the_left():
     texts = [symbol * length for symbol in ("a", "=", " ", "ab", "0") for length in (*range(1, 40), 100_001)]
-    counts = encoder_and_library(COUNTING_TOKENIZER, ArrayMerger)[0].count([text.encode() for text in texts])
-    assert counts.tolist() == list(map(len, library_ids(COUNTING_TOKENIZER, texts)))
+    ids = encoder_and_library(COUNTING_TOKENIZER, ArrayMerger)[0].encode([text.encode() for text in texts])
+    assert ids.lengths.tolist() == list(map(len, library_ids(COUNTING_TOKENIZER, texts)))
+
+
+def test_white_space_that_ends_a_text_is_not_cut_by_the_next_text():
+    texts = ["one\n\n", "two\xa0 ", "three"]
+    ids = encoder_and_library(COUNTING_TOKENIZER, ArrayMerger)[0].encode([text.encode() for text in texts])
+    assert [ids[row].tolist() for row in range(3)] == library_ids(COUNTING_TOKENIZER, texts)
 
 
 def test_a_tokenizer_that_merges_across_spaces_sees_whole_texts():
     tokenizer = Tokenizer.from_file(tokenizer_path(TRAINING_TOKENIZER))
     tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(use_regex=False)
-    assert Encoder(tokenizer, library_method).encode([b"a cat sat"])[0].tolist() == tokenizer.encode("a cat sat").ids
+    assert Encoder(tokenizer, LibraryEncoder).encode([b"a cat sat"])[0].tolist() == tokenizer.encode("a cat sat").ids
 
 
 def test_odd_rows_and_empty_table(spark):

@@ -11,7 +11,6 @@ of the shingles, and it fixes the number of hash functions. Every candidate is v
 """
 
 from collections.abc import Iterator
-from functools import reduce
 from math import ceil, log
 
 import numpy as np
@@ -99,14 +98,16 @@ def find_contamination(
     """Per input row: ``doc_id``, ``contaminated``, the sorted ``item_ids`` it contains, and their best ``containment``.
 
     ``benchmark`` has an integer ``item_id`` and a ``text``. Case, punctuation and spacing are ignored. A match is never
-    false, and is missed with at most ``miss_probability``. A text shorter than a shingle is one shingle, so such an item
-    matches only a document of the same words. Null texts and texts without words match nothing; a clean document has
-    containment 0. Null ids and repeated documents pass through, and an empty benchmark leaves everything clean.
+    false, and is missed with at most ``miss_probability``. A text shorter than a shingle is one shingle, so such an
+    item matches only a document of the same words. Null texts and texts without words match nothing; a clean document
+    has containment 0. Null ids and repeated documents pass through, a repeated item is listed once, an empty table
+    gives no rows, and an empty benchmark leaves everything clean.
 
     The benchmark is measured and broadcast in parts of about ``bytes_per_pass``. The documents are never shuffled.
     """
     rows = docs.select("doc_id", utf8(text).alias("text"), F.array().alias("matches"))
-    for number, index in enumerate(_indexes(benchmark, shingle_words, min_containment, miss_probability, bytes_per_pass)):
+    indexes = _indexes(benchmark, shingle_words, min_containment, miss_probability, bytes_per_pass)
+    for number, index in enumerate(indexes):
         rows = snapshot(rows) if number else rows
         rows = rows.withColumn("matches", F.concat("matches", _matches(docs.sparkSession, index, "text")))
     return rows.selectExpr(
@@ -127,7 +128,8 @@ def without_contamination(
     bytes_per_pass: int = BENCHMARK_BYTES_PER_PASS,
 ) -> DataFrame:
     """The rows of ``docs`` that ``find_contamination`` finds clean."""
-    for number, index in enumerate(_indexes(benchmark, shingle_words, min_containment, miss_probability, bytes_per_pass)):
+    indexes = _indexes(benchmark, shingle_words, min_containment, miss_probability, bytes_per_pass)
+    for number, index in enumerate(indexes):
         docs = (snapshot(docs) if number else docs).where(F.size(_matches(docs.sparkSession, index, text)) == 0)
     return docs
 
@@ -146,7 +148,8 @@ def shingle_hashes(texts: list[bytes], shingle_words: int) -> Ragged:
     for start in range(shingle_words):
         hashes = mix(hashes[:-1] + spaced[start:])
     counts = np.maximum(words.lengths - shingle_words + 1, words.lengths > 0)
-    return Ragged.from_lengths(hashes[ranges(words.offsets[:-1] + shingle_words * np.arange(len(words)), counts)], counts)
+    firsts = words.offsets[:-1] + shingle_words * np.arange(len(words))
+    return Ragged.from_lengths(hashes[ranges(firsts, counts)], counts)
 
 
 def _indexes(

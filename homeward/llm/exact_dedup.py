@@ -37,7 +37,8 @@ def exact_duplicates(
     members = materialize(contents.withColumns(digested).drop("content"))
 
     suspects = measure(_having(members, _repeated_digests(members)).select("doc_id", "text_hash").distinct())
-    candidates = null_safe_join(contents, suspects.join_side("*"), ["doc_id", "text_hash"], "semi").withColumns(digested)
+    suspect_texts = null_safe_join(contents, suspects.join_side("*"), ["doc_id", "text_hash"], "semi")
+    candidates = suspect_texts.withColumns(digested)
     groups = measure(combine_copies(candidates, salts).drop("content"))
 
     # The comparison has shown which digests stand for a single content. Their members are found without their texts.

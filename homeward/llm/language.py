@@ -5,6 +5,7 @@ centroids, so that it may have several scripts or registers, and each centroid a
 training texts. A text farther than that from its nearest centroid is rejected as probably none of the languages.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -90,8 +91,9 @@ def fit_language_model(
         centroids, radii = _spherical_k_means(buckets, weights, centroids_per_language, coverage)
         return pa.table({"language": sample["language"][: len(radii)], "centroid": list(centroids), "radius": radii})
 
-    size = F.create_map(*(F.lit(value) for pair in sizes for value in pair)).cast("map<string, long>")[F.col("language")]
-    drawn = rows.withColumn("draw", F.xxhash64("doc_id", "text")).where(F.pmod("draw", size) < max_rows_per_language)
+    size_of = F.create_map(*(F.lit(value) for pair in sizes for value in pair)).cast("map<string, long>")
+    is_drawn = F.pmod("draw", size_of[F.col("language")]) < max_rows_per_language
+    drawn = rows.withColumn("draw", F.xxhash64("doc_id", "text")).where(is_drawn)
     vector = text_column(rows.sparkSession, vectors, "text", "buckets array<int>, weights array<float>")
     sample = drawn.dropDuplicates(["language", "draw"]).select("language", "draw", F.inline(F.array(vector)))
     clustered = sample.where("size(buckets) > 0").groupBy("language")
@@ -150,7 +152,7 @@ def _cosines(buckets: Ragged, weights: np.ndarray, centroids: np.ndarray) -> np.
 
 
 def _inverse_document_frequencies(rows: DataFrame, total: int) -> np.ndarray:
-    def count(batches: Batches):
+    def count(batches: Batches) -> Iterator[dict]:
         frequencies = np.zeros(_BUCKETS, np.int64)
         for batch in batches:
             for some in chunks(batch["text"]):
@@ -162,7 +164,7 @@ def _inverse_document_frequencies(rows: DataFrame, total: int) -> np.ndarray:
     return (1 + np.log((1 + total) / (1 + frequencies))).astype(np.float32)
 
 
-def _spherical_k_means(buckets: Ragged, weights: np.ndarray, most: int, coverage: float) -> tuple[np.ndarray, np.ndarray]:
+def _spherical_k_means(buckets: Ragged, weights: np.ndarray, most: int, coverage: float) -> tuple[np.ndarray, ...]:
     """Up to ``most`` centroids and their radii. Clusters that become too small are dissolved."""
     clusters = np.arange(len(buckets)) % np.clip(len(buckets) // _FEWEST_ROWS_PER_CENTROID, 1, most)
     for _ in range(_CLUSTERING_STEPS):

@@ -90,14 +90,15 @@ def _loss_and_gradient(
 def _minimize(
     loss: Callable[[np.ndarray], tuple[float, np.ndarray]], point: np.ndarray, floor: np.ndarray, curvature: np.ndarray
 ) -> np.ndarray:
-    """Projected L-BFGS. ``curvature`` is a rough Hessian diagonal, so that rare and frequent features converge alike."""
+    """Projected L-BFGS. ``curvature`` is a rough Hessian diagonal, so rare and frequent features converge alike."""
     history: deque[tuple[np.ndarray, np.ndarray]] = deque(maxlen=_REMEMBERED_STEPS)
     value, gradient = loss(point)
     for _ in range(_MOST_STEPS):
         free = (point > floor) | (gradient < 0)
         if np.abs(gradient[free]).max(initial=0) < _FLAT:
             break
-        direction = _newton_direction(gradient * free, [(step * free, turn * free) for step, turn in history], curvature)
+        free_history = [(step * free, turn * free) for step, turn in history]
+        direction = _newton_direction(gradient * free, free_history, curvature)
         for length in 0.5 ** np.arange(40):
             trial = np.maximum(point + length * direction, floor)
             trial_value, trial_gradient = loss(trial)

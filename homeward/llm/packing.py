@@ -106,7 +106,7 @@ def pack_documents(
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:
-    """One row per sequence: its ``token_ids``, and the ``doc_ids`` and ``lengths`` of its pieces for attention masks."""
+    """Per sequence: its ``token_ids``, and the ``doc_ids`` and ``lengths`` of its pieces for attention masks."""
     in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "token_ids"))).alias("pieces")
     return (
         pieces.groupBy("sequence_id")

@@ -64,8 +64,9 @@ def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's language by a model that has not seen the held-out fifth."""
     docs = read_table(spark, folder, "documents")
     held_out = F.crc32(F.col("doc_id").cast("string")) % HELD_OUT_ONE_IN == 0
-    guesses = identify_languages(docs, fit_language_model(docs.where(~held_out)))
-    return guesses.select("doc_id", held_out.alias("held_out"), F.col("language").alias("lang_pred"), "score", "rejected")
+    model = fit_language_model(docs.where(~held_out))
+    guesses = identify_languages(docs, model).withColumnRenamed("language", "lang_pred")
+    return guesses.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "rejected")
 
 
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
@@ -81,8 +82,8 @@ def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def stored_token_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Write the documents' token ids to a store, and describe every document as it is read back."""
-    store = scratch_path(spark, "token-store")
-    write_token_store(read_table(spark, folder, "documents"), store, tokenizer_path(TRAINING_TOKENIZER), END_OF_DOCUMENT)
+    docs, store = read_table(spark, folder, "documents"), scratch_path(spark, "token-store")
+    write_token_store(docs, store, tokenizer_path(TRAINING_TOKENIZER), END_OF_DOCUMENT)
     return read_token_store(spark, store).withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids")
 
 

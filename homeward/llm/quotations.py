@@ -48,8 +48,8 @@ def link_quotations(
     """
     kind = "text string, passages array<struct<level: int, digest: binary, size: long>>"
     key = F.struct(F.col(forum).alias("forum"), F.col(message_id).alias("id")).alias("message")
-    versions = messages.select(key, F.struct(F.coalesce(text, F.lit("")).alias("text"), F.col(role).alias("role")).alias("row"))
-    distinct = versions.groupBy("message").agg(F.max("row").alias("row"))
+    version = F.struct(F.coalesce(text, F.lit("")).alias("text"), F.col(role).alias("role")).alias("row")
+    distinct = messages.select(key, version).groupBy("message").agg(F.max("row").alias("row"))
     content = text_column(messages.sparkSession, _parse_all, "row.text", kind).alias("content")
     parsed = snapshot(distinct.select("message", "row.role", content).select("message", "role", "content.*"))
 

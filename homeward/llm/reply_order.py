@@ -27,8 +27,10 @@ def in_reply_order(replies: DataFrame) -> DataFrame:
         "struct(message, false AS enters) AS step",
         "struct(coalesce(last_reply, message) AS message, last_reply IS NULL AS enters) AS before",
     )
-    steps = entering.union(leaving).selectExpr("*", "if(step.enters, 1L, 0L) AS position", "if(step.enters, 1L, -1L) AS depth")
-    steps, moving = materialize(steps.withColumn("settled", F.lit(False))), True
+    walk = entering.union(leaving).selectExpr(
+        "*", "if(step.enters, 1L, 0L) AS position", "if(step.enters, 1L, -1L) AS depth", "false AS settled"
+    )
+    steps, moving = materialize(walk), True
     while moving:
         steps, moving = _jump(steps)
     return steps.where("step.enters").selectExpr("step.message", "before.message AS root", "depth", "position")

@@ -39,7 +39,8 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, text: Text = "text") -> D
                 counts = tokenizer.encoder(ArrayMerger).encode(texts).lengths
                 yield {"doc_id": batch["doc_id"][rows], "n_bytes": list(map(len, texts)), "n_tokens": counts}
 
-    return map_batches(docs.select("doc_id", utf8(text).alias("text")), count, "doc_id long, n_bytes long, n_tokens long")
+    contents = docs.select("doc_id", utf8(text).alias("text"))
+    return map_batches(contents, count, "doc_id long, n_bytes long, n_tokens long")
 
 
 class ArrayMerger:

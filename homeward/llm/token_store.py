@@ -123,7 +123,8 @@ def write_token_store(
     tokenizer, folder = SharedTokenizer.load(spark, tokenizer_file), files.new_folder(spark, folder)
 
     def write(batches: Batches) -> Iterator[dict]:
-        for number, (doc_ids, tokens) in enumerate(_gathered(tokenizer.encode_documents(batches, end_id), tokens_per_file)):
+        encoded = tokenizer.encode_documents(batches, end_id)
+        for number, (doc_ids, tokens) in enumerate(_gathered(encoded, tokens_per_file)):
             name = f"tokens-{TaskContext.get().partitionId():08d}-{number:06d}.dac"
             TokenFile.encode(doc_ids, tokens, chunk_widths).write(f"{folder}/{name}")
             yield {"file": [name], "n_documents": [len(tokens)], "n_tokens": [len(tokens.values)]}
@@ -177,7 +178,8 @@ def look_up_tokens(positions: DataFrame, folder: str) -> DataFrame:
                 wanted = batch.filter(pc.equal(batch["file"], name))
                 yield {"position": wanted["position"], "token_id": opened[name].tokens_at(wanted["place"].to_numpy())}
 
-    return map_batches(located.repartition("file").sortWithinPartitions("position"), look_up, "position long, token_id long")
+    by_file = located.repartition("file").sortWithinPartitions("position")
+    return map_batches(by_file, look_up, "position long, token_id long")
 
 
 def _gathered(encoded: Iterator[tuple[pa.Array, Ragged]], tokens_per_file: int) -> Iterator[tuple[pa.Array, Ragged]]:

@@ -33,7 +33,7 @@ _IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
 # Punctuation that occurs neither in contractions nor in the usual special tokens.
 _ENDS_WORD = np.isin(np.arange(256), list(b'!"#$%&()*+,.:;=?'))
 # A tokenizer whose tokens depend on neighbouring words gives itself away on this text.
-_SPACING_PROBE = "One of the  cats' toys,\t isn't \n in\n\nNew York.\nSo . . . ( 1 000 000 ) no?! ΟΔΟΣ e \u0301 中 文   end  "
+_SPACING_PROBE = "Of the  cats',\t isn't \n in\n\nNew York.\nSo . . . ( 1 000 000 ) no?! ΟΔΟΣ e \u0301 中 文   end  "
 
 type WordEncoder = Callable[[list[str]], Ragged]
 type Method = Callable[[Tokenizer], WordEncoder]

@@ -110,9 +110,10 @@ def normalize_archives(spark: SparkSession, source: str, folder: str, compressio
             stem = re.sub(r"[^\w-]", "-", re.sub(r"(\.warc)?(\.gz)?$", "", path.rpartition("/")[2], count=1))
             name = f"{stem}-{hashlib.sha256(path.encode()).hexdigest()[:16]}.warc.gz"
             try:
-                yield {"source": [path], "archive": [name], "records": [_rewrite(path, folder, name, compression_level)]}
+                count = _rewrite(path, folder, name, compression_level)
             except (InputError, EOFError, gzip.BadGzipFile, zlib.error) as fault:
                 raise InputError(f"damaged archive {path}: {fault}") from fault
+            yield {"source": [path], "archive": [name], "records": [count]}
 
     paths = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(source).select("path")
     written = materialize(map_batches(paths, normalize, "source string, archive string, records long"))
@@ -222,7 +223,7 @@ def _fetched(entries: Iterator[dict], folder: str) -> Iterator[dict]:
                 if record.fields.get("content-type", "").startswith("application/http"):
                     http_header, payload = [*re.split(rb"\r?\n\r?\n", payload, maxsplit=1), b""][:2]
                     declared = header_fields(http_header).get("content-length", "")
-                stated = {column: record.fields.get(field) for column, field in (_INDEXED_FIELDS | _READ_FIELDS).items()}
+                stated = {key: record.fields.get(field) for key, field in (_INDEXED_FIELDS | _READ_FIELDS).items()}
                 declared_bytes = int(declared) if re.fullmatch("[0-9]{1,18}", declared) else None
                 yield entry | stated | {"declared_bytes": declared_bytes, "payload": payload}
 

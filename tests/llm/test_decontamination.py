@@ -29,7 +29,8 @@ def compare_all(docs, items):
 
 
 def test_sample_agrees_with_comparing_everything(spark, sample):
-    docs, items = stored_rows(sample, "documents", "doc_id", "text"), stored_rows(sample, "benchmark", "item_id", "text")
+    docs = stored_rows(sample, "documents", "doc_id", "text")
+    items = stored_rows(sample, "benchmark", "item_id", "text")
     result, expected = queries.benchmark_contamination(spark, str(sample)), list(compare_all(docs, items))
     assert any(contaminated for _, contaminated, *_ in expected)
     assert rows_of(result) == expected
@@ -67,7 +68,8 @@ def test_the_threshold_is_inclusive(spark):
 def test_equal_hashes_mean_equal_shingles(texts, shingle_words):
     texts = [text.encode() for text in texts]
     hashes = shingle_hashes(texts, shingle_words)
-    hashed, exact = [set(hashes[row]) for row in range(len(texts))], [shingle_set(text, shingle_words) for text in texts]
+    hashed = [set(hashes[row]) for row in range(len(texts))]
+    exact = [shingle_set(text, shingle_words) for text in texts]
     assert [len(a & b) for a in hashed for b in hashed] == [len(a & b) for a in exact for b in exact]
 
 

@@ -67,7 +67,8 @@ def test_the_whole_text_counts_but_case_punctuation_and_neighbours_do_not(model)
 
 
 def test_odd_rows_and_empty_table(spark, model):
-    docs = odd_documents(spark).withColumn("lang", F.expr("CASE WHEN doc_id < 4 THEN 'none' WHEN doc_id < 7 THEN 'xx' END"))
+    label = F.expr("CASE WHEN doc_id < 4 THEN 'none' WHEN doc_id < 7 THEN 'xx' END")
+    docs = odd_documents(spark).withColumn("lang", label)
     guesses = identify_languages(docs, fit_language_model(docs)).collect()
     without_letters = [row for row in guesses if row.doc_id is not None and row.doc_id < 4]
     assert [tuple(row[1:]) for row in without_letters] == [("und", 0, True)] * 4

@@ -12,7 +12,7 @@ SCHEMA = "forum string, message_id long, role string, text string"
 PLACE = ("message_id", "parent_id", "conversation_id", "position", "depth")
 THREAD = [
     ("pets", 1, "user", "Which food suits\nan old cat?\nAnd how much?"),
-    ("pets", 2, "assistant", "On Monday at 10:30, Kim wrote:\n\n> which FOOD suits an old\n> cat?  And how much?\nWet food."),
+    ("pets", 2, "assistant", "At 10:30, Kim wrote:\n\n> which FOOD suits an old\n> cat?  And how much?\nWet food."),
     ("pets", 3, "assistant", "Two small meals.\r\n\r\n> And how much?"),
     ("pets", 4, "user", "> > Which food suits\n>> an old cat?\n>> And how much?\n>\n> Wet food.\n\nWhich brand?"),
     ("pets", 5, "user", "> Nobody wrote this.\nA new topic: 2 > 1."),

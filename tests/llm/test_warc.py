@@ -31,7 +31,8 @@ PAGES = [
 NOISE = random.Random(1).randbytes(3_000_000)
 FOREIGN_RECORDS = [
     b"WARC/1.0\r\nWARC-Type: warcinfo\r\nWARC-Record-ID: <urn:x:1>\r\ncontent-length:0\r\n\r\n\r\n\r\n",
-    b"WARC/1.0\r\nWARC-Type:\r\n resource\r\nWARC-Record-ID: <urn:x:2>\r\nContent-Length: 3000000\r\n\r\n%b\r\n\r\n" % NOISE,
+    b"WARC/1.0\r\nWARC-Type:\r\n resource\r\nWARC-Record-ID: <urn:x:2>\r\nContent-Length: 3000000\r\n\r\n"
+    b"%b\r\n\r\n" % NOISE,
 ]
 FOREIGN = b"".join(FOREIGN_RECORDS)
 

@@ -116,4 +116,4 @@ def _counts_from_the_top(scored: DataFrame, groups: Sequence[str]) -> DataFrame:
     counts = scored.groupBy(*groups, "probability").agg(
         F.expr("count_if(label = 1) AS positives"), F.expr("count_if(label = 0) AS negatives")
     )
-    return with_running_totals(counts, [F.desc("probability")], ["positives", "negatives"], groups)
+    return with_running_totals(counts, [-F.col("probability")], ["positives", "negatives"], groups)

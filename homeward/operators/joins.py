@@ -30,8 +30,8 @@ def lookup_join(
     """Join ``rows`` to a ``lookup`` with one row per key; null keys match each other.
 
     The lookup is measured and broadcast if it is small. Otherwise both sides are shuffled, and the rows
-    of hot keys are salted with a hash of the ``spread_by`` columns, which should vary within a key.
-    The salt is not random, so a retried task sends each row to the same place.
+    of hot keys are salted with a hash of their partition and the ``spread_by`` columns, so that even identical
+    rows are shared out. The salt is not random, so a retried task sends each row to the same place.
     """
     lookup = measure(lookup)
     if lookup.fits_broadcast:
@@ -39,7 +39,8 @@ def lookup_join(
 
     hot_keys = F.broadcast(_hot_keys(rows, keys))
     shares = F.coalesce("_shares", F.lit(1))
-    salted = null_safe_join(rows, hot_keys, keys, "left").withColumn("_salt", F.pmod(F.xxhash64(*spread_by), shares))
+    salt = F.pmod(F.xxhash64(F.spark_partition_id(), *spread_by), shares)
+    salted = null_safe_join(rows, hot_keys, keys, "left").withColumn("_salt", salt)
     every_salt = F.explode(F.sequence(F.lit(0), shares - 1))
     repeated = null_safe_join(lookup.rows, hot_keys, keys, "left").withColumn("_salt", every_salt)
     return null_safe_join(salted, repeated.hint("merge"), [*keys, "_salt"], how).drop("_salt", "_shares")

@@ -2,30 +2,45 @@
 
 A window needs each of its groups in a single task. Here the rows are cut into consecutive slices of
 the sort order, the window runs on a group's piece of each slice, and a small table carries the
-totals of the earlier slices. Rows that have been measured and found few form a single slice.
+totals of the earlier slices. The window's shuffle is the only one of the rows.
+Rows that have been measured and found few form a single slice.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Observation, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from homeward.operators.joins import lookup_join, null_safe_join
 from homeward.operators.sizing import Measured, measure
-from homeward.runtime import materialize
+from homeward.runtime import materialize, shuffle_partitions
 
 SLICE = "_slice"
 
+# Slices differ in length and reach their tasks by a hash, so it takes many per task to even out the load.
+_SLICES_PER_TASK = 32
+
+# Columns or expressions, each ascending with nulls first.
 type SortOrder = Sequence[str | Column]
 
 
-def cut_into_slices(rows: DataFrame, order_by: SortOrder) -> DataFrame:
-    """Range-partition the rows, and add the number of each row's partition as ``SLICE``.
+def cut_into_slices(measured: Measured, order_by: SortOrder) -> DataFrame:
+    """Add ``SLICE``, a number that never falls along the order, without moving any row.
 
-    The result is materialized because the range boundaries come from a sample, and would otherwise
-    differ from one reader to the next.
+    The boundaries are the sort keys whose hash is a multiple of a stride, so the number of partitions decides how many
+    there are, and every reader and every retry finds the same ones. Each row looks its slice up by bisection.
     """
-    return materialize(rows.repartitionByRange(*order_by).withColumn(SLICE, F.spark_partition_id()))
+    key = F.struct(*(F.struct(part).alias(f"_{number}") for number, part in enumerate(order_by)))
+    keyed = measured.rows.withColumn("_key", key)
+    stride = max(2, measured.count // (_SLICES_PER_TASK * shuffle_partitions(keyed.sparkSession)))
+    chosen = keyed.where(f"pmod(xxhash64(_key), {stride}) = 0")
+    boundaries = materialize(chosen.agg(F.sort_array(F.collect_set("_key")).alias("keys")))
+    sliced = keyed.withColumn(SLICE, F.lit(0))
+    for power in reversed(range(boundaries.select(F.size("keys")).first()[0].bit_length())):
+        further = F.col(SLICE) + 2**power
+        is_reached = F.get(boundaries.scalar(), further - 1) <= F.col("_key")
+        sliced = sliced.withColumn(SLICE, F.when(is_reached, further).otherwise(F.col(SLICE)))
+    return sliced.drop("_key")
 
 
 def with_running_totals(
@@ -41,7 +56,7 @@ def with_running_totals(
     if measured.fits_one_task:
         return _as_one_slice(measured.rows).withColumns(within_piece).drop(SLICE)
 
-    sliced = cut_into_slices(measured.rows, [*groups, *order_by])
+    sliced = cut_into_slices(measured, [*groups, *order_by])
     group = Window.partitionBy(*groups)
     across_pieces = _sums("running", amounts, _up_to_row(group, [SLICE])) | _sums("total", amounts, group)
     subtotals = _edge_rows(sliced, groups).groupBy(*groups, SLICE).agg(*(F.sum(name).alias(name) for name in amounts))
@@ -68,12 +83,18 @@ def with_position_by_key(rows: DataFrame, name: str, key: str) -> DataFrame:
 
     The keys that occur are packed into 64-bit words, an index that is 64 times shorter than a table
     with dense keys. A row's position is the number of bits set up to its own. No word has more than
-    64 rows, so the join to the index cannot be skewed.
+    64 rows, so the join to the index cannot be skewed. Keys without gaps need no join at all.
     """
     word = F.expr(f"shiftright(CAST(`{key}` AS BIGINT), 6) AS _word")
     bit = f"CAST(`{key}` & 63 AS INT)"
-    packed = rows.groupBy(word).agg(F.expr(f"bit_or(shiftleft(1L, {bit})) AS _bits"))
-    words = measure(packed.withColumn("size", F.bit_count("_bits")))
+    packed = rows.groupBy(word).agg(
+        F.expr(f"bit_or(shiftleft(1L, {bit})) AS _bits"), F.min(key).alias("first"), F.max(key).alias("last")
+    )
+    span, sized = Observation(), packed.withColumn("size", F.bit_count("_bits"))
+    figures = F.min("first").alias("first"), F.max("last").alias("last"), F.sum("size").alias("size")
+    words = measure(sized.observe(span, *figures).drop("first", "last"))
+    if words.count and span.get["last"] - span.get["first"] + 1 == span.get["size"]:
+        return rows.withColumn(name, F.col(key).cast("long") - span.get["first"] + 1)
     index = with_running_totals(words, ["_word"], ["size"]).selectExpr("_word", "_bits", "running_size - size AS _base")
     strategy = "broadcast" if words.fits_broadcast else "shuffle_hash"
     indexed = rows.select("*", word).join(index.hint(strategy), "_word", "left")
@@ -83,7 +104,7 @@ def with_position_by_key(rows: DataFrame, name: str, key: str) -> DataFrame:
 
 def with_sequence(rows: DataFrame, group: str, order_by: Sequence[str], value: str) -> DataFrame:
     """Add each row's ``position`` in its group, the ``group_size``, and ``previous_<value>`` from the row before."""
-    sliced = cut_into_slices(rows, [group, *order_by])
+    sliced = cut_into_slices(measure(rows), [group, *order_by])
     whole_group = Window.partitionBy(group)
     by_slice = whole_group.orderBy(SLICE)
     carried = (
@@ -118,20 +139,20 @@ def with_descending_rank(
     Only the distinct values are put in order, so a large tie costs nothing. ``spread_by`` names
     columns that tell tied rows apart.
     """
-    order = F.desc_nulls_first(value)
+    order = [F.isnotnull(value), -F.col(value)]
     measured = measure(rows)
     if measured.fits_one_task:
-        rank = F.rank().over(Window.partitionBy(*groups, SLICE).orderBy(order))
+        rank = F.rank().over(Window.partitionBy(*groups, SLICE).orderBy(*order))
         return _as_one_slice(measured.rows).withColumn(name, rank.cast("long")).drop(SLICE)
 
     ties = measured.rows.groupBy(*groups, value).agg(F.count("*").alias("tied"))
-    ranks = with_running_totals(ties, [order], ["tied"], groups).select(
+    ranks = with_running_totals(ties, order, ["tied"], groups).select(
         *groups, value, F.expr("running_tied - tied + 1").alias(name)
     )
     return lookup_join(measured.rows, ranks, [*groups, value], spread_by)
 
 
-def first_rows(rows: DataFrame, order_by: SortOrder, limit: int) -> DataFrame:
+def first_rows(rows: DataFrame, order_by: Sequence[str | Column], limit: int) -> DataFrame:
     """The first ``limit`` rows, numbered in ``row_position``. Each task passes on its own best rows only."""
     position = F.row_number().over(Window.partitionBy(SLICE).orderBy(*order_by))
     return _as_one_slice(rows.orderBy(*order_by).limit(limit)).withColumn("row_position", position).drop(SLICE)

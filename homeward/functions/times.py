@@ -1,11 +1,16 @@
 """Times without a zone. No expression here depends on the session's time zone."""
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from homeward.errors import InputError
 from homeward.functions.numbers import indicator
 from homeward.functions.text import SPACE
 
+STANDARD_FORMAT = "yyyy-MM-dd HH:mm:ss"
 SATURDAY = 5
 SUMMER_MONTHS = (6, 7, 8)
 HOLIDAY_MONTHS = (11, 12)
@@ -14,10 +19,34 @@ HOLIDAY_MONTHS = (11, 12)
 _YEAR = r"(?:167[89]|16[89]\d|1[7-9]\d\d|2[01]\d\d|22[0-5]\d|226[01])"
 _TIME = rf"^{SPACE}*+({_YEAR}-\d\d-\d\d \d\d:\d\d:\d\d){SPACE}*+\z"
 
+# The fields of a time format, each with the part of a time that it gives and the texts that fit it.
+_FORMAT_FIELDS = {
+    "yyyy": ("year", _YEAR),
+    "MM": ("month", r"\d\d"),
+    "M": ("month", r"\d\d?"),
+    "dd": ("day", r"\d\d"),
+    "d": ("day", r"\d\d?"),
+    "HH": ("hour", r"\d\d"),
+    "H": ("hour", r"\d\d?"),
+    "hh": ("hour", "0[1-9]|1[0-2]"),
+    "h": ("hour", "0?[1-9]|1[0-2]"),
+    "mm": ("minute", r"\d\d"),
+    "ss": ("second", r"\d\d"),
+    "SSS": ("fraction", r"\d{3}"),
+    "SSSSSS": ("fraction", r"\d{6}"),
+    "a": ("half", "[AP]M"),
+}
+_FORMAT_TOKEN = re.compile(r"'(?P<quoted>[^']*)'|(?P<field>([A-SU-Za-z])\3*)|.", re.DOTALL)
+
 
-def parse_time(text: Column) -> Column:
-    """Read ``yyyy-MM-dd HH:mm:ss`` between optional white space. Other shapes and impossible dates give null."""
-    return F.regexp_extract(text, _TIME, 1).try_cast("timestamp_ntz")
+def parse_time(text: Column, formats: Sequence[str] = (STANDARD_FORMAT,)) -> Column:
+    """Read a time by the first of ``formats`` that fits it wholly, apart from surrounding white space.
+
+    A format is made of ``yyyy``, ``MM``, ``dd``, ``HH``, ``hh`` with ``a`` for AM or PM, ``mm``, ``ss`` and ``SSS``;
+    ``M``, ``d``, ``H`` and ``h`` may have one digit. ``T``, punctuation and 'quoted' text stand for themselves, in any
+    case. Other shapes and impossible dates give null.
+    """
+    return F.coalesce(*(_parse_format(text, time_format) for time_format in formats))
 
 
 def whole_days_between(start: Column, end: Column) -> Column:
@@ -48,3 +77,36 @@ def season_flags(month: Column) -> dict[str, Column]:
         "is_summer": indicator(month.isin(*SUMMER_MONTHS)),
         "is_holiday_season": indicator(month.isin(*HOLIDAY_MONTHS)),
     }
+
+
+def _parse_format(text: Column, time_format: str) -> Column:
+    """Spark's own pattern parser goes through the session's zone, so the fields are rearranged for a cast instead."""
+    if time_format == STANDARD_FORMAT:
+        return F.regexp_extract(text, _TIME, 1).try_cast("timestamp_ntz")
+    pattern, parts = _format_pattern(time_format)
+    clock = [f"${{{part}}}" if part in parts else "00" for part in ("hour", "minute", "second", "fraction")]
+    standard = F.regexp_replace(text, pattern, "${year}-${month}-${day} " + "{}:{}:{}.{}".format(*clock))
+    time = standard.try_cast("timestamp_ntz")
+    if "half" in parts:
+        hour, half = (F.regexp_extract(text, pattern, parts.index(part) + 1) for part in ("hour", "half"))
+        time += F.make_dt_interval(hours=12 * (indicator(F.upper(half) == "PM") - indicator(hour == "12")))
+    return F.when(text.rlike(pattern), time)
+
+
+def _format_pattern(time_format: str) -> tuple[str, list[str]]:
+    """A regular expression with a named group for each field, and those names in order."""
+    pattern, fields = "", []
+    for token in _FORMAT_TOKEN.finditer(time_format):
+        if not token["field"]:
+            pattern += re.escape(token["quoted"] or token[0][0])
+        elif token["field"] in _FORMAT_FIELDS:
+            fields.append(token["field"])
+            pattern += "(?<{}>{})".format(*_FORMAT_FIELDS[token["field"]])
+        else:
+            raise InputError(f"the time format {time_format!r} has the unknown field {token['field']}")
+    parts = [_FORMAT_FIELDS[name][0] for name in fields]
+    if len(set(parts)) < len(parts) or not {"year", "month", "day"} <= set(parts):
+        raise InputError(f"the time format {time_format!r} needs a year, a month and a day, and no field twice")
+    if ("a" in fields) != ("h" in fields or "hh" in fields):
+        raise InputError(f"the time format {time_format!r} must have both a 12-hour field and a, or neither")
+    return rf"(?i)^{SPACE}*+{pattern}{SPACE}*+\z", parts

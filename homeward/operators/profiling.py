@@ -21,6 +21,23 @@ QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 WHISKER_REACH = 1.5
 
 
+def typed_cells(raw: DataFrame) -> DataFrame:
+    """One row per record and filled column of an export with inferred types: its ``data_type``, and the value in it.
+
+    Of columns whose headers were equal, only the first is listed.
+    """
+    labels = {"string": "string", "bigint": "integer", "double": "double", "boolean": "boolean"}
+
+    def cell(name: str, value: str, own_kind: str) -> dict[str, str]:
+        values = {f"{labels[kind]}_value": value if kind == own_kind else f"{kind}(NULL)" for kind in labels}
+        return {"column_name": sql_text(name), "data_type": sql_text(labels[own_kind]), **values}
+
+    columns = [(column.removesuffix("__1"), column, kind) for column, kind in raw.drop("record_no").dtypes]
+    cells = [cell(name, f"`{column}`", kind) for name, column, kind in columns if "__" not in name]
+    is_filled = " OR ".join(f"{label}_value IS NOT NULL" for label in labels.values())
+    return raw.selectExpr("record_no", one_row_each(cells or [cell("", "string(NULL)", "string")])).where(is_filled)
+
+
 def column_profile(table: DataFrame, cohort: Column) -> DataFrame:
     """Per column: position, type, and null or NaN values, overall and among the rows of a ``cohort``. One scan."""
 

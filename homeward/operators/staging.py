@@ -11,21 +11,13 @@ from itertools import batched
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from homeward.conventions import MAIN_EXPORT, Conventions
 from homeward.functions.ages import age_bucket, parse_age_days
 from homeward.functions.text import clean, clean_title, normalize_name
 from homeward.functions.times import calendar_parts, parse_time, whole_days_between
 from homeward.operators.barriers import split_generated_code
 from homeward.operators.ordering import with_position_by_key
-from homeward.schemas import (
-    CAT,
-    COLUMN_ALIASES,
-    DOG,
-    OUTCOME_FLAGS,
-    SPECIES,
-    STAGED_COLUMNS,
-    STANDARD_COLUMNS,
-    require_columns,
-)
+from homeward.schemas import CAT, DOG, OUTCOME_FLAGS, SPECIES, STAGED_COLUMNS, STANDARD_COLUMNS, require_columns
 
 TIME_COLUMNS = ("intake_datetime", "outcome_datetime")
 CASE_PRESERVED_COLUMNS = ("animal_id", "name", "age_upon_intake")
@@ -40,29 +32,35 @@ PRESENCE_FLAGS = {name: f"source_has_{name}" for name in ("animal_type", "outcom
 IS_OPEN = "intake_datetime IS NOT NULL AND outcome_datetime IS NULL AND outcome_type IS NULL"
 
 
-def stage_stays(raw: DataFrame, deduplicate: bool = False) -> DataFrame:
+def stage_stays(raw: DataFrame, deduplicate: bool = False, conventions: Conventions = MAIN_EXPORT) -> DataFrame:
     """The staging table. ``source_row_id`` numbers the raw rows by ``record_no``, before any is filtered out."""
-    return stage_records(number_records(raw), deduplicate, "source_row_id")
+    return stage_records(number_records(raw), deduplicate, "source_row_id", conventions)
 
 
-def stage_records(raw: DataFrame, deduplicate: bool = False, key: str = "record_no") -> DataFrame:
+def stage_records(
+    raw: DataFrame, deduplicate: bool = False, key: str = "record_no", conventions: Conventions = MAIN_EXPORT
+) -> DataFrame:
     """The same stays under a ``key`` that they already have, for streams and readers that need no row numbers."""
     require_columns(raw, [key], "staging")
-    stays = typed_stays(conform(raw, [key]))
+    return finish_stays(typed_stays(conform(raw, [key], conventions), conventions), deduplicate, key)
+
+
+def finish_stays(stays: DataFrame, deduplicate: bool, key: str) -> DataFrame:
+    """The last steps of staging, for typed stays."""
     return derive_columns(first_of_copies(stays, key) if deduplicate else stays, [key])
 
 
-def match_columns(headers: Iterable[str]) -> dict[str, int]:
+def match_columns(headers: Iterable[str], conventions: Conventions = MAIN_EXPORT) -> dict[str, int]:
     """The position of the header that supplies each standard column: best alias first, then leftmost."""
-    names = [normalize_name(header) for header in headers]
-    present = {column: [alias for alias in aliases if alias in names] for column, aliases in COLUMN_ALIASES.items()}
+    names, choices = [normalize_name(header) for header in headers], conventions.column_aliases
+    present = {column: [alias for alias in aliases if alias in names] for column, aliases in choices.items()}
     return {column: names.index(aliases[0]) for column, aliases in present.items() if aliases}
 
 
-def conform(raw: DataFrame, keep: Iterable[str] = ()) -> DataFrame:
+def conform(raw: DataFrame, keep: Iterable[str] = (), conventions: Conventions = MAIN_EXPORT) -> DataFrame:
     """Reduce any layout to ``keep``, the 13 standard text columns (null if absent) and the presence flags."""
     headers = raw.columns
-    sources = {column: f"_{position}" for column, position in match_columns(headers).items()}
+    sources = {column: f"_{position}" for column, position in match_columns(headers, conventions).items()}
     return raw.toDF(*(f"_{position}" for position in range(len(headers)))).selectExpr(
         *(f"_{headers.index(name)} AS {name}" for name in keep),
         *(f"CAST({sources.get(column, 'NULL')} AS STRING) AS {column}" for column in STANDARD_COLUMNS),
@@ -83,9 +81,9 @@ def clean_texts(records: DataFrame) -> DataFrame:
     return records
 
 
-def parse_times(records: DataFrame) -> DataFrame:
+def parse_times(records: DataFrame, conventions: Conventions = MAIN_EXPORT) -> DataFrame:
     """Type the two time columns."""
-    return records.withColumns(_parsed_times())
+    return records.withColumns(_parsed_times(tuple(conventions.time_formats)))
 
 
 @cache
@@ -102,9 +100,9 @@ def first_of_copies(stays: DataFrame, key: str) -> DataFrame:
     return stays.groupBy(*STANDARD_COLUMNS, *PRESENCE_FLAGS.values()).agg(F.min(key).alias(key))
 
 
-def typed_stays(records: DataFrame) -> DataFrame:
+def typed_stays(records: DataFrame, conventions: Conventions = MAIN_EXPORT) -> DataFrame:
     """Clean conformed records, keep the dogs and cats, and type their times."""
-    return parse_times(clean_texts(records).where(in_scope()))
+    return parse_times(clean_texts(records).where(in_scope()), conventions)
 
 
 def derive_columns(stays: DataFrame, keys: Iterable[str]) -> DataFrame:
@@ -121,8 +119,8 @@ def _cleaned(names: tuple[str, ...]) -> dict[str, Column]:
 
 
 @cache
-def _parsed_times() -> dict[str, Column]:
-    return {name: parse_time(F.col(name)) for name in TIME_COLUMNS}
+def _parsed_times(formats: tuple[str, ...]) -> dict[str, Column]:
+    return {name: parse_time(F.col(name), formats) for name in TIME_COLUMNS}
 
 
 @cache

@@ -3,18 +3,23 @@
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Row
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import Column, DataFrame, Observation, Row
+from pyspark.sql import functions as F
 
 from homeward import tables
+from homeward.conventions import MAIN_EXPORT, Conventions
 from homeward.errors import InputError, IntegrityError, NotFoundError
-from homeward.operators import marts, quality
-from homeward.operators.audits import duplicate_diagnostics, species_filter_audit
-from homeward.operators.staging import match_columns, stage_stays
+from homeward.functions.text import clean
+from homeward.operators import marts, quality, staging
+from homeward.operators.audits import duplicate_diagnostics
 from homeward.operators.star import DIMENSIONS, Star, build_star
-from homeward.operators.training import adoption_cohort, training_rows
-from homeward.runtime import run_concurrently
+from homeward.operators.training import training_rows
+from homeward.schemas import STANDARD_COLUMNS
 from homeward.sources.breed_rules import BreedRules
-from homeward.sources.csv_files import read_export
+from homeward.sources.csv_files import naming_unreadable_files, read_export
+from homeward.sources.sql_views import run_sql
 from homeward.sources.warehouse import Version, Warehouse
 
 log = logging.getLogger(__name__)
@@ -32,7 +37,11 @@ class TableSize:
 
 @dataclass(frozen=True)
 class StagingReport:
-    """Rows at each point of staging, and the copies and repeated animal ids in the stored table."""
+    """Rows at each point of staging, the copies and repeated animal ids in the stored table, and how it was read.
+
+    ``unreadable_times`` counts, per column, the dogs and cats whose time is filled in but fits no format.
+    ``source_columns`` names the raw column behind each standard one, or None.
+    """
 
     raw_rows: int
     dogs_and_cats: int
@@ -41,6 +50,8 @@ class StagingReport:
     surplus_copies: int
     rows_sharing_animal_id: int | None
     distinct_animal_ids: int | None
+    unreadable_times: dict[str, int]
+    source_columns: dict[str, str | None]
 
 
 @dataclass(frozen=True)
@@ -68,21 +79,37 @@ class Verdict:
         return "; ".join([f"{len(failed)} FAIL, {len(warned)} WARN", *details])
 
 
-def load_raw(warehouse: Warehouse, source: str) -> TableSize:
-    """Replace the raw table with the CSV export at ``source``."""
-    return _replace(warehouse, tables.RAW_STAYS, read_export(warehouse.spark, source))
+def load_raw(warehouse: Warehouse, source: str, conventions: Conventions = MAIN_EXPORT) -> TableSize:
+    """Replace the raw table with the CSV export at ``source``. If any file is malformed, the table stays as it was."""
+    with naming_unreadable_files():
+        return _replace(warehouse, tables.RAW_STAYS, read_export(warehouse.spark, source, conventions))
 
 
-def publish_staging(warehouse: Warehouse, raw: DataFrame, deduplicate: bool = False) -> StagingReport:
+def publish_staging(
+    warehouse: Warehouse, raw: DataFrame, deduplicate: bool = False, conventions: Conventions = MAIN_EXPORT
+) -> StagingReport:
     """Replace the staging table. Copies stay unless ``deduplicate`` is set, since they may be real history."""
-    if "animal_type" not in match_columns(raw.columns):
+    matched = {column: raw.columns[place] for column, place in staging.match_columns(raw.columns, conventions).items()}
+    if "animal_type" not in matched:
         log.warning("the source has no species column, so the dog-and-cat filter is skipped")
-    audit = species_filter_audit(raw).selectExpr("coalesce(sum(rows_before), 0)", "coalesce(sum(rows_after), 0)")
-    stored, (raw_rows, dogs_and_cats) = run_concurrently(
-        warehouse.spark, lambda: warehouse.replace(tables.STAGING, stage_stays(raw, deduplicate)), audit.first
+    texts = staging.clean_texts(staging.conform(staging.number_records(raw), ["source_row_id"], conventions))
+    as_written = {f"written_{name}": F.col(name) for name in staging.TIME_COLUMNS}
+    records, counts = staging.parse_times(texts.withColumns(as_written), conventions), Observation()
+    stays = records.observe(counts, *_staging_counts()).where(staging.in_scope())
+    size = _replace(warehouse, tables.STAGING, staging.finish_stays(stays, deduplicate, "source_row_id"))
+
+    # Spark may drop the observed part of a plan once it knows that the result is empty.
+    figures = counts.get if size.rows else records.agg(*_staging_counts()).first().asDict()
+    report = StagingReport(
+        figures["raw_rows"],
+        figures["dogs_and_cats"],
+        figures["dogs_and_cats"] - size.rows,
+        **duplicate_diagnostics(warehouse.read(tables.STAGING)).first().asDict(),
+        unreadable_times={name: figures[name] for name in staging.TIME_COLUMNS},
+        source_columns=dict.fromkeys(STANDARD_COLUMNS) | matched,
     )
-    duplicates = duplicate_diagnostics(stored).first()
-    report = StagingReport(raw_rows, dogs_and_cats, dogs_and_cats - duplicates.staged_rows, **duplicates.asDict())
+    for name in filter(figures.get, staging.TIME_COLUMNS):
+        log.warning("%d values of %s fit none of the time formats %s", figures[name], name, conventions.time_formats)
     log.info("%s", report)
     return report
 
@@ -138,15 +165,35 @@ def publish_breed_summary(warehouse: Warehouse, staged: DataFrame) -> TableSize:
 
 
 def publish_training_table(warehouse: Warehouse, staged: DataFrame, rules: BreedRules) -> TableSize:
-    """Replace the training table. If no stay qualifies, nothing is written and the job fails."""
-    rows = training_rows(staged, rules)
-    if adoption_cohort(staged).isEmpty():
+    """Replace the training table. If no stay qualifies, the job fails and the table stays as it was."""
+    version = warehouse.write(tables.TRAINING, training_rows(staged, rules))
+    if not version.row_count:
         raise InputError("no staged stay is an adoption with a known wait, so there is nothing to train on")
-    return _replace(warehouse, tables.TRAINING, rows)
+    return _publish(warehouse, tables.TRAINING, version)
+
+
+def publish_sql(warehouse: Warehouse, query: str, target: str) -> TableSize:
+    """Replace ``target`` with the result of a query over the published tables. A failing query changes nothing."""
+    try:
+        return _replace(warehouse, target, run_sql(warehouse, query))
+    except (PySparkException, Py4JJavaError) as error:
+        raise InputError(f"the query for {target} failed: {' '.join(str(error).splitlines()[:2])}") from error
+
+
+def _staging_counts() -> list[Column]:
+    def is_unreadable(name: str) -> Column:
+        return staging.in_scope() & F.isnull(name) & clean(F.col(f"written_{name}")).isNotNull()
+
+    unreadable = (F.count_if(is_unreadable(name)).alias(name) for name in staging.TIME_COLUMNS)
+    return [F.count("*").alias("raw_rows"), F.count_if(staging.in_scope()).alias("dogs_and_cats"), *unreadable]
 
 
 def _replace(warehouse: Warehouse, name: str, rows: DataFrame) -> TableSize:
-    version = warehouse.write(name, rows)
+    return _publish(warehouse, name, warehouse.write(name, rows))
+
+
+def _publish(warehouse: Warehouse, name: str, version: Version) -> TableSize:
     warehouse.publish({name: version})
-    log.info("%s has %d rows and %d columns", name, version.row_count, len(rows.columns))
-    return TableSize(version.row_count, len(rows.columns))
+    size = TableSize(version.row_count, len(version.schema["fields"]))
+    log.info("%s has %d rows and %d columns", name, size.rows, size.columns)
+    return size

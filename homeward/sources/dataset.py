@@ -16,7 +16,12 @@ from homeward.sources.filesystem import FileSystem
 # Spark does not split a scan into pieces smaller than this.
 _SMALLEST_SPLIT_BYTES = 4 * 2**20
 # Hashing a unique key spreads rows as evenly as dealing them out does, and needs no sort.
-_UNIQUE_KEYS = {"shelter_stays": ["record_no"], "export_files": ["file_id"], "intake_forms": ["form_id"]}
+_UNIQUE_KEYS = {
+    "shelter_stays": ["record_no"],
+    "export_files": ["file_id"],
+    "partner_export": ["file_id"],
+    "intake_forms": ["form_id"],
+}
 
 
 class Dataset:

@@ -4,9 +4,10 @@ import pytest
 
 from homeward.errors import InputError
 from homeward.operators import audits, quality
-from homeward.operators.staging import match_columns, stage_records, stage_stays
+from homeward.operators.staging import TIME_COLUMNS, match_columns, stage_records, stage_stays
 from homeward.operators.training import TARGET_COLUMNS, labelled_cohort, training_readiness
 from homeward.plans.builds import StagingReport, publish_staging, validate_staging
+from homeward.schemas import RECORD_FIELDS, STANDARD_COLUMNS
 from tests.support import rows_of, stays
 
 
@@ -46,11 +47,14 @@ def test_copies_are_judged_on_staged_values(spark):
 
 @pytest.mark.parametrize(
     ("deduplicate", "expected"),
-    [(False, StagingReport(4, 3, 0, 3, 1, 2, 2)), (True, StagingReport(4, 3, 1, 2, 0, 0, 2))],
+    [(False, (4, 3, 0, 3, 1, 2, 2)), (True, (4, 3, 1, 2, 0, 0, 2))],
 )
 def test_staging_job_accounts_for_every_row(spark, warehouse, deduplicate, expected):
     raw = stays(spark, {}, {}, {"animal_id": "A2"}, {"animal_type": None})
-    assert publish_staging(warehouse, raw, deduplicate) == expected
+    all_readable, sources = dict.fromkeys(TIME_COLUMNS, 0), dict(zip(STANDARD_COLUMNS, RECORD_FIELDS, strict=True))
+    assert publish_staging(warehouse, raw, deduplicate) == StagingReport(*expected, all_readable, sources)
+    nothing_kept = publish_staging(warehouse, raw.where("record_no = 4"), deduplicate)
+    assert nothing_kept == StagingReport(1, 0, 0, 0, 0, None, None, all_readable, sources)
 
 
 def test_id_figures_are_null_without_any_id(spark):

@@ -30,7 +30,8 @@ def odds_ratios(training: DataFrame, label: str) -> DataFrame:
         return constant_table(spark, [], _ODDS_SCHEMA)
 
     slots = learn_slots(cells, CATEGORIES_ONLY, weight="weight")
-    encoded = materialize(PipelineModel(encoding_stages(slots)).transform(cells).select(VECTOR, label, "weight"))
+    encoder = PipelineModel(encoding_stages(spark, slots))
+    encoded = materialize(encoder.transform(cells).select(VECTOR, label, "weight"))
     # Spark ML halves its penalty parameter. The tolerance asks for all the precision there is, so the
     # optimizer may end by logging that its line search finds no further gain.
     model = LogisticRegression(

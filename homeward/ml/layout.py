@@ -1,24 +1,25 @@
 """The layout of a model's input: one slot per category level, then one per number with its fill value."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import groupby, zip_longest
 
 from pyspark.ml import Transformer
-from pyspark.ml.feature import SQLTransformer, VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from homeward.functions.sql import one_row_each, sql_double, sql_text
 from homeward.operators.joins import lookup_join
 from homeward.operators.ordering import with_row_numbers
 from homeward.operators.quantiles import exact_quantiles
-from homeward.runtime import collect_at_most, constant_table, materialize
+from homeward.runtime import constant_table, materialize
 from homeward.schemas import CATEGORICAL_FEATURES, NUMERIC_FEATURES, UNKNOWN
 
 VECTOR = "features"
 
-# A model carries its slots in memory, and every row gets a value for each.
-MAX_SLOTS = 10_000
+# Spark ML names a slot after its level, and refuses an empty name and reserves another.
+_LEVEL_MARK = "="
 
 
 @dataclass(frozen=True)
@@ -58,13 +59,6 @@ class Slot:
     fill_value: float | None
     row_count: int
 
-    @property
-    def expression(self) -> str:
-        """The slot's value in SQL. A level without a slot is 0 in all slots of its feature."""
-        if self.level is None:
-            return f"coalesce({_number(self.feature)}, {sql_double(self.fill_value)}, 0D)"
-        return f"if({_level(self.feature)} = {sql_text(self.level)}, 1D, 0D)"
-
 
 def feature_layout(rows: DataFrame, features: Features = CLASSIFIER_FEATURES) -> DataFrame:
     """Every ``slot`` from 0 with its ``feature``, and its ``level`` or its exact median as ``fill_value``."""
@@ -72,29 +66,44 @@ def feature_layout(rows: DataFrame, features: Features = CLASSIFIER_FEATURES) ->
     return slots.selectExpr("CAST(slot AS INT)", "feature", "level", "fill_value")
 
 
-def learn_slots(rows: DataFrame, features: Features, min_rows: int = 1, weight: str = "1") -> list[Slot]:
-    """The layout as a model holds it, with a slot for each level that has at least ``min_rows`` rows.
+def learn_slots(rows: DataFrame, features: Features, weight: str = "1") -> list[Slot]:
+    """The layout as a model holds it, with a slot for every level, however rare.
 
     ``weight`` says, in SQL, how many rows each row stands for.
     """
-    kept = _slot_rows(rows, features, weight).where(f"level IS NULL OR row_count >= {min_rows}")
-    slots = sorted(collect_at_most(kept, MAX_SLOTS, "model input slots"), key=lambda row: (row.feature_no, row.level))
+    slots = sorted(_slot_rows(rows, features, weight).collect(), key=lambda row: (row.feature_no, row.level))
     return [Slot(row.feature, row.level, row.fill_value, row.row_count) for row in slots]
 
 
-def encoding_stages(slots: list[Slot]) -> list[Transformer]:
-    """Pipeline stages from unprocessed features to the input vector. They are saved with the model."""
-    columns = {f"{slot.feature}__{number}": slot.expression for number, slot in enumerate(slots)}
-    values = ", ".join(f"{expression} AS {name}" for name, expression in columns.items())
+def encoding_stages(spark: SparkSession, slots: list[Slot]) -> list[Transformer]:
+    """Pipeline stages from unprocessed features to a sparse input vector. They are saved with the model.
+
+    Each category costs one lookup per row, whatever its number of levels. An unseen level is 0 in all its slots.
+    """
+    indicators = groupby((slot for slot in slots if slot.level is not None), lambda slot: slot.feature)
+    levels = {feature: [_LEVEL_MARK + slot.level for slot in group] for feature, group in indicators}
+    fills = {slot.feature: slot.fill_value for slot in slots if slot.level is None}
+    marked, indexes, vectors = ([f"{feature}__{step}" for feature in levels] for step in ("level", "index", "slots"))
+    values = [
+        *(f"concat('{_LEVEL_MARK}', {_level(feature)}) AS {feature}__level" for feature in levels),
+        *(f"coalesce({_number(name)}, {sql_double(fill)}, 0D) AS {name}__slot" for name, fill in fills.items()),
+    ]
+    known = constant_table(spark, zip_longest(*levels.values()), ", ".join(f"{name} string" for name in marked))
+    indexer = StringIndexer(inputCols=marked, outputCols=indexes, handleInvalid="keep", stringOrderType="alphabetAsc")
+    indexer = indexer.fit(known)
     return [
-        SQLTransformer(statement=f"SELECT *, {values} FROM __THIS__"),
-        VectorAssembler(inputCols=list(columns), outputCol=VECTOR),
+        SQLTransformer(statement=f"SELECT *, {', '.join(values)} FROM __THIS__"),
+        indexer,
+        OneHotEncoder(inputCols=indexes, outputCols=vectors, dropLast=True).fit(indexer.transform(known)),
+        VectorAssembler(inputCols=[*vectors, *(f"{feature}__slot" for feature in fills)], outputCol=VECTOR),
     ]
 
 
-def slot_features(assembler: VectorAssembler) -> list[str]:
-    """The feature behind each slot of the vectors that a stage of ``encoding_stages`` assembles."""
-    return [name.rpartition("__")[0] for name in assembler.getInputCols()]
+def slot_features(stages: Sequence[Transformer]) -> list[str]:
+    """The feature behind each slot of the vectors that ``encoding_stages`` make."""
+    _, indexer, _, assembler, *_ = stages
+    widths = zip_longest(assembler.getInputCols(), map(len, indexer.labelsArray), fillvalue=1)
+    return [name.rpartition("__")[0] for name, width in widths for _ in range(width)]
 
 
 def fill_values(training: DataFrame) -> dict[str, float | None]:

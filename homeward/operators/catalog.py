@@ -9,18 +9,16 @@ from homeward.functions.sql import one_row_each, sql_list, sql_text
 from homeward.operators.sizing import measure
 from homeward.schemas import SPECIES, UNKNOWN
 
-# A document is written and read by a single task. This is far more than any form could show.
-MAX_CATALOG_BYTES = 256 * 2**20
 
-
-def catalog_document(training: DataFrame, max_bytes: int = MAX_CATALOG_BYTES) -> DataFrame:
+def catalog_document(training: DataFrame, max_bytes: int | None = None) -> DataFrame:
     """One row that holds the whole catalog. Breeds and colors are nested by species, with both keys always present.
 
-    The distinct options are found in parallel, and their size is checked before they are brought together.
+    The distinct options are found in parallel, and only they meet in the task that makes the document.
+    ``max_bytes`` lets a caller refuse a catalog that is too large for its form.
     """
     offered = training.withColumn("selected_breed", F.nullif(display_breed(training.breed_clean), F.lit(UNKNOWN)))
     options = measure(_listed_values(offered).distinct())
-    if options.size_bytes > max_bytes:
+    if max_bytes is not None and options.size_bytes > max_bytes:
         raise InputError(f"{options.count:,} options do not fit one catalog; add rewrites that merge breed spellings")
 
     def items(list_name: str) -> str:

@@ -53,11 +53,18 @@ class FileSystem:
 
     def create_bytes(self, path: str, content: bytes) -> None:
         """Make a new small file that appears whole or not at all."""
-        draft = self._path(f"{path}.{uuid.uuid4().hex}.draft")
-        stream = self._files.create(draft, False)
+        draft = f"{path}.{uuid.uuid4().hex}.draft"
+        stream = self._files.create(self._path(draft), False)
         try:
             stream.write(content)
         finally:
             stream.close()
-        if self.exists(path) or not self._files.rename(draft, self._path(path)):
+        self.move_into_place(draft, path)
+
+    def create_folder(self, path: str) -> None:
+        self._files.mkdirs(self._path(path))
+
+    def move_into_place(self, draft: str, path: str) -> None:
+        """Give a finished file or folder its name, which must still be free."""
+        if self.exists(path) or not self._files.rename(self._path(draft), self._path(path)):
             raise HomewardError(f"another writer created {path} first")

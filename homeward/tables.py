@@ -24,6 +24,7 @@ FACT = "mart.fact_pet_outcomes"
 MONTHLY_SUMMARY = "mart.pet_outcome_summary"
 STREAMED_MONTHLY_SUMMARY = "mart.arrived_outcome_summary"
 BREED_SUMMARY = "mart.breed_adoption_summary"
+BREED_YEAR_SUMMARY = "mart.breed_year_summary"
 
 TRAINING = "ml.adoption_training_data"
 REGRESSOR = "ml.regressor"
@@ -40,6 +41,7 @@ HOURLY_TRAFFIC = "serving.hourly_traffic"
 FORM_REQUESTS = "serving.form_requests"
 REJECTED_FORMS = "serving.rejected_forms"
 FORM_RESPONSES = "serving.form_responses"
+TAXONOMY_EFFECTS = "serving.taxonomy_effects"
 OPEN_STAY_FORECASTS = "serving.open_stay_forecasts"
 
 # The tables of a full refresh, in the order they are published.

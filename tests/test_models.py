@@ -9,6 +9,8 @@ import numpy as np
 import pandas as pd
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import functions as F
 
 from homeward import tables
@@ -16,11 +18,14 @@ from homeward.errors import InputError, NotFoundError
 from homeward.ml import boosting, layout, scoring, tuning
 from homeward.ml.baseline import WEIGHT_PENALTY, odds_ratios
 from homeward.ml.horizons import HorizonClassifiers, WaitRegressor, backtest_newest_year, trainable_splits
+from homeward.ml.splits import Split
+from homeward.operators.forms import TAXONOMIES, requests_with_both_groups
 from homeward.plans import modeling
-from homeward.plans.serving import score_requests
-from homeward.queries import models, serving
+from homeward.plans.serving import score_forms, score_requests
+from homeward.queries import models, serving, streams
 from homeward.runtime import run_concurrently, snapshot
 from homeward.schemas import HORIZONS, REQUEST_FIELDS, REQUEST_TYPES, TARGET, label_column
+from homeward.sources.breed_rules import BreedRules
 from homeward.sources.dataset import Dataset
 from homeward.streaming.jobs import answer_requests
 from tests.support import rows_of, stream_with_a_crash, table
@@ -156,6 +161,32 @@ def test_a_stream_gives_the_answers_of_bulk_scoring(spark, warehouse, data, data
     assert rows_of(responses, "request_id", "status") == rows_of(verdicts, "request_id", "status")
     assert rows_of(answered) == rows_of(serving.score_requests(spark, data.folder))
     assert {row[1:] for row in rows_of(refused)} == {(None, None, None)}
+    assert rows_of(streams.stream_score_requests(spark, data.folder)) == rows_of(responses)
+
+
+def test_the_effect_of_the_taxonomy_is_that_of_scoring_forms_both_ways(spark, warehouse, data, fitted):
+    effect, answer = serving.form_taxonomy_effect(spark, data.folder), "probability_adopted_within_window"
+    for taxonomy in TAXONOMIES:
+        scored = score_forms(warehouse, data.table("intake_forms"), data.rules, fitted[0].models, taxonomy)
+        columns = f"{taxonomy}_group", f"{taxonomy}_probability"
+        assert rows_of(effect, "form_id", *columns) == rows_of(scored, "form_id", "breed_group", answer)
+    flipped = "(form_probability > 0.5) != (training_probability > 0.5)"
+    assert rows_of(effect.where("prediction_changed")) == rows_of(effect.where(flipped))
+    assert effect.where("form_group = training_group AND form_probability != training_probability").isEmpty()
+
+
+def test_the_training_group_of_a_form_ignores_case_and_padding(spark, data):
+    other_fields = data.table("intake_forms").dropna().drop("form_id", "animal_type", "selected_breed").first()
+    typed = [(0, "Dog", " GSD\t"), (1, " CAT\xa0", "Beagle"), (2, "Dog", " "), (3, "Dog", "Standard Poodle")]
+    forms = table(spark, typed, "form_id long, animal_type string, selected_breed string")
+    forms = forms.withColumns({name: F.lit(value) for name, value in other_fields.asDict().items()})
+    requests = requests_with_both_groups(forms, BreedRules.built_in())
+    assert rows_of(requests, "form_id", "breed_group", "training_group") == [
+        (0, "Other", "German Shepherd"),
+        (1, "Hound", "Cat"),
+        (2, "Other", "Unknown"),
+        (3, "Other", "Small Breed"),
+    ]
 
 
 def test_unseen_values_act_alike_and_a_missing_age_is_the_train_median(fitted, training, predictions):
@@ -213,10 +244,10 @@ def test_unusable_training_tables_fail_clearly(training):
         WaitRegressor.fit(training.withColumn(TARGET, F.expr("array('soon', '-1', 'NaN', NULL)[source_row_id % 4]")))
 
 
-def test_backtest_beats_the_baseline_on_the_newest_year(training):
+def test_backtest_beats_the_baseline_on_the_newest_year(spark, data, training):
     rows = training.toPandas()
     newest = rows.intake_year == rows.intake_year.max()
-    scored = backtest_newest_year(training, 30).toPandas().merge(rows)
+    scored = models.temporal_backtest(spark, data.folder).toPandas().merge(rows)
     baseline = share_by_traits(rows[~newest], scored, LABEL)
     assert len(scored) == newest.sum()
     assert roc_area(scored.label, scored.probability) > roc_area(scored.label, baseline)
@@ -231,21 +262,61 @@ def test_stopping_rule():
     assert boosting.stopping_round(falling + [1.0] * 9 + [0.0] * 20) == 35
 
 
-def test_learning_curve_is_the_log_loss_and_ends_by_the_rule(training):
-    settings = boosting.BoostingSettings(max_rounds=45, learning_rate=1.0, max_depth=4, min_improvement=None)
+def test_learning_curve_is_the_log_loss_and_no_tree_is_grown_beyond_it(training, monkeypatch):
+    grown = []
+    for learner, count in ((GBTClassifier, lambda model: model.getNumTrees), (DecisionTreeRegressor, lambda _: 1)):
+
+        def counting_fit(self, rows, count=count, fit=learner.fit):
+            model = fit(self, rows)
+            grown.append(count(model))
+            return model
+
+        monkeypatch.setattr(learner, "fit", counting_fit)
+    settings = boosting.BoostingSettings(learning_rate=1.0, max_depth=4)
     split = trainable_splits(training, [30])[30]
     numbers, train, validation = zip(*rows_of(boosting.learning_curve(training, LABEL, split, settings)), strict=True)
     assert numbers == tuple(range(1, boosting.stopping_round(validation) + 1))
+    assert sum(grown) == len(numbers) < settings.max_rounds
     assert train[-1] < train[0]
 
-    fitted_rows = training.where(f"NOT {split.is_validation}")
-    first_tree = boosting.fit_classifier(fitted_rows, LABEL, split, replace(settings, max_rounds=1))
+    first_tree = boosting.fit_classifier(training, LABEL, split, replace(settings, max_rounds=1))
     held_out = scoring.with_score(training.where(split.is_validation), first_tree, "score").toPandas()
     assert validation[0] == pytest.approx(log_loss(held_out[LABEL], held_out.score))
 
 
-def test_logistic_weights_are_at_the_minimum(training):
-    *levels, intercept = odds_ratios(training, LABEL).collect()
+@pytest.mark.parametrize("objective", [boosting.LOG_LOSS, boosting.SQUARED_ERROR], ids=["classifier", "regressor"])
+def test_patient_boosting_continues_as_spark_ml_would(training, objective):
+    split = trainable_splits(training, [30])[30]
+    rows = boosting.encode_train_rows(training, layout.CATEGORIES_ONLY, F.col(LABEL), split).rows
+    # With the validation labels reversed, the second tree already looks like a loss.
+    rows = rows.withColumn("label", F.expr("if(is_validation, 1 - label, label)"))
+    settings, held_out = replace(FEW_TREES, max_rounds=4, learning_rate=0.3), rows.where("is_validation")
+    boosted = boosting.boost(rows, objective, settings)
+    plain = objective.estimator(maxIter=4, stepSize=0.3, **settings.tree_params()).fit(rows.where("NOT is_validation"))
+    expected = pytest.approx(boosting.loss_by_round(plain, held_out))
+    assert boosted.validation_losses == expected == boosting.loss_by_round(boosted.model(4), held_out)
+
+
+def test_a_level_of_25_rows_in_100_000_has_its_slot_and_its_effect(spark):
+    rows = spark.range(100_000).selectExpr("id AS source_row_id", "if(id < 25, '', string(id % 3)) AS color")
+    split = Split("false", "source_row_id % 10 = 0 AND source_row_id >= 25", {0: 100_000}, 0)
+    model = boosting.fit_regressor(rows, F.expr("if(color = '', 9D, 1D)"), split, replace(FEW_TREES, max_rounds=1))
+    colors = table(spark, [("",), ("1",), ("unseen",), (None,)], "color string")
+    scored = {row.color: (row.features.toArray().sum(), row.prediction) for row in model.transform(colors).collect()}
+    assert layout.slot_features(model.stages) == ["color"] * 4
+    assert scored == {"": (1, 9), "1": (1, 1), "unseen": (0, 1), None: (0, 1)}
+
+
+def test_the_logistic_model_takes_12_000_levels(spark):
+    categories = (f"string({'id' if name == 'intake_type' else 0}) AS {name}" for name in layout.CATEGORIES_ONLY.names)
+    odds = odds_ratios(spark.range(12_000).selectExpr(*categories, "int(id % 2) AS label"), "label")
+    levels = rows_of(odds.where("feature = 'intake_type'"), "level", "odds_ratio")
+    assert len(levels) == 12_000
+    assert all((ratio > 1) == int(level) % 2 for level, ratio in levels)
+
+
+def test_logistic_weights_are_at_the_minimum(spark, data, training):
+    *levels, intercept = models.baseline_logistic_model(spark, data.folder).collect()
     rows = training.toPandas()
     inputs = np.column_stack([*(rows[each.feature] == each.level for each in levels), np.ones(len(rows))])
     weights, penalties = np.zeros(len(levels) + 1), np.append(np.full(len(levels), 2 * WEIGHT_PENALTY), 0)
@@ -259,9 +330,28 @@ def test_logistic_weights_are_at_the_minimum(training):
     assert odds_ratios(training.where(f"{LABEL} = 1"), LABEL).count() == 0
 
 
-def test_tuning_keeps_the_settings_with_the_least_loss(warehouse, training):
+def test_tuning_keeps_the_settings_with_the_least_loss(spark, data):
     grid = tuning.SearchGrid(depths=(1, 3), learning_rates=(0.2,), tree_counts=(1, 4), folds=2)
-    results = modeling.tune_classifiers(warehouse, training.drop(*OTHER_LABELS), grid)
+    results = models.tune_classifier(spark, data.folder, grid).where("window_days = 30")
     assert [best for _, best in rows_of(results, "mean_log_loss", "is_best")] == [True, False, False, False]
-    best = tuning.best_settings(warehouse.read(tables.TUNING_RESULTS))[30]
+    best = tuning.best_settings(results)[30]
     assert (best.max_depth, best.learning_rate, best.max_rounds) == (3, 0.2, 4)
+
+
+def test_the_default_search_includes_the_default_settings():
+    grid, default = tuning.DEFAULT_GRID, boosting.DEFAULT_SETTINGS
+    assert default.max_depth in grid.depths and default.learning_rate in grid.learning_rates
+    assert default.max_rounds in grid.tree_counts and grid.folds >= 3
+
+
+def test_the_training_queries_on_the_smallest_sample(spark, data_root):
+    folder = str(data_root / "sf0.001")
+    count = Dataset(spark, folder).training().count()
+    curve, compared = run_concurrently(
+        spark, lambda: models.boosting_early_stop(spark, folder), lambda: models.model_roundtrip(spark, folder)
+    )
+    losses = [loss for _, loss in rows_of(curve, "round_no", "validation_loss")]
+    assert boosting.stopping_round(losses) == len(losses)
+    assert rows_of(compared, "rows_scored", "rows_differing") == [(count, 0)] * 5
+    assert models.train_horizon_classifiers(spark, folder).where("probability BETWEEN 0 AND 1").count() == 4 * count
+    assert models.train_stay_regressor(spark, folder).where("predicted_days >= 0").count() == count

@@ -16,7 +16,8 @@ from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from datetime import UTC, datetime
 from functools import reduce
-from urllib.parse import unquote, urlsplit
+from operator import or_
+from urllib.parse import quote, unquote, urlsplit
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +31,7 @@ log = logging.getLogger(__name__)
 
 _NAME = re.compile(r"[a-z]\w*\.[a-z]\w*", re.ASCII)
 _PART = "part_of_table"
+_KEY_RANGES = 16
 
 
 @dataclass(frozen=True)
@@ -55,12 +57,12 @@ class Version:
 
 @dataclass(frozen=True)
 class Match:
-    """Where some keys lie in a table: their ``rows``, the ``neighbors`` in the same files, and all other files."""
+    """Where some keys lie in a table: their ``rows``, the ``neighbors`` in the same files, and all other paths."""
 
     name: str
     rows: DataFrame
     neighbors: DataFrame
-    other_files: list[str]
+    other_paths: list[str]
 
 
 class Warehouse:
@@ -176,14 +178,20 @@ class Warehouse:
         return Version([*current.paths, *added.paths], current.schema) if added.row_count else current
 
     def match(self, name: str, keys: DataFrame) -> Match:
-        """Find the files of a published table that hold any of ``keys``, by reading the key columns only."""
+        """Find the files of a published table that hold any of ``keys``.
+
+        Only the key columns are read, and only where a file's statistics allow a match. A folder in which nothing
+        matches is not listed, and stays one entry of the manifest.
+        """
         current = self.version(name)
         stored = self.open(current)
-        files = {_plain_path(uri) for uri in stored.inputFiles()}
-        touched = _files_holding(stored, keys) if len(files) > 1 else files
+        touched = _files_holding(stored, keys) if current.paths else set()
+        holders = {file[: slash.start()] for file in touched for slash in re.finditer("/", file)}
+        entries = {_plain_path(quote(path, safe="/:@")) for path in current.paths}
+        split_up = self.open(Version(sorted(entries & holders), current.schema)).inputFiles()
         nearby = self.open(Version(sorted(touched), current.schema))
         rows, neighbors = (nearby.join(keys, keys.columns, how).select(stored.columns) for how in ("semi", "anti"))
-        return Match(name, rows, neighbors, sorted(files - touched))
+        return Match(name, rows, neighbors, sorted((entries - holders | set(map(_plain_path, split_up))) - touched))
 
     def write_replacing(self, match: Match, rows: DataFrame, file_per: Sequence[str] = ()) -> Version:
         """A version in which ``rows`` stand in for the matched ones: an insert, update and delete in one.
@@ -191,7 +199,7 @@ class Warehouse:
         Only the files that hold a matched row are rewritten; all others are shared with the old version.
         """
         rewritten = self.write(match.name, match.neighbors.unionByName(rows), file_per)
-        return Version([*match.other_files, *rewritten.paths], rewritten.schema)
+        return Version([*match.other_paths, *rewritten.paths], rewritten.schema)
 
     def create_if_absent(self, name: str, schema: StructType) -> None:
         """Publish an empty table, unless the name is taken."""
@@ -237,8 +245,18 @@ class Warehouse:
         return bisect_left(range(1, unused), True, key=is_unused)
 
 
+def within_key_ranges(stored: DataFrame, keys: DataFrame) -> DataFrame:
+    """Filter by a few ranges that cover the first column of ``keys``. Parquet skips the row groups outside them."""
+    key, kind = keys.dtypes[0]
+    ranges = keys.select(key).repartitionByRange(_KEY_RANGES, key).groupBy(F.spark_partition_id())
+    bounds = ranges.agg(F.min(key).cast("string"), F.max(key).cast("string")).collect()
+    within = (F.col(key).between(F.lit(low).cast(kind), F.lit(high).cast(kind)) for _, low, high in bounds)
+    return stored.where(reduce(or_, within, F.lit(False)))
+
+
 def _files_holding(stored: DataFrame, keys: DataFrame) -> set[str]:
-    matches = stored.select(*keys.columns, "_metadata.file_path").join(keys, keys.columns, "left_semi")
+    placed = within_key_ranges(stored.select(*keys.columns, "_metadata.file_path"), keys)
+    matches = placed.join(keys, keys.columns, "left_semi")
     return {_plain_path(row.file_path) for row in matches.select("file_path").distinct().collect()}
 
 

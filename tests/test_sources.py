@@ -1,6 +1,7 @@
 """Round trips through CSV, JSON, a database and the warehouse."""
 
 import json
+import re
 from datetime import datetime
 from math import inf, nan
 from pathlib import Path
@@ -16,14 +17,15 @@ from homeward.functions.csv_text import NULL_TOKENS
 from homeward.operators.catalog import catalog_items
 from homeward.operators.staging import stage_stays
 from homeward.operators.training import training_rows
+from homeward.plans.builds import publish_sql
 from homeward.plans.serving import export_catalog
 from homeward.runtime import SHARED_FOLDER_SETTING, shared_folder
 from homeward.sources.breed_rules import BreedRules
 from homeward.sources.csv_files import read_export, write_csv
 from homeward.sources.database import Database
 from homeward.sources.sql_views import run_sql
-from homeward.sources.warehouse import Version, Warehouse
-from tests.support import rows_of, settings, stays, table
+from homeward.sources.warehouse import Version, Warehouse, within_key_ranges
+from tests.support import plan_of, rows_of, settings, stays, table
 
 # Deliberately awkward notes, made up for the tests.
 AWKWARD_NOTES = [
@@ -43,6 +45,7 @@ AWKWARD_NOTES = [
     "none",
     "#hash",
     "nul\0byte",
+    '\0"x',
     "é🐾",
     "diary, " * 200_000,
 ]
@@ -106,6 +109,8 @@ def test_catalog_is_one_document_and_may_span_lines(spark, warehouse, tmp_path):
     (tmp_path / "indented.json").write_text(json.dumps(document, indent=2))
     indented = Version([str(tmp_path)], version.schema, format=version.format, options=version.options)
     assert rows_of(catalog_items(warehouse.open(indented))) == items
+    with pytest.raises(InputError, match="do not fit"):
+        export_catalog(warehouse, training, max_bytes=10)
 
 
 def test_database_keeps_every_value_and_only_the_last_load(spark):
@@ -171,6 +176,25 @@ def test_replacing_rows_rewrites_only_their_files(spark, tmp_path):
     assert len(warehouse.unused_folders()) == 2
 
 
+def test_a_merge_pushes_its_keys_into_the_scan_and_keeps_other_folders_whole(spark, warehouse):
+    stored = warehouse.replace("a.numbers", spark.range(0, 40, numPartitions=4))
+    warehouse.publish({"a.numbers": warehouse.write_appended("a.numbers", spark.range(40, 60, numPartitions=2))})
+    keys = table(spark, [(41,), (45,)], "id bigint")
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(id,4[15]\)", plan_of(within_key_ranges(stored, keys)))
+    merged = warehouse.write_replacing(warehouse.match("a.numbers", keys), keys.where("id = 41"))
+    assert sorted(path.endswith(".parquet") for path in merged.paths) == [False, False, True]
+    assert rows_of(warehouse.open(merged)) == [(no,) for no in range(60) if no != 45]
+
+
+@pytest.mark.parametrize("query", ["SELECT * FROM a.absent", "SELEC 1", "SELECT 1 div id AS id FROM a.numbers"])
+def test_a_failing_query_leaves_its_target_as_it_was(spark, warehouse, query):
+    warehouse.replace("a.numbers", spark.range(3))
+    publish_sql(warehouse, "SELECT sum(id) AS total FROM a.numbers", "b.total")
+    with pytest.raises(InputError):
+        publish_sql(warehouse, query, "b.total")
+    assert rows_of(run_sql(warehouse, "SELECT * FROM b.total")) == [(3,)]
+
+
 def test_routing_may_leave_a_table_empty(spark, warehouse):
     rows = spark.range(3).withColumn("reason", F.lit("none"))
     warehouse.publish(warehouse.write_routed(rows, F.lit("a.good"), {"a.good": ["id"], "a.bad": ["id", "reason"]}))

@@ -1,4 +1,4 @@
-"""Stays over time: each animal's sequence of visits, and the number of animals in care."""
+"""Stays over time: each animal's sequence of visits, the number of animals in care, and the adoption curve."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -57,3 +57,44 @@ def daily_census(stays: DataFrame) -> DataFrame:
         .fillna(0)
         .withColumn("in_care", F.expr("sum(intakes - outcomes)").over(so_far))
     )
+
+
+def adoption_curve(stays: DataFrame) -> DataFrame:
+    """Per species and day of a stay: the shares adopted, gone otherwise and still in care, by Aalen and Johansen.
+
+    An open stay counts as at risk for as long as it has lasted at the latest time in the data, and other outcomes
+    compete with adoption. The stays are counted per day first, so the accepted years bound what a window has to hold.
+    """
+    used = where_computed(stays, f"length_of_stay_days IS NOT NULL OR ({IS_OPEN})")
+    open_since = F.expr(f"if({IS_OPEN}, intake_datetime, NULL)")
+    kinds = used.groupBy("animal_type", "length_of_stay_days", "is_adopted", open_since)
+    counts = materialize(kinds.agg(F.count("*"), F.max(F.coalesce("outcome_datetime", "intake_datetime"))))
+    counts = counts.toDF("animal_type", "days", "is_adopted", "open_since", "stays", "last_time")
+    open_days = whole_days_between(F.col("open_since"), counts.agg(F.max("last_time")).scalar())
+    endings = {"adopted": "is_adopted", "other_outcomes": "days >= 0 AND NOT is_adopted", "still_open": "days IS NULL"}
+    by_day = materialize(
+        counts.withColumn("stay_day", F.coalesce("days", open_days))
+        .groupBy("animal_type", "stay_day")
+        .agg(*(F.expr(f"sum(if({condition}, stays, 0)) AS {name}") for name, condition in endings.items()))
+    )
+    longest = by_day.groupBy("animal_type").agg(F.max("stay_day").alias("last_day"))
+    every_day = longest.selectExpr("animal_type", "explode(sequence(0L, last_day)) AS stay_day")
+
+    species = Window.partitionBy("animal_type")
+    so_far, at_risk = species.orderBy("stay_day"), F.col("at_risk")
+    return (
+        every_day.join(by_day, ["animal_type", "stay_day"], "left")
+        .fillna(0)
+        .withColumn("at_risk", F.expr(f"sum({' + '.join(endings)})").over(species.orderBy(F.desc("stay_day"))))
+        .withColumn("share_in_care", F.product(F.expr("(at_risk - adopted - other_outcomes) / at_risk")).over(so_far))
+        .withColumn("share_of_one", F.lag("share_in_care", default=1.0).over(so_far) / at_risk)
+        .select(
+            "animal_type",
+            "stay_day",
+            "at_risk",
+            *endings,
+            F.expr("sum(share_of_one * adopted)").over(so_far).alias("share_adopted"),
+            F.expr("sum(share_of_one * other_outcomes)").over(so_far).alias("share_other"),
+            "share_in_care",
+        )
+    )

@@ -73,6 +73,11 @@ def daily_census(spark: SparkSession, folder: str) -> DataFrame:
     return visits.daily_census(Dataset(spark, folder).staged(deduplicate=True))
 
 
+def adoption_curve(spark: SparkSession, folder: str) -> DataFrame:
+    """Give the share of animals adopted by each day of a stay, counting open stays and other outcomes too."""
+    return visits.adoption_curve(Dataset(spark, folder).staged())
+
+
 def approx_stay_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Estimate the quartiles and the 90th percentile of the stay for every common breed."""
     return sketches.stay_quantiles(Dataset(spark, folder).staged())

@@ -4,11 +4,39 @@ from pyspark.sql import DataFrame, SparkSession
 
 from homeward import tables
 from homeward.operators.star import ANIMAL, BREED, TIME, build_star, stored_for_star
-from homeward.plans.builds import publish_star
+from homeward.plans.builds import publish_breed_summary, publish_sql, publish_star
 from homeward.plans.dashboard import dashboard_feed
+from homeward.runtime import run_concurrently
 from homeward.sources.dataset import Dataset
 from homeward.sources.warehouse import Warehouse
 
+# The facts are counted before they meet the breeds, and only the distinct counts are ranked, so neither a dominant
+# breed nor the number of breeds can overload a task.
+BREED_YEAR_SUMMARY_SQL = """
+WITH yearly AS (
+    SELECT dates.outcome_year, animals.animal_type, facts.breed_key,
+        count(*) AS total_pets, count_if(facts.is_adopted) AS adopted_count
+    FROM mart.fact_pet_outcomes AS facts
+    JOIN mart.dim_time AS dates USING (time_key)
+    JOIN mart.dim_animal AS animals USING (animal_key)
+    GROUP BY ALL
+), common AS (
+    SELECT outcome_year, animal_type, breed, yearly.total_pets, yearly.adopted_count,
+        (20000 * yearly.adopted_count + yearly.total_pets) div (2 * yearly.total_pets) / 10000D AS adoption_rate,
+        overall.adoption_rate AS overall_adoption_rate
+    FROM yearly
+    JOIN mart.dim_breed USING (breed_key)
+    JOIN mart.breed_adoption_summary AS overall USING (animal_type, breed)
+), ranks AS (
+    SELECT outcome_year, animal_type, adopted_count, 1 - count(*)
+        + sum(count(*)) OVER (PARTITION BY outcome_year, animal_type ORDER BY adopted_count DESC) AS adoption_rank
+    FROM common
+    GROUP BY outcome_year, animal_type, adopted_count
+)
+SELECT outcome_year, animal_type, breed, total_pets, adopted_count, adoption_rate, overall_adoption_rate, adoption_rank
+FROM common JOIN ranks USING (outcome_year, animal_type, adopted_count)
+"""
+
 
 def star_schema(spark: SparkSession, folder: str) -> DataFrame:
     """Build, verify and publish the three dimensions and the fact table; return the facts."""
@@ -54,5 +82,15 @@ def star_dashboard(spark: SparkSession, folder: str) -> DataFrame:
     return dashboard_feed(warehouse)
 
 
+def warehouse_sql(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the star and the breed mart, and from them, by plain SQL, a mart of adoptions per breed and year."""
+    warehouse, data = Warehouse.scratch(spark), Dataset(spark, folder)
+    run_concurrently(
+        spark, lambda: publish_star(warehouse, _stays(data)), lambda: publish_breed_summary(warehouse, data.staged())
+    )
+    publish_sql(warehouse, BREED_YEAR_SUMMARY_SQL, tables.BREED_YEAR_SUMMARY)
+    return warehouse.read(tables.BREED_YEAR_SUMMARY)
+
+
 def _stays(data: Dataset) -> DataFrame:
     return stored_for_star(data.staged(numbered=True))

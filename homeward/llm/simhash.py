@@ -2,12 +2,13 @@
 
 Distinct fingerprints are dealt into shards by blocks of their bits, so that any two within the radius share a shard
 (Manku et al., "Detecting Near-Duplicates for Web Crawling", 2007). Each shard becomes a BK-tree. A shard too large
-for one tree is split over several tasks, and its trees are broadcast to the tasks that hold the rest of it.
+for one tree is split over several tasks, and its trees are broadcast to the tasks that hold the rest of it. One
+too large even for that is sharded again by its remaining bits, so no fingerprint searches more than a few trees.
 The search is exact: it finds the same groups as comparing all pairs would.
 """
 
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 from itertools import combinations, islice, pairwise, repeat
 from math import comb
 
@@ -30,6 +31,7 @@ from homeward.tasks import Batches, map_batches
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 3
 TREE_SIZE = 256
+TREES_PER_SHARD = 32
 HASH_SEED = 42
 
 _HASHES_AT_ONCE = 2**16 - 1
@@ -86,26 +88,36 @@ def fingerprint_column(spark: SparkSession, text: Text, shingle_words: int = SHI
     return text_column(spark, compute, text, "long")
 
 
-def spanning_links(rows: DataFrame, radius: int, tree_size: int = TREE_SIZE) -> DataFrame:
+def spanning_links(
+    rows: DataFrame, radius: int, tree_size: int = TREE_SIZE, trees_per_shard: int = TREES_PER_SHARD
+) -> DataFrame:
     """Pairs of the rows' ``fingerprint`` values that connect just what all pairs within ``radius`` bits connect."""
     if not 0 <= radius < BITS:
         raise InputError(f"the distance must be between 0 and {BITS - 1} bits")
     distinct = measure(rows.select("fingerprint").distinct())
-    masks = F.lit(np.array(shard_masks(distinct.count, radius, tree_size), np.uint64).view(np.int64))
-    sharded = distinct.rows.select("fingerprint", F.explode(masks).alias("mask"))
-    sharded = sharded.select("fingerprint", F.expr("xxhash64(mask, fingerprint & mask) AS shard"))
+    masks = np.array(shard_masks(distinct.count, radius, tree_size), np.uint64).view(np.int64)
+    waiting = distinct.rows.withColumns({"shard": F.lit(0), "masks": F.lit(masks)})
+    placed, is_any_split = [], False
+    while True:
+        sharded = waiting.select("*", F.explode("masks").alias("mask"))
+        sharded = sharded.selectExpr("fingerprint", "xxhash64(shard, mask, fingerprint & mask) AS shard")
+        crowded = measure(_crowded_shards(sharded, radius, tree_size, trees_per_shard))
+        sized = lookup_join(sharded, crowded, ["shard"], ["fingerprint"])
+        placed.append(sized.where("masks IS NULL"))
+        is_any_split |= crowded.count > 0
+        if not crowded.count or crowded.rows.where("masks IS NOT NULL").isEmpty():
+            break
+        waiting = materialize(sized.where("masks IS NOT NULL"))
 
-    sizes = sharded.groupBy("shard").agg(F.ceil(F.count("*") / tree_size).alias("parts"))
-    crowded = measure(sizes.where("parts > 1"))
     parts = (
-        lookup_join(sharded, crowded, ["shard"], ["fingerprint"])
+        reduce(DataFrame.union, placed)
         .groupBy("shard", "parts", F.expr("pmod(xxhash64(fingerprint), parts) AS part"))
         .agg(F.sort_array(F.collect_set("fingerprint")).alias("members"))
-        .where("size(members) > 1 OR parts IS NOT NULL")
+        .where("size(members) > 1 OR parts > 1")
     )
-    parts = materialize(parts)
+    parts = materialize(parts) if is_any_split else parts
     within = map_batches(parts.select("members"), partial(_links_within_trees, radius=radius), "left long, right long")
-    return within.union(_links_between_parts(parts.where("parts > 1"), radius)) if crowded.count else within
+    return within.union(_links_between_parts(parts.where("parts > 1"), radius)) if is_any_split else within
 
 
 def shard_masks(count: int, radius: int, tree_size: int) -> list[int]:
@@ -123,6 +135,24 @@ def shard_masks(count: int, radius: int, tree_size: int) -> list[int]:
     return list(map(sum, combinations([2**end - 2**start for start, end in pairwise(bounds)], blocks - radius)))
 
 
+def _crowded_shards(sharded: DataFrame, radius: int, tree_size: int, trees_per_shard: int) -> DataFrame:
+    """The shards with several ``parts``. Those with too many also get ``masks`` to be sharded by again.
+
+    The masks deal the bits that vary in the shard into ``radius + 1`` blocks, of which close fingerprints share one.
+    """
+    varying = f"filter(sequence(0, {BITS - 1}), bit -> bit_get(differences, bit) = 1)"
+    block = f"filter({varying}, (bit, number) -> number % {radius + 1} = block)"
+    masks = f"transform(sequence(0, {radius}), block -> aggregate({block}, 0L, (mask, bit) -> mask | (1L << bit)))"
+    return (
+        sharded.groupBy("shard")
+        .agg(F.ceil(F.count("*") / tree_size), F.expr("bit_or(fingerprint) ^ bit_and(fingerprint)"))
+        .toDF("shard", "parts", "differences")
+        .where("parts > 1")
+        .withColumn("masks", F.when(F.expr(f"parts > {trees_per_shard} AND size({varying}) > {radius}"), F.expr(masks)))
+        .drop("differences")
+    )
+
+
 def _fingerprint(text: bytes, shingle_words: int) -> bytes:
     words = text.lower().split()
     shingles = zip(*(islice(words, start, None) for start in range(min(shingle_words, len(words)))), strict=False)

@@ -73,6 +73,14 @@ def test_a_dense_cluster_is_split_into_trees_without_losing_links(spark, either_
     assert smallest_connected(values, rows_of(links)) == smallest_connected(values, close_pairs(values, 3))
 
 
+def test_an_overcrowded_shard_is_sharded_again_without_losing_links(spark):
+    chance = random.Random(4)
+    values = {flipped(-1, chance.sample(range(16, 40), chance.randint(3, 12))) for _ in range(700)}
+    rows = table(spark, [(value,) for value in values], "fingerprint long")
+    links = rows_of(spanning_links(rows, 3, tree_size=16, trees_per_shard=3))
+    assert smallest_connected(values, links) == smallest_connected(values, close_pairs(values, 3))
+
+
 def test_the_trees_of_a_split_shard_are_broadcast(spark):
     links = spanning_links(spark.range(100).toDF("fingerprint"), 3, tree_size=16)
     assert "BroadcastHashJoin" in plan_of(links)

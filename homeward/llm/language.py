@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from homeward.llm.ragged import Ragged
-from homeward.llm.words import characters_matching, code_points
+from homeward.llm.words import characters_matching, code_points, in_segments
 from homeward.llm.workers import Text, chunks, struct_array, text_column, utf8
 from homeward.runtime import collect_at_most
 from homeward.tasks import Batches, map_batches
@@ -118,6 +118,16 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text: Text = "text
 
 def _ngram_counts(texts: list[bytes]) -> tuple[Ragged, np.ndarray]:
     """Each text's distinct n-gram buckets, and their counts. Any run of non-letters is one word boundary."""
+    batches, boundaries = in_segments(texts)
+    buckets, counts = zip(*map(_segment_ngram_counts, batches), strict=True)
+    if len(batches) == 1:
+        return buckets[0], counts[0]
+    joined = Ragged.concatenate(buckets).join_rows(boundaries)
+    cells, places = np.unique(joined.owners() * _BUCKETS + joined.values, return_inverse=True)
+    return _by_text(cells, len(texts)), np.bincount(places, np.concatenate(counts))
+
+
+def _segment_ngram_counts(texts: list[bytes]) -> tuple[Ragged, np.ndarray]:
     points = code_points(texts)
     has_letter = points.with_values(characters_matching(_LETTERS)[points.values]).reduce(np.logical_or)
     in_word = characters_matching(_LETTERS_AND_MARKS)[points.values]
@@ -127,15 +137,20 @@ def _ngram_counts(texts: list[bytes]) -> tuple[Ragged, np.ndarray]:
     symbols = (points.values * in_word)[kept]
 
     cell_type = np.promote_types(np.min_scalar_type(len(texts) * _BUCKETS), np.uint32)
-    first_cells = np.arange(len(texts) + 1, dtype=cell_type) << _BUCKET_BITS
-    owners = np.repeat(first_cells[:-1], points.lengths)[kept]
+    owners = np.repeat(np.arange(len(texts), dtype=cell_type) << _BUCKET_BITS, points.lengths)[kept]
     hashes, cells = np.ones(len(symbols) + 1, np.uint32), []
     for extra in range(_LONGEST_NGRAM):
         hashes = (hashes[:-1] + (hashes[:-1] >> 16) + symbols[extra:]) * _MULTIPLIER
         counted = owners[: len(hashes)] == owners[extra:] if extra else symbols > 0
         cells.append((owners[extra:] | hashes >> (32 - _BUCKET_BITS))[counted])
     distinct, counts = np.unique(np.concatenate(cells), return_counts=True)
-    return Ragged((distinct & (_BUCKETS - 1)).astype(np.int32), np.searchsorted(distinct, first_cells)), counts
+    return _by_text(distinct, len(texts)), counts
+
+
+def _by_text(cells: np.ndarray, texts: int) -> Ragged:
+    """Ascending numbers of the form text * buckets + bucket, as each text's buckets."""
+    first_cells = np.arange(texts + 1, dtype=cells.dtype) << _BUCKET_BITS
+    return Ragged((cells & (_BUCKETS - 1)).astype(np.int32), np.searchsorted(cells, first_cells))
 
 
 def _unit_vectors(texts: list[bytes], idf: np.ndarray) -> tuple[Ragged, np.ndarray]:

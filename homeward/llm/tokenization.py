@@ -26,6 +26,7 @@ ENCODING_CHUNK_BYTES = 4 * 2**20
 REMEMBERED_BYTES = 80 * 2**20
 
 _BYTES_PER_ENTRY = 130
+_NEW_WORDS_AT_ONCE = 2**14
 _WORDS_PER_CALL = 256
 # Bytes that can begin a white-space character in UTF-8.
 _MAY_BE_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
@@ -97,8 +98,9 @@ class Encoder:
     def _look_up(self, words: list[bytes]) -> Ragged:
         if self._size > self._limit:
             self._ids, self._size = dict(islice(self._ids.items(), self._lasting_words)), self._lasting_size
-        if new_words := [word for word in words if word not in self._ids]:
-            new_words.sort(key=lambda word: _is_plain(word.decode(errors="replace")))
+        unknown = [word for word in words if word not in self._ids]
+        unknown.sort(key=lambda word: _is_plain(word.decode(errors="replace")))
+        for new_words in map(list, batched(unknown, _NEW_WORDS_AT_ONCE)):
             new_ids = self._encode_words(decoded(new_words))
             self._ids.update(zip(new_words, _as_list(new_ids.to_binary()), strict=True))
             self._size += _BYTES_PER_ENTRY * len(new_words) + sum(map(len, new_words)) + new_ids.values.nbytes

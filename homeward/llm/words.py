@@ -1,13 +1,14 @@
 """Characters and words of many texts as arrays of numbers. Case and punctuation are ignored."""
 
 import sys
+from collections.abc import Iterator
 from functools import cache
 
 import numpy as np
 import regex
 
-from homeward.llm.ragged import Ragged, ranges
-from homeward.llm.workers import decoded
+from homeward.llm.ragged import Ragged, offsets_of, ranges
+from homeward.llm.workers import CHUNK_BYTES, decoded
 
 WORD = regex.compile(r"[\p{L}\p{M}\p{N}]+")
 
@@ -22,15 +23,22 @@ def words_of(text: bytes) -> list[str]:
 
 def word_hashes(texts: list[bytes]) -> Ragged:
     """A 64-bit hash for each of a text's ``words_of``, in order."""
-    points = code_points(texts)
-    in_word = characters_matching(WORD)[points.values]
-    edges = np.flatnonzero(in_word[1:] != in_word[:-1]) + 1
-    starts, lengths = edges[::2], edges[1::2] - edges[::2]
-    placed_characters = ranges(0, lengths).view(np.uint64)
-    placed_characters <<= 21
-    placed_characters |= points.values[in_word]
-    hashes = Ragged.from_lengths(mix(placed_characters), lengths).reduce()
-    return Ragged(hashes, np.searchsorted(starts, points.offsets))
+    batches, boundaries = in_segments(texts)
+    return Ragged.concatenate(list(map(_word_hashes, batches))).join_rows(boundaries)
+
+
+def in_segments(texts: list[bytes]) -> tuple[list[list[bytes]], np.ndarray]:
+    """Cut very long texts at spaces, which keeps the arrays with an entry per character small.
+
+    Returns batches of segments, and the number of each text's first segment followed by the number of all.
+    """
+    batches, counts = [[]], []
+    for text in texts:
+        first, *others = _segments(text)
+        batches[-1].append(first)
+        batches += ([segment] for segment in others)
+        counts.append(1 + len(others))
+    return batches, offsets_of(counts)
 
 
 def code_points(texts: list[bytes]) -> Ragged:
@@ -74,3 +82,23 @@ class HashIndex:
         firsts = np.searchsorted(self._hashes, hashes[places], "left")
         counts = np.searchsorted(self._hashes, hashes[places], "right") - firsts
         return np.repeat(places, counts), ranges(firsts, counts)
+
+
+def _segments(text: bytes) -> Iterator[bytes]:
+    start = 0
+    while (end := text.find(b" ", start + CHUNK_BYTES)) > 0:
+        yield text[start:end]
+        start = end
+    yield text[start:]
+
+
+def _word_hashes(texts: list[bytes]) -> Ragged:
+    points = code_points(texts)
+    in_word = characters_matching(WORD)[points.values]
+    edges = np.flatnonzero(in_word[1:] != in_word[:-1]) + 1
+    starts, lengths = edges[::2], edges[1::2] - edges[::2]
+    placed_characters = ranges(0, lengths).view(np.uint64)
+    placed_characters <<= 21
+    placed_characters |= points.values[in_word]
+    hashes = Ragged.from_lengths(mix(placed_characters), lengths).reduce()
+    return Ragged(hashes, np.searchsorted(starts, points.offsets))

@@ -7,11 +7,13 @@ of no more shingles than the partition's smallest item has.
 
 Under one hash function, an item's least shingle is in the document with a probability equal to the containment, and
 is then also the least of its block more often than not. That bound holds for any length of document and any placement
-of the shingles, and it fixes the number of hash functions. Every candidate is verified on the words themselves.
+of the shingles. An item is a candidate if several hash functions agree, which a stock phrase alone seldom achieves, and
+the bound says how many functions it takes not to miss one. Every candidate is verified on the words themselves.
 """
 
 from collections.abc import Iterator
-from math import ceil, log
+from itertools import count
+from math import ceil, comb
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +33,7 @@ MISS_PROBABILITY = 1e-6
 BENCHMARK_BYTES_PER_PASS = 8 * 2**20
 
 _LARGEST_BLOCK = 64
+_AGREEMENTS = 4
 _MATCHES = pa.list_(pa.struct({"item_id": pa.int64(), "containment": pa.float64()}))
 
 
@@ -40,7 +43,7 @@ class ContainmentIndex:
     def __init__(self, items: pa.Table, shingle_words: int, min_containment: float, miss_probability: float):
         self._ids, self._texts = items["item_id"].to_pylist(), items["text"].to_pylist()
         self._shingle_words, self._min_containment = shingle_words, min_containment
-        functions = ceil(log(miss_probability) / log(1 - min_containment / 2))
+        functions = hash_functions_needed(min_containment / 2, miss_probability)
         self._multipliers = mix(np.arange(1, functions + 1, dtype=np.uint64)) | 1
 
         shingles = shingle_hashes(self._texts, shingle_words)
@@ -65,8 +68,8 @@ class ContainmentIndex:
                     found[row].append((self._ids[item], containment))
         return pa.array(found, _MATCHES)
 
-    def candidates(self, texts: list[bytes]) -> dict[int, set[int]]:
-        """The items that share a MinHash value with some block of a text."""
+    def candidates(self, texts: list[bytes]) -> dict[int, list[int]]:
+        """Per text, the items whose MinHash value is that of one of its blocks under enough hash functions."""
         shingles = shingle_hashes(texts, self._shingle_words)
         # Repeating a text's last shingle fills its last block and changes no minimum.
         largest = max(self._partitions, default=1)
@@ -75,14 +78,18 @@ class ContainmentIndex:
         padded = shingles.values[np.minimum(places, np.repeat(shingles.offsets[1:] - 1, block_counts * largest))]
         blocks, owners = padded.reshape(-1, largest).T.copy(), np.repeat(np.arange(len(texts)), block_counts)
 
-        found: dict[int, set[int]] = {}
+        agreements = []
         for factor in self._multipliers:
-            least = blocks * factor
+            least, pairs = blocks * factor, [owners[:0]]
             for size, (index, items) in self._partitions.items():
                 least = least.reshape(largest // size, len(least) * size // largest, len(owners)).min(axis=1)
                 hits, entries = index.find(least.ravel())
-                for row, item in zip(owners.take(hits, mode="wrap").tolist(), items[entries].tolist(), strict=True):
-                    found.setdefault(row, set()).add(item)
+                pairs.append(owners.take(hits, mode="wrap") << 32 | items[entries])
+            agreements.append(np.unique(np.concatenate(pairs)))
+        pairs, counts = np.unique(np.concatenate(agreements), return_counts=True)
+        found: dict[int, list[int]] = {}
+        for pair in pairs[counts >= _AGREEMENTS].tolist():
+            found.setdefault(pair >> 32, []).append(pair & 0xFFFFFFFF)
         return found
 
 
@@ -134,6 +141,15 @@ def without_contamination(
     return docs
 
 
+def hash_functions_needed(agreement: float, miss_probability: float) -> int:
+    """The fewest functions of which, if each agrees with probability ``agreement``, too few agree seldom enough."""
+
+    def missed(functions: int) -> float:
+        return sum(comb(functions, k) * agreement**k * (1 - agreement) ** (functions - k) for k in range(_AGREEMENTS))
+
+    return next(functions for functions in count(_AGREEMENTS) if missed(functions) <= miss_probability)
+
+
 def shingle_set(text: bytes, shingle_words: int) -> set[tuple[str, ...]]:
     words = words_of(text)
     return set(zip(*(words[start:] for start in range(min(shingle_words, len(words)))), strict=False))

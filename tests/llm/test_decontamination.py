@@ -2,13 +2,20 @@
 
 import random
 
+import pyarrow as pa
 import pytest
 import regex
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from homeward.llm import queries
-from homeward.llm.decontamination import find_contamination, shingle_hashes, shingle_set, without_contamination
+from homeward.llm.decontamination import (
+    ContainmentIndex,
+    find_contamination,
+    shingle_hashes,
+    shingle_set,
+    without_contamination,
+)
 from tests.llm.support import ODD_ROWS, documents, odd_documents, prose, stored_rows, with_clashing_columns
 from tests.support import plan_of, rows_of, table
 
@@ -56,6 +63,16 @@ def test_items_of_every_size_whole_cut_and_scattered(spark, bytes_per_pass):
     assert rows_of(kept, "doc_id") == [(doc_id,) for doc_id, contaminated, *_ in expected if not contaminated]
 
 
+def test_a_stock_phrase_makes_few_candidates_and_no_borderline_item_is_missed():
+    phrase = "which of the following is"
+    items = [f"{phrase} {prose(no, 49)}" for no in range(2000)]
+    index = ContainmentIndex(pa.table({"item_id": range(2000), "text": list(map(str.encode, items))}), 5, 0.8, 1e-6)
+    assert len(index.candidates([f"{prose(-1, 200)} {phrase} {prose(-2, 200)}".encode()]).get(0, [])) < 100
+    four_fifths = [f"{prose(-no, 90)} {item.rsplit(maxsplit=10)[0]}".encode() for no, item in enumerate(items, 1)]
+    candidates = index.candidates(four_fifths)
+    assert all(no in candidates[no] for no in range(2000))
+
+
 def test_the_threshold_is_inclusive(spark):
     words = [f"w{no}" for no in range(14)]
     docs = documents(spark, [(1, " ".join(words[:12])), (2, " ".join(words[:11]))])

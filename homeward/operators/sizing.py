@@ -35,9 +35,9 @@ class Measured:
         return Measured(self.rows.toDF(*columns), self.count, self.size_bytes)
 
     def join_side(self, *columns: str) -> DataFrame:
-        """Some columns of the rows, marked for broadcast if the rows fit."""
+        """Some columns of the rows, to be broadcast if they fit and else hashed, so the other side is not sorted."""
         side = self.rows.select(*columns)
-        return F.broadcast(side) if self.fits_broadcast else side
+        return F.broadcast(side) if self.fits_broadcast else side.hint("shuffle_hash")
 
 
 def measure(rows: DataFrame | Measured) -> Measured:

@@ -23,12 +23,12 @@ from homeward.operators.forms import TAXONOMIES, requests_with_both_groups
 from homeward.plans import modeling
 from homeward.plans.serving import score_forms, score_requests
 from homeward.queries import models, serving, streams
-from homeward.runtime import run_concurrently, snapshot
+from homeward.runtime import map_concurrently, run_concurrently, snapshot
 from homeward.schemas import HORIZONS, REQUEST_FIELDS, REQUEST_TYPES, TARGET, label_column
 from homeward.sources.breed_rules import BreedRules
 from homeward.sources.dataset import Dataset
 from homeward.streaming.jobs import answer_requests
-from tests.support import rows_of, stream_with_a_crash, table
+from tests.support import rows_of, stays, stream_with_a_crash, table
 
 LABEL = label_column(30)
 OTHER_LABELS = [label_column(days) for days in HORIZONS if days != 30]
@@ -53,12 +53,22 @@ def store(data):
 
 
 @pytest.fixture(scope="module")
-def fitted(spark, store, training):
+def long_fits(spark, data, store, training):
+    """Everything that boosts with the default settings on the sample, run side by side."""
     return run_concurrently(
-        spark, lambda: modeling.train_classifiers(store, training), lambda: modeling.train_regressor(store, training)
+        spark,
+        lambda: modeling.train_classifiers(store, training),
+        lambda: modeling.train_regressor(store, training),
+        lambda: models.temporal_backtest(spark, data.folder),
+        lambda: models.boosting_early_stop(spark, data.folder),
     )
 
 
+@pytest.fixture(scope="module")
+def fitted(long_fits):
+    return long_fits[:2]
+
+
 @pytest.fixture(scope="module")
 def predictions(fitted, training):
     return fitted[0].predictions().toPandas().merge(training.toPandas())
@@ -244,10 +254,10 @@ def test_unusable_training_tables_fail_clearly(training):
         WaitRegressor.fit(training.withColumn(TARGET, F.expr("array('soon', '-1', 'NaN', NULL)[source_row_id % 4]")))
 
 
-def test_backtest_beats_the_baseline_on_the_newest_year(spark, data, training):
+def test_backtest_beats_the_baseline_on_the_newest_year(long_fits, training):
     rows = training.toPandas()
     newest = rows.intake_year == rows.intake_year.max()
-    scored = models.temporal_backtest(spark, data.folder).toPandas().merge(rows)
+    scored = long_fits[2].toPandas().merge(rows)
     baseline = share_by_traits(rows[~newest], scored, LABEL)
     assert len(scored) == newest.sum()
     assert roc_area(scored.label, scored.probability) > roc_area(scored.label, baseline)
@@ -331,7 +341,7 @@ def test_logistic_weights_are_at_the_minimum(spark, data, training):
 
 
 def test_tuning_keeps_the_settings_with_the_least_loss(spark, data):
-    grid = tuning.SearchGrid(depths=(1, 3), learning_rates=(0.2,), tree_counts=(1, 4), folds=2)
+    grid = tuning.SearchGrid(shapes=((1, 0.2), (3, 0.2)), tree_counts=(1, 4), folds=2)
     results = models.tune_classifier(spark, data.folder, grid).where("window_days = 30")
     assert [best for _, best in rows_of(results, "mean_log_loss", "is_best")] == [True, False, False, False]
     best = tuning.best_settings(results)[30]
@@ -340,18 +350,29 @@ def test_tuning_keeps_the_settings_with_the_least_loss(spark, data):
 
 def test_the_default_search_includes_the_default_settings():
     grid, default = tuning.DEFAULT_GRID, boosting.DEFAULT_SETTINGS
-    assert default.max_depth in grid.depths and default.learning_rate in grid.learning_rates
+    assert (default.max_depth, default.learning_rate) in grid.shapes
     assert default.max_rounds in grid.tree_counts and grid.folds >= 3
 
 
-def test_the_training_queries_on_the_smallest_sample(spark, data_root):
-    folder = str(data_root / "sf0.001")
-    count = Dataset(spark, folder).training().count()
-    curve, compared = run_concurrently(
-        spark, lambda: models.boosting_early_stop(spark, folder), lambda: models.model_roundtrip(spark, folder)
-    )
-    losses = [loss for _, loss in rows_of(curve, "round_no", "validation_loss")]
-    assert boosting.stopping_round(losses) == len(losses)
-    assert rows_of(compared, "rows_scored", "rows_differing") == [(count, 0)] * 5
-    assert models.train_horizon_classifiers(spark, folder).where("probability BETWEEN 0 AND 1").count() == 4 * count
-    assert models.train_stay_regressor(spark, folder).where("predicted_days >= 0").count() == count
+def test_the_default_learning_curve_falls_and_ends_by_the_rule(long_fits):
+    _, train, validation = zip(*rows_of(long_fits[3]), strict=True)
+    assert len(validation) == (boosting.stopping_round(validation) or boosting.DEFAULT_SETTINGS.max_rounds)
+    assert train[-1] < train[0] and validation[-1] < validation[0]
+
+
+def test_the_training_queries_on_a_few_stays(spark, data_root, tmp_path):
+    sample = Dataset(spark, str(data_root / "sf0.001"))
+    waits = [{"outcome_datetime": f"2020-0{month}-02 10:00:00"} for month in (3, 6)] * 15
+
+    def run(query):
+        folder = tmp_path / query.__name__
+        stays(spark, *waits).write.parquet(str(folder / "shelter_stays.parquet"))
+        for name in ("breed_rewrites", "breed_keywords"):
+            sample.table(name).write.parquet(str(folder / f"{name}.parquet"))
+        return query(spark, str(folder))
+
+    queries = models.model_roundtrip, models.train_horizon_classifiers, models.train_stay_regressor
+    compared, classified, regressed = map_concurrently(spark, run, queries)
+    assert rows_of(compared, "rows_scored", "rows_differing") == [(30, 0)] * 5
+    assert classified.where("probability BETWEEN 0.4 AND 0.6").count() == 4 * 30
+    assert regressed.where("predicted_days BETWEEN 1 AND 93").count() == 30

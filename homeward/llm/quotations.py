@@ -20,10 +20,11 @@ from homeward.llm.reply_order import in_reply_order
 from homeward.llm.workers import Text, decoded, text_column
 from homeward.operators.joins import lookup_join
 from homeward.operators.sizing import measure
-from homeward.runtime import materialize, snapshot
+from homeward.runtime import snapshot
 
 TURNS_PER_CHAT = 64
 
+_NULL_ID = f"{-(2**63)}L"
 _QUOTE_MARKS = re.compile(r"(?: {0,3}>)*")
 _LINE_END = re.compile(r"\r\n|\r|\n")
 # How mail programs introduce a quotation in English, German, French and Spanish.
@@ -35,42 +36,41 @@ _PARSED = pa.struct({"text": pa.string(), "passages": pa.list_(_PASSAGE)})
 def link_quotations(
     messages: DataFrame, forum: str = "forum", message_id: str = "message_id", role: str = "role", text: Text = "text"
 ) -> DataFrame:
-    """One row per message, with its place in a conversation and its ``text`` without quotations.
+    """Per input row: the message's place in a conversation, and its ``text`` without quotations.
 
-    Messages only quote within their ``forum``, where ``message_id`` rises with time. A passage belongs to the first
-    message that wrote it. A message's parent is the earlier one of which it quotes most at its shallowest matching
-    level, and the later one in a tie. Quotations may be rewrapped, recased, or trimmed to whole lines.
+    Messages only quote within their ``forum``, where the integer ``message_id`` rises with time. A passage belongs to
+    the first message that wrote it. A message's parent is the earlier one of which it quotes most at its shallowest
+    matching level, and the later one in a tie. Quotations may be rewrapped, recased, or trimmed to whole lines.
 
     The columns are ``forum``, ``message_id``, ``parent_id``, ``conversation_id`` (the id of the opening message),
     ``position`` from 0 in reading order, ``depth``, ``quote_levels``, ``role`` and ``text``. A message that quotes
     nothing known opens a conversation; a null text is empty. Null is a forum like any other, and a null id is the
-    earliest. Of rows with the same forum and id, the greatest text and role stay. An empty table gives no rows.
+    earliest. Rows with the same forum and id are one message, and all get its place. An empty table gives no rows.
+    Linking and ordering work on hashes and ids; the texts are shuffled once at most, to meet their places.
     """
     kind = "text string, passages array<struct<level: int, digest: binary, size: long>>"
-    key = F.struct(F.col(forum).alias("forum"), F.col(message_id).alias("id")).alias("message")
-    version = F.struct(F.coalesce(text, F.lit("")).alias("text"), F.col(role).alias("role")).alias("row")
-    distinct = messages.select(key, version).groupBy("message").agg(F.max("row").alias("row"))
-    content = text_column(messages.sparkSession, _parse_all, "row.text", kind).alias("content")
-    parsed = snapshot(distinct.select("message", "row.role", content).select("message", "role", "content.*"))
-
-    replies = materialize(_parents(parsed.select("message", F.inline("passages"))))
-    places = measure(replies.join(in_reply_order(replies), "message"))
-    return parsed.join(places.join_side("*"), "message", "left").selectExpr(
-        "message.forum",
-        "message.id AS message_id",
-        "parent.id AS parent_id",
-        "coalesce(root, message).id AS conversation_id",
+    content = text_column(messages.sparkSession, _parse_all, text, kind)
+    rows = messages.select(forum, F.col(message_id).cast("long"), role, content)
+    parsed = snapshot(rows.toDF("forum", "message_id", "role", "content")).selectExpr(
+        "*", "concat_ws(':', '', string(forum)) AS scope", f"coalesce(message_id, {_NULL_ID}) AS message"
+    )
+    places = measure(in_reply_order(_parents(parsed.select("scope", "message", F.inline("content.passages")))))
+    return parsed.join(places.join_side("*"), ["scope", "message"], "left").selectExpr(
+        "forum",
+        "message_id",
+        f"nullif(parent, {_NULL_ID}) AS parent_id",
+        f"nullif(coalesce(root, message), {_NULL_ID}) AS conversation_id",
         "coalesce(position, 0) AS position",
         "coalesce(depth, 0) AS depth",
-        "coalesce(array_max(passages.level), 0) AS quote_levels",
+        "coalesce(array_max(content.passages.level), 0) AS quote_levels",
         "role",
-        "text",
+        "content.text",
     )
 
 
 def as_chats(linked: DataFrame, turns_per_chat: int = TURNS_PER_CHAT) -> DataFrame:
     """Linked messages as ``messages`` lists of role and content. A long conversation continues in further parts."""
-    turns = F.sort_array(F.collect_list(F.struct("position", "role", F.col("text").alias("content"))))
+    turns = F.sort_array(F.collect_set(F.struct("position", "role", F.col("text").alias("content"))))
     parts = linked.groupBy("forum", "conversation_id", F.expr(f"position div {turns_per_chat} AS part"))
     return parts.agg(F.transform(turns, lambda turn: turn.dropFields("position")).alias("messages"))
 
@@ -110,9 +110,8 @@ def _parse_all(texts: list[bytes]) -> pa.Array:
 
 def _parents(passages: DataFrame) -> DataFrame:
     """Each passage has one original, so a phrase that everyone writes and quotes makes no more rows than it has."""
-    passages = passages.withColumn("forum", F.col("message.forum"))
-    originals = passages.where("level = 0").groupBy("forum", "digest").agg(F.min(F.struct("message.id")).alias("first"))
-    quoted = lookup_join(passages.where("level > 0"), originals, ["forum", "digest"], ["message"], "inner")
-    earlier = quoted.withColumn("parent", F.struct("forum", "first.id")).where("parent < message")
-    evidence = earlier.groupBy("message", "parent", "level").agg(F.sum("size").alias("size"))
-    return evidence.groupBy("message").agg(F.max(F.struct(-F.col("level"), "size", "parent"))["parent"].alias("parent"))
+    originals = passages.where("level = 0").groupBy("scope", "digest").agg(F.min("message").alias("parent"))
+    quoted = lookup_join(passages.where("level > 0"), originals, ["scope", "digest"], ["message"], "inner")
+    evidence = quoted.where("parent < message").groupBy("scope", "message", "parent", "level").agg(F.sum("size"))
+    strongest = F.max(F.struct(-F.col("level"), "sum(size)", "parent"))
+    return evidence.groupBy("scope", "message").agg(strongest["parent"].alias("parent"))

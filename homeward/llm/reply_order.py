@@ -13,40 +13,41 @@ from homeward.runtime import materialize, shuffle_partitions
 
 
 def in_reply_order(replies: DataFrame) -> DataFrame:
-    """For each ``message`` that has a ``parent``: its tree's ``root``, its ``depth``, and its ``position`` from 1.
+    """Add to each ``message`` that has a ``parent`` its tree's ``root``, its ``depth``, and its ``position`` from 1.
 
-    A message is followed by its replies, earliest first, each with its own replies. Parents must form no cycle.
+    Ids are unique within a ``scope``; nothing is null, and parents form no cycle. A message is followed by its
+    replies, smallest id first, each with its own replies.
     """
-    siblings = materialize(with_sequence(replies.select("message", "parent"), "parent", ["message"], "message"))
-    entering = siblings.selectExpr(
-        "struct(message, true AS enters) AS step",
-        "struct(coalesce(previous_message, parent) AS message, position = 1 AS enters) AS before",
+    families = replies.select("scope", "message", "parent", F.struct("scope", "parent").alias("family"))
+    siblings = materialize(with_sequence(families, "family", ["message"], "message").drop("family"))
+    entering = siblings.selectExpr("scope", "message", "parent", "coalesce(previous_message, parent)", "position = 1")
+    last_replies = siblings.where("position = group_size").selectExpr("scope", "parent AS message", "message AS last")
+    leaving = siblings.join(last_replies, ["scope", "message"], "left").selectExpr(
+        "scope", "message", "NULL", "coalesce(last, message)", "last IS NULL"
     )
-    last_replies = siblings.where("position = group_size").selectExpr("parent AS message", "message AS last_reply")
-    leaving = siblings.join(last_replies, "message", "left").selectExpr(
-        "struct(message, false AS enters) AS step",
-        "struct(coalesce(last_reply, message) AS message, last_reply IS NULL AS enters) AS before",
+    walk = entering.union(leaving).toDF("scope", "message", "parent", "before", "before_enters")
+    steps = walk.withColumn("enters", F.isnotnull("parent")).selectExpr(
+        "*", "if(enters, 1L, 0L) AS position", "if(enters, 1L, -1L) AS depth", "false AS settled"
     )
-    walk = entering.union(leaving).selectExpr(
-        "*", "if(step.enters, 1L, 0L) AS position", "if(step.enters, 1L, -1L) AS depth", "false AS settled"
-    )
-    steps, moving = materialize(walk), True
+    steps, moving = materialize(steps), True
     while moving:
         steps, moving = _jump(steps)
-    return steps.where("step.enters").selectExpr("step.message", "before.message AS root", "depth", "position")
+    return steps.where("enters").selectExpr("scope", "message", "parent", "before AS root", "depth", "position")
 
 
 def _jump(steps: DataFrame) -> tuple[DataFrame, bool]:
     """Double the stretch of the walk that each step has totalled. Entering a root is no step, so it ends the list."""
-    earlier = steps.selectExpr("step AS before", "struct(before, position, depth, settled) AS earlier")
-    jumped = steps.where("NOT settled").join(earlier, "before", "left").selectExpr(
-        "step",
-        "coalesce(earlier.before, before) AS before",
-        "position + coalesce(earlier.position, 0) AS position",
-        "depth + coalesce(earlier.depth, 0) AS depth",
-        "coalesce(earlier.settled, true) AS settled",
-    )
-    unsettled = Observation()
-    everything = jumped.union(steps.where("settled")).coalesce(shuffle_partitions(steps.sparkSession))
-    stored = materialize(everything.observe(unsettled, F.count_if(~F.col("settled")).alias("count")))
+    stretch = "struct(before, before_enters, position, depth, settled) AS earlier"
+    earlier = steps.selectExpr("scope", stretch, "message AS before", "enters AS before_enters").hint("shuffle_hash")
+    doubled = {
+        "before": F.coalesce("earlier.before", "before"),
+        "before_enters": F.coalesce("earlier.before_enters", "before_enters"),
+        "position": F.col("position") + F.zeroifnull("earlier.position"),
+        "depth": F.col("depth") + F.zeroifnull("earlier.depth"),
+        "settled": F.coalesce("earlier.settled", F.lit(True)),
+    }
+    jumped = steps.where("NOT settled").join(earlier, ["scope", "before", "before_enters"], "left").withColumns(doubled)
+    everything = jumped.select(steps.columns).union(steps.where("settled"))
+    unsettled, tasks = Observation(), shuffle_partitions(steps.sparkSession)
+    stored = materialize(everything.coalesce(tasks).observe(unsettled, F.count_if(~F.col("settled")).alias("count")))
     return stored, unsettled.get["count"] > 0

@@ -61,7 +61,8 @@ def test_reading_order_of_deep_wide_and_random_trees(spark):
 
     roots = set(parents.values()) - set(parents)
     expected = [(no, root, depth, place) for root in roots for place, (no, depth) in enumerate(walk(root, 0)) if depth]
-    assert rows_of(in_reply_order(table(spark, parents.items(), "message long, parent long"))) == sorted(expected)
+    ordered = in_reply_order(table(spark, parents.items(), "message long, parent long").selectExpr("*", "0 AS scope"))
+    assert rows_of(ordered, "message", "root", "depth", "position") == sorted(expected)
 
 
 def test_a_phrase_that_everyone_writes_belongs_to_its_first_writer(spark):
@@ -87,8 +88,10 @@ def test_odd_rows(spark):
         (None, None, None, 0, 0, "aaa"),
         (1, None, 1, 0, 0, "bbb"),
         (2, 1, 1, 1, 1, "ccc"),
+        (2, 1, 1, 1, 1, "ccc"),
         (3, None, None, 1, 1, ""),
         (4, None, 4, 0, 0, ""),
+        (5, None, 5, 0, 0, ""),
         (5, None, 5, 0, 0, long_text),
         (6, 5, 5, 1, 1, "agreed"),
     ]

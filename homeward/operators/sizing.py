@@ -1,6 +1,7 @@
 """Measured sizes, for choosing between a cheap plan for small data and a plan that works at any size."""
 
 from dataclasses import dataclass
+from functools import lru_cache
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +13,8 @@ SINGLE_TASK_ROWS = "spark.homeward.maxSingleTaskRows"
 DEFAULT_LIMITS = {BROADCAST_BYTES: 32 * 2**20, SINGLE_TASK_ROWS: 100_000}
 
 _BYTES_PER_VALUE = 16
+# A broadcast is collected, hashed and serialized where the application runs, and lingers there for a while.
+_HEAP_PER_BROADCAST_BYTE = 64
 
 
 @dataclass(frozen=True)
@@ -53,4 +56,12 @@ def measure(rows: DataFrame | Measured) -> Measured:
 
 
 def _limit(spark: SparkSession, setting: str) -> int:
-    return int(spark.conf.get(setting, str(DEFAULT_LIMITS[setting])))
+    default = DEFAULT_LIMITS[setting]
+    if setting == BROADCAST_BYTES:
+        default = min(default, _heap_bytes(spark) // _HEAP_PER_BROADCAST_BYTE)
+    return int(spark.conf.get(setting, str(default)))
+
+
+@lru_cache(maxsize=1)
+def _heap_bytes(spark: SparkSession) -> int:
+    return spark._jvm.Runtime.getRuntime().maxMemory()

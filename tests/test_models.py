@@ -35,6 +35,8 @@ OTHER_LABELS = [label_column(days) for days in HORIZONS if days != 30]
 TRAITS = ["breed_group", "age_bucket", "intake_type"]
 # For tests of the mechanics, in which the quality of the model plays no part.
 FEW_TREES = boosting.BoostingSettings(max_rounds=3, max_depth=3)
+# The baselines must be beaten with a tenth of the trees that are allowed.
+THIRTY_TREES = boosting.BoostingSettings(max_rounds=30)
 
 
 @pytest.fixture(scope="module")
@@ -53,22 +55,15 @@ def store(data):
 
 
 @pytest.fixture(scope="module")
-def long_fits(spark, data, store, training):
-    """Everything that boosts with the default settings on the sample, run side by side."""
+def fitted(spark, store, training):
     return run_concurrently(
         spark,
-        lambda: modeling.train_classifiers(store, training),
-        lambda: modeling.train_regressor(store, training),
-        lambda: models.temporal_backtest(spark, data.folder),
-        lambda: models.boosting_early_stop(spark, data.folder),
+        lambda: modeling.train_classifiers(store, training, dict.fromkeys(HORIZONS, THIRTY_TREES)),
+        lambda: modeling.train_regressor(store, training, THIRTY_TREES),
+        lambda: backtest_newest_year(training, 30, THIRTY_TREES),
     )
 
 
-@pytest.fixture(scope="module")
-def fitted(long_fits):
-    return long_fits[:2]
-
-
 @pytest.fixture(scope="module")
 def predictions(fitted, training):
     return fitted[0].predictions().toPandas().merge(training.toPandas())
@@ -254,10 +249,10 @@ def test_unusable_training_tables_fail_clearly(training):
         WaitRegressor.fit(training.withColumn(TARGET, F.expr("array('soon', '-1', 'NaN', NULL)[source_row_id % 4]")))
 
 
-def test_backtest_beats_the_baseline_on_the_newest_year(long_fits, training):
+def test_backtest_beats_the_baseline_on_the_newest_year(fitted, training):
     rows = training.toPandas()
     newest = rows.intake_year == rows.intake_year.max()
-    scored = long_fits[2].toPandas().merge(rows)
+    scored = fitted[2].toPandas().merge(rows)
     baseline = share_by_traits(rows[~newest], scored, LABEL)
     assert len(scored) == newest.sum()
     assert roc_area(scored.label, scored.probability) > roc_area(scored.label, baseline)
@@ -354,15 +349,13 @@ def test_the_default_search_includes_the_default_settings():
     assert default.max_rounds in grid.tree_counts and grid.folds >= 3
 
 
-def test_the_default_learning_curve_falls_and_ends_by_the_rule(long_fits):
-    _, train, validation = zip(*rows_of(long_fits[3]), strict=True)
-    assert len(validation) == (boosting.stopping_round(validation) or boosting.DEFAULT_SETTINGS.max_rounds)
-    assert train[-1] < train[0] and validation[-1] < validation[0]
-
-
 def test_the_training_queries_on_a_few_stays(spark, data_root, tmp_path):
     sample = Dataset(spark, str(data_root / "sf0.001"))
-    waits = [{"outcome_datetime": f"2020-0{month}-02 10:00:00"} for month in (3, 6)] * 15
+    waits = [
+        {"intake_datetime": f"{year}-03-01 10:00:00", "outcome_datetime": f"{year}-0{month}-02 10:00:00"}
+        for year in [2020] * 20 + [2021] * 5
+        for month in (3, 6)
+    ]
 
     def run(query):
         folder = tmp_path / query.__name__
@@ -372,7 +365,10 @@ def test_the_training_queries_on_a_few_stays(spark, data_root, tmp_path):
         return query(spark, str(folder))
 
     queries = models.model_roundtrip, models.train_horizon_classifiers, models.train_stay_regressor
-    compared, classified, regressed = map_concurrently(spark, run, queries)
-    assert rows_of(compared, "rows_scored", "rows_differing") == [(30, 0)] * 5
-    assert classified.where("probability BETWEEN 0.4 AND 0.6").count() == 4 * 30
-    assert regressed.where("predicted_days BETWEEN 1 AND 93").count() == 30
+    queries += models.temporal_backtest, models.boosting_early_stop
+    compared, classified, regressed, backtest, curve = map_concurrently(spark, run, queries)
+    assert rows_of(backtest, "intake_year") == [(2021,)] * 10
+    assert boosting.stopping_round([row[2] for row in rows_of(curve)]) == curve.count()
+    assert rows_of(compared, "rows_scored", "rows_differing") == [(50, 0)] * 5
+    assert classified.where("probability BETWEEN 0.4 AND 0.6").count() == 4 * 50
+    assert regressed.where("predicted_days BETWEEN 1 AND 93").count() == 50

@@ -224,7 +224,7 @@ class Warehouse:
         """Publish existing Parquet files as a table without copying them. They are never changed."""
         files = FileSystem(self.spark, path)
         files.require(path, "Parquet source")
-        self.publish({name: Version([files.absolute(path)], self.spark.read.parquet(path).schema.jsonValue())})
+        self.publish({name: Version(files.matching(path), self.spark.read.parquet(path).schema.jsonValue())})
 
     def _manifest_path(self, number: int) -> str:
         return f"{self.root}/_manifests/{number:010d}.json"

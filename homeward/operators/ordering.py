@@ -17,8 +17,8 @@ from homeward.runtime import materialize, shuffle_partitions
 
 SLICE = "_slice"
 
-# Slices differ in length and reach their tasks by a hash, so it takes many per task to even out the load.
-_SLICES_PER_TASK = 32
+# With this many sampled keys per slice, the slices differ in length by about a fifth.
+_SAMPLES_PER_SLICE = 32
 
 # Columns or expressions, each ascending with nulls first.
 type SortOrder = Sequence[str | Column]
@@ -27,14 +27,15 @@ type SortOrder = Sequence[str | Column]
 def cut_into_slices(measured: Measured, order_by: SortOrder) -> DataFrame:
     """Add ``SLICE``, a number that never falls along the order, without moving any row.
 
-    The boundaries are the sort keys whose hash is a multiple of a stride, so the number of partitions decides how many
-    there are, and every reader and every retry finds the same ones. Each row looks its slice up by bisection.
+    There is a slice per shuffle partition. The boundaries come from the sort keys whose hash is a multiple of a stride,
+    so every reader and every retry finds the same ones. Each row looks its slice up by bisection.
     """
     key = F.struct(*(F.struct(part).alias(f"_{number}") for number, part in enumerate(order_by)))
-    keyed = measured.rows.withColumn("_key", key)
-    stride = max(2, measured.count // (_SLICES_PER_TASK * shuffle_partitions(keyed.sparkSession)))
-    chosen = keyed.where(f"pmod(xxhash64(_key), {stride}) = 0")
-    boundaries = materialize(chosen.agg(F.sort_array(F.collect_set("_key")).alias("keys")))
+    keyed, slices = measured.rows.withColumn("_key", key), shuffle_partitions(measured.rows.sparkSession)
+    stride = max(1, measured.count // (_SAMPLES_PER_SLICE * slices))
+    sample = keyed.where(f"pmod(xxhash64(_key), {stride}) = 0").selectExpr("sort_array(collect_set(_key)) AS keys")
+    evenly_spaced = f"filter(keys, (key, number) -> number > 0 AND number % ceil(size(keys) / {slices}) = 0) AS keys"
+    boundaries = materialize(sample.selectExpr(evenly_spaced))
     sliced = keyed.withColumn(SLICE, F.lit(0))
     for power in reversed(range(boundaries.select(F.size("keys")).first()[0].bit_length())):
         further = F.col(SLICE) + 2**power
@@ -172,8 +173,9 @@ def _edge_rows(sliced: DataFrame, groups: Sequence[str]) -> DataFrame:
 
 
 def _with_carried(sliced: DataFrame, carried: DataFrame, groups: Sequence[str]) -> DataFrame:
-    """``carried`` has at most two rows per slice, so the number of partitions bounds this broadcast."""
-    return null_safe_join(sliced, F.broadcast(carried), [*groups, SLICE], "left")
+    """Give each slice a task. ``carried`` has at most two rows per slice, which bounds this broadcast."""
+    dealt = sliced.repartitionById(shuffle_partitions(sliced.sparkSession), SLICE)
+    return null_safe_join(dealt, F.broadcast(carried), [*groups, SLICE], "left")
 
 
 def _up_to_row(window: WindowSpec, order_by: SortOrder) -> WindowSpec:

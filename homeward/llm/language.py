@@ -181,17 +181,28 @@ def _inverse_document_frequencies(rows: DataFrame, total: int) -> np.ndarray:
 
 def _spherical_k_means(buckets: Ragged, weights: np.ndarray, most: int, coverage: float) -> tuple[np.ndarray, ...]:
     """Up to ``most`` centroids and their radii. Clusters that become too small are dissolved."""
+
+    def sums_of(clusters: np.ndarray) -> np.ndarray:
+        cells = np.repeat(clusters, buckets.lengths) * _BUCKETS + buckets.values
+        return np.bincount(cells, weights, (clusters.max() + 1) * _BUCKETS).reshape(-1, _BUCKETS)
+
     clusters = np.arange(len(buckets)) % np.clip(len(buckets) // _FEWEST_ROWS_PER_CENTROID, 1, most)
     for _ in range(_CLUSTERING_STEPS):
         sizes = np.bincount(clusters)
-        cells = np.repeat(clusters, buckets.lengths) * _BUCKETS + buckets.values
-        sums = np.bincount(cells, weights, len(sizes) * _BUCKETS).reshape(-1, _BUCKETS)
-        sums = sums[sizes >= min(_FEWEST_ROWS_PER_CENTROID, sizes.max())]
-        centroids = (sums / np.linalg.norm(sums, axis=1, keepdims=True)).astype(np.float32)
-        cosines = _cosines(buckets, weights, centroids)
-        earlier, clusters = clusters, cosines.argmax(axis=0)
+        centroids = _unit_rows(sums_of(clusters)[sizes >= min(_FEWEST_ROWS_PER_CENTROID, sizes.max())])
+        nearest = _cosines(buckets, weights, centroids).argmax(axis=0)
+        earlier, clusters = clusters, np.unique(nearest, return_inverse=True)[1]
         if np.array_equal(earlier, clusters):
             break
-    used = np.unique(clusters)
-    distances = (1 - cosines.max(axis=0)).clip(0, 1)
-    return centroids[used], np.array([np.quantile(distances[clusters == k], coverage, method="higher") for k in used])
+
+    # A text is nearer to a centroid that it helped to make than a new text would be, so it is measured without itself.
+    sums = sums_of(clusters)
+    products = _cosines(buckets, weights, sums)[clusters, np.arange(len(clusters))]
+    others = np.sqrt(np.maximum((sums**2).sum(axis=1)[clusters] - 2 * products + 1, 1))
+    distances = (1 - (products - 1) / others).clip(0, 1)
+    radii = [np.quantile(distances[clusters == k], coverage, method="higher") for k in range(len(sums))]
+    return _unit_rows(sums), np.array(radii)
+
+
+def _unit_rows(matrix: np.ndarray) -> np.ndarray:
+    return (matrix / np.linalg.norm(matrix, axis=1, keepdims=True)).astype(np.float32)

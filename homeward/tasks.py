@@ -1,6 +1,7 @@
 """Running this library's array code inside Spark tasks, for the few steps that no built-in function can express."""
 
 import io
+import os
 import threading
 import zipfile
 from collections.abc import Callable, Iterator
@@ -27,7 +28,7 @@ _shipping_lock = threading.Lock()
 
 
 def prepare_workers(spark: SparkSession) -> None:
-    """Make this library importable on every executor, present or future, by way of the shared folder.
+    """Make this library importable on every executor, present or future.
 
     Unless the session says otherwise, batches are also kept small: each is held several times, outside the JVM's heap.
     """
@@ -36,14 +37,10 @@ def prepare_workers(spark: SparkSession) -> None:
     with _shipping_lock:
         if spark.sparkContext in _supplied_contexts or not _PACKAGE.is_dir():
             return
-        content = io.BytesIO()
-        with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
-            for module in sorted(_PACKAGE.rglob("*.py")):
-                archive.write(module, module.relative_to(_PACKAGE.parent))
-        path = f"{scratch_path(spark, _PACKAGE.name)}.zip"
-        files = FileSystem(spark, path)
-        files.create_bytes(path, content.getvalue())
-        spark.sparkContext.addPyFile(files.absolute(path))
+        if spark.sparkContext.master.partition("[")[0] == "local":
+            _extend_import_path(spark)
+        else:
+            _send_archive(spark)
         _supplied_contexts.add(spark.sparkContext)
 
 
@@ -56,3 +53,20 @@ def map_batches(rows: DataFrame, compute: Callable[[Batches], Iterator[dict]], s
         return (pa.RecordBatch.from_pydict(columns, fields) for columns in compute(batches))
 
     return rows.mapInArrow(run, schema)
+
+
+def _extend_import_path(spark: SparkSession) -> None:
+    """The workers of a local session can read the package where it lies."""
+    variables = spark.sparkContext.environment
+    variables["PYTHONPATH"] = os.pathsep.join(filter(None, [str(_PACKAGE.parent), variables.get("PYTHONPATH")]))
+
+
+def _send_archive(spark: SparkSession) -> None:
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
+        for module in sorted(_PACKAGE.rglob("*.py")):
+            archive.write(module, module.relative_to(_PACKAGE.parent))
+    path = f"{scratch_path(spark, _PACKAGE.name)}.zip"
+    files = FileSystem(spark, path)
+    files.create_bytes(path, content.getvalue())
+    spark.sparkContext.addPyFile(files.absolute(path))

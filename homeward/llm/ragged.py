@@ -24,6 +24,13 @@ class Ragged:
     def from_lists(cls, rows: Sequence[Sequence[int]], dtype: type) -> Self:
         return cls.from_lengths(np.fromiter(chain.from_iterable(rows), dtype), [len(row) for row in rows])
 
+    @classmethod
+    def from_bytes(cls, rows: list[bytes], dtype: type) -> Self:
+        """The inverse of ``to_binary``."""
+        _, offsets, content = pa.array(rows, pa.large_binary()).buffers()
+        offsets = np.frombuffer(offsets, np.int64, len(rows) + 1) // np.dtype(dtype).itemsize
+        return cls(np.frombuffer(content, dtype, offsets[-1]), offsets)
+
     @classmethod
     def concatenate(cls, parts: Sequence[Self]) -> Self:
         values = np.concatenate([part.values for part in parts])
@@ -53,6 +60,10 @@ class Ragged:
     def with_values(self, values: np.ndarray) -> Self:
         return type(self)(values, self.offsets)
 
+    def take(self, rows: np.ndarray) -> Self:
+        lengths = self.lengths[rows]
+        return self.from_lengths(self.values[ranges(self.offsets[rows], lengths)], lengths)
+
     def join_rows(self, boundaries: np.ndarray) -> Self:
         """Make one row of all the rows between two neighbouring boundaries."""
         return type(self)(self.values, self.offsets[boundaries])

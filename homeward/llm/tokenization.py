@@ -5,7 +5,7 @@ import os
 import string
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import batched, groupby, islice
+from itertools import batched, compress, islice
 from pathlib import Path
 from typing import Self
 
@@ -55,11 +55,10 @@ class LibraryEncoder:
         self._is_end[[number for token, number in vocabulary.items() if mark and token.endswith(mark)]] = True
 
     def __call__(self, words: list[str]) -> Ragged:
-        parts = []
-        for are_plain, run in groupby(words, _is_plain):
-            encode = self._together if are_plain and self._marks_every_end else self._one_by_one
-            parts += map(encode, batched(run, _WORDS_PER_CALL))
-        return Ragged.concatenate(parts)
+        is_plain = np.array([word[0] in " \n" and word[1:].isalpha() for word in words]) & self._marks_every_end
+        plain, others = (batched(compress(words, chosen), _WORDS_PER_CALL) for chosen in (is_plain, ~is_plain))
+        plain_first = Ragged.concatenate([*map(self._together, plain), *map(self._one_by_one, others)])
+        return plain_first.take(np.argsort(np.argsort(~is_plain, kind="stable")))
 
     def _together(self, words: tuple[str, ...]) -> Ragged:
         """Each word has at least one pre-token, so as many ends as words means one each."""
@@ -98,17 +97,17 @@ class Encoder:
     def _look_up(self, words: list[bytes]) -> Ragged:
         if self._size > self._limit:
             self._ids, self._size = dict(islice(self._ids.items(), self._lasting_words)), self._lasting_size
-        unknown = [word for word in words if word not in self._ids]
-        unknown.sort(key=lambda word: _is_plain(word.decode(errors="replace")))
-        for new_words in map(list, batched(unknown, _NEW_WORDS_AT_ONCE)):
+        found = list(map(self._ids.get, words))
+        for places in batched([place for place, ids in enumerate(found) if ids is None], _NEW_WORDS_AT_ONCE):
+            new_words = [words[place] for place in places]
             new_ids = self._encode_words(decoded(new_words))
-            self._ids.update(zip(new_words, _as_list(new_ids.to_binary()), strict=True))
+            for place, word, ids in zip(places, new_words, _as_list(new_ids.to_binary()), strict=True):
+                found[place] = self._ids[word] = ids
             self._size += _BYTES_PER_ENTRY * len(new_words) + sum(map(len, new_words)) + new_ids.values.nbytes
         # Frequent words turn up early, so those that fill the first half of the room are never forgotten.
         if self._size <= self._limit / 2:
             self._lasting_words, self._lasting_size = len(self._ids), self._size
-        found = list(map(self._ids.__getitem__, words))
-        return Ragged.from_lengths(np.frombuffer(b"".join(found), np.uint32), np.fromiter(map(len, found), int) // 4)
+        return Ragged.from_bytes(found, np.uint32)
 
 
 _encoder_in_use: dict[tuple[str, Method], Encoder] = {}
@@ -149,7 +148,7 @@ class SharedTokenizer:
 
 def _cut(texts: list[bytes], by_word: bool) -> tuple[pa.Array, np.ndarray]:
     """The words of all texts, and the number of each text's first word followed by the number of words."""
-    content = Ragged.from_lengths(np.frombuffer(b"".join(texts), np.uint8), list(map(len, texts)))
+    content = Ragged.from_bytes(texts, np.uint8)
     is_cut = np.zeros(len(content.values) + 1, bool)
     if by_word:
         places = np.flatnonzero(content.values[1:-1] < ord("A")) + 1
@@ -164,10 +163,6 @@ def _cut(texts: list[bytes], by_word: bool) -> tuple[pa.Array, np.ndarray]:
     return Ragged(content.values, cuts).to_binary(), np.searchsorted(cuts, content.offsets)
 
 
-def _is_plain(word: str) -> bool:
-    return word[0] in " \n" and word[1:].isalpha()
-
-
 def _as_list(values: pa.Array) -> list[bytes]:
     return values.to_numpy(zero_copy_only=False).tolist()
 

@@ -1,8 +1,9 @@
 """Rebuilding conversations from mail and forum messages that quote what they answer.
 
-Each message is split into passages by their depth of ``>`` marks. Quoted passages are normalized, hashed, and joined
-to the messages that first wrote them. That gives every message a parent, and the resulting trees are put in reading
-order with the quotations removed, so that no text appears twice in a training chat.
+Each message is split into passages by their depth of quotation, to which ``>`` marks, forums' ``[quote]`` tags and
+"Original Message" separators all add. Quoted passages are normalized, hashed, and joined to the messages that first
+wrote them. That gives every message a parent, and the resulting trees are put in reading order with the quotations
+removed, so that no text appears twice in a training chat.
 """
 
 import re
@@ -29,6 +30,11 @@ _QUOTE_MARKS = re.compile(r"(?: {0,3}>)*")
 _LINE_END = re.compile(r"\r\n|\r|\n")
 # How mail programs introduce a quotation in English, German, French and Spanish.
 _ATTRIBUTION = re.compile(r"\b(?:wrote|writes|schrieb|a écrit|escribió)\b[^:]{0,200}:\s*$")
+_SEPARATOR = re.compile(
+    r"\s*--+\s*(?:Original Message|Ursprüngliche Nachricht|Message d'origine|Mensaje original)\s*--+\s*", re.IGNORECASE
+)
+_HEADER_FIELD = re.compile(r"\s*\w[\w -]{0,20}:(?:\s|$)")
+_QUOTE_TAG = re.compile(r"\[(?P<closing>/)?quote(?:[= ][^\]\n]{0,200})?\]", re.IGNORECASE)
 _PASSAGE = pa.struct({"level": pa.int32(), "digest": pa.binary(), "size": pa.int64()})
 _PARSED = pa.struct({"text": pa.string(), "passages": pa.list_(_PASSAGE)})
 
@@ -46,6 +52,8 @@ def link_quotations(
     ``position`` from 0 in reading order, ``depth``, ``quote_levels``, ``role`` and ``text``. A message that quotes
     nothing known opens a conversation; a null text is empty. Null is a forum like any other, and a null id is the
     earliest. Rows with the same forum and id are one message, and all get its place. An empty table gives no rows.
+    A text of any length is parsed whole, and other columns are ignored, whatever their names.
+
     Linking and ordering work on hashes and ids; the texts are shuffled once at most, to meet their places.
     """
     kind = "text string, passages array<struct<level: int, digest: binary, size: long>>"
@@ -76,9 +84,14 @@ def as_chats(linked: DataFrame, turns_per_chat: int = TURNS_PER_CHAT) -> DataFra
 
 
 def quote_levels(text: str) -> list[tuple[int, str]]:
-    """Each line's depth of quotation and its text. A line that only introduces a deeper quotation is dropped."""
-    marks = [_QUOTE_MARKS.match(line) for line in _LINE_END.split(text)]
-    lines = [(mark[0].count(">"), mark.string[mark.end() :]) for mark in marks]
+    """Each line's depth of quotation and its text. A line that only introduces a deeper quotation is emptied."""
+    lines = [
+        (tags + mark[0].count(">"), mark.string[mark.end() :])
+        for tags, stretch in _between_tags(text)
+        for mark in map(_QUOTE_MARKS.match, _LINE_END.split(stretch))
+    ]
+    if "--" in text:
+        lines = list(_deepened_below_separators(lines))
     filled = [number for number, (_, line) in enumerate(lines) if line.strip()]
     for number, following in pairwise(filled):
         level, line = lines[number]
@@ -87,6 +100,36 @@ def quote_levels(text: str) -> list[tuple[int, str]]:
     return lines
 
 
+def _between_tags(text: str) -> Iterator[tuple[int, str]]:
+    """Each stretch of a post, with the number of tags that enclose it. A tag without a partner is ordinary text."""
+    opened, paired = [], []
+    for tag in _QUOTE_TAG.finditer(text):
+        if not tag["closing"]:
+            opened.append(tag)
+        elif opened:
+            paired += [opened.pop(), tag]
+    depth = start = 0
+    for tag in sorted(paired, key=re.Match.start):
+        yield depth, text[start : tag.start()]
+        depth, start = depth + (-1 if tag["closing"] else 1), tag.end()
+    yield depth, text[start:]
+
+
+def _deepened_below_separators(lines: list[tuple[int, str]]) -> Iterator[tuple[int, str]]:
+    """A separator quotes the rest of the message or quotation it stands in. It and the header below it are emptied."""
+    separator_levels, in_header = [], False
+    for level, line in lines:
+        while separator_levels and level < separator_levels[-1] and line.strip():
+            separator_levels.pop()
+            in_header = False
+        if _SEPARATOR.fullmatch(line):
+            separator_levels.append(level)
+            in_header = True
+        elif in_header:
+            in_header = bool(_HEADER_FIELD.match(line))
+        yield level + len(separator_levels), "" if in_header else line
+
+
 def _paragraphs(lines: list[tuple[int, str]]) -> Iterator[tuple[int, list[str]]]:
     for (level, is_filled), run in groupby(lines, lambda line: (line[0], bool(line[1].strip()))):
         if is_filled:

@@ -3,6 +3,8 @@
 import random
 from collections import defaultdict
 
+import pytest
+
 from homeward.llm.quotations import as_chats, link_quotations, quote_levels
 from homeward.llm.reply_order import in_reply_order
 from tests.llm.support import prose, with_clashing_columns
@@ -32,6 +34,36 @@ def test_quote_levels():
     ]
 
 
+@pytest.mark.parametrize(
+    "text, expected",
+    [
+        ('[QUOTE="Kim, post: 7"][quote]a[/quote]b[/QUOTE]c', [(2, "a"), (1, "b"), (0, "c")]),
+        ("Kim wrote:\n[quote author=Kim]\n> a\nb\n[/quote]\nc", [(2, "a"), (1, "b"), (0, "c")]),
+        ("[/quote] a [quote] b [quotes]", [(0, "[/quote] a [quote] b [quotes]")]),
+        ("type [quote], so: [quote]a[/quote]", [(0, "type [quote], so:"), (1, "a")]),
+        ("c\n--Original Message--\nTo: Kim\nCc:\n\nPS: b\n--Mensaje original--\na", [(0, "c"), (1, "PS: b"), (2, "a")]),
+        ("> b\n> --- Original Message ---\n> From: Kim\n\n> a\nc\n> d", [(1, "b"), (2, "a"), (0, "c"), (1, "d")]),
+        ("> -- Original Message --\n> From: Kim\nNote: c", [(0, "Note: c")]),
+        ("The original message -- as sent -- is lost", [(0, "The original message -- as sent -- is lost")]),
+    ],
+)
+def test_tags_and_separators_add_to_the_depth_of_marks(text, expected):
+    assert [(level, line.strip()) for level, line in quote_levels(text) if line.strip()] == expected
+
+
+def test_a_thread_in_which_everyone_quotes_in_another_style(spark):
+    second = "[quote=Kim]Which food?[/quote]Wet food."
+    third = f"Which brand?\n\n-----Original Message-----\nFrom: Ana\nSubject: Food\n\n{second}"
+    fourth = "".join(f"> {line}\n" for line in third.splitlines()) + "Any."
+    rows = [("pets", no, "user", text) for no, text in enumerate(["Which food?", second, third, fourth])]
+    assert rows_of(link_quotations(table(spark, rows, SCHEMA)), "message_id", "parent_id", "quote_levels", "text") == [
+        (0, None, 0, "Which food?"),
+        (1, 0, 1, "Wet food."),
+        (2, 1, 2, "Which brand?"),
+        (3, 2, 3, "Any."),
+    ]
+
+
 def test_a_hand_worked_thread(spark, either_plan):
     linked = link_quotations(table(spark, THREAD, SCHEMA))
     assert rows_of(linked, *PLACE, "quote_levels", "text") == [

@@ -85,11 +85,7 @@ def as_chats(linked: DataFrame, turns_per_chat: int = TURNS_PER_CHAT) -> DataFra
 
 def quote_levels(text: str) -> list[tuple[int, str]]:
     """Each line's depth of quotation and its text. A line that only introduces a deeper quotation is emptied."""
-    lines = [
-        (tags + mark[0].count(">"), mark.string[mark.end() :])
-        for tags, stretch in _between_tags(text)
-        for mark in map(_QUOTE_MARKS.match, _LINE_END.split(stretch))
-    ]
+    lines = list(_marked_lines(text))
     if "--" in text:
         lines = list(_deepened_below_separators(lines))
     filled = [number for number, (_, line) in enumerate(lines) if line.strip()]
@@ -100,19 +96,35 @@ def quote_levels(text: str) -> list[tuple[int, str]]:
     return lines
 
 
-def _between_tags(text: str) -> Iterator[tuple[int, str]]:
-    """Each stretch of a post, with the number of tags that enclose it. A tag without a partner is ordinary text."""
+def _marked_lines(text: str) -> Iterator[tuple[int, str]]:
+    """Each line, cut at tags, with the number of marks and tags that enclose it.
+
+    The marks in front of an opening tag hold for the rest of its line, and again after its closing tag.
+    """
+    marks_at_open_tags, marks = [], 0
+    for stretch, tag in _between_tags(text):
+        for number, mark in enumerate(map(_QUOTE_MARKS.match, _LINE_END.split(stretch))):
+            marks = mark[0].count(">") + (0 if number else marks)
+            yield len(marks_at_open_tags) + marks, mark.string[mark.end() :]
+        if tag and tag["closing"]:
+            marks = marks_at_open_tags.pop()
+        elif tag:
+            marks_at_open_tags.append(marks)
+
+
+def _between_tags(text: str) -> Iterator[tuple[str, re.Match | None]]:
+    """Each stretch of a post, and the tag that ends it, if any. A tag without a partner is ordinary text."""
     opened, paired = [], []
     for tag in _QUOTE_TAG.finditer(text):
         if not tag["closing"]:
             opened.append(tag)
         elif opened:
             paired += [opened.pop(), tag]
-    depth = start = 0
+    start = 0
     for tag in sorted(paired, key=re.Match.start):
-        yield depth, text[start : tag.start()]
-        depth, start = depth + (-1 if tag["closing"] else 1), tag.end()
-    yield depth, text[start:]
+        yield text[start : tag.start()], tag
+        start = tag.end()
+    yield text[start:], None
 
 
 def _deepened_below_separators(lines: list[tuple[int, str]]) -> Iterator[tuple[int, str]]:

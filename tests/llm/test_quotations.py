@@ -4,6 +4,8 @@ import random
 from collections import defaultdict
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from homeward.llm.quotations import as_chats, link_quotations, quote_levels
 from homeward.llm.reply_order import in_reply_order
@@ -39,6 +41,8 @@ def test_quote_levels():
     [
         ('[QUOTE="Kim, post: 7"][quote]a[/quote]b[/QUOTE]c', [(2, "a"), (1, "b"), (0, "c")]),
         ("Kim wrote:\n[quote author=Kim]\n> a\nb\n[/quote]\nc", [(2, "a"), (1, "b"), (0, "c")]),
+        ("> a[quote]b[/quote]c\nd", [(1, "a"), (2, "b"), (1, "c"), (0, "d")]),
+        ("> [quote]> a\n> > b[/quote]c\nd", [(3, "a"), (3, "b"), (1, "c"), (0, "d")]),
         ("[/quote] a [quote] b [quotes]", [(0, "[/quote] a [quote] b [quotes]")]),
         ("type [quote], so: [quote]a[/quote]", [(0, "type [quote], so:"), (1, "a")]),
         ("c\n--Original Message--\nTo: Kim\nCc:\n\nPS: b\n--Mensaje original--\na", [(0, "c"), (1, "PS: b"), (2, "a")]),
@@ -51,6 +55,28 @@ def test_tags_and_separators_add_to_the_depth_of_marks(text, expected):
     assert [(level, line.strip()) for level, line in quote_levels(text) if line.strip()] == expected
 
 
+def reply_below_marks(quoted, own):
+    return "".join(f"> {line}\n" for line in quoted.splitlines()) + own
+
+
+def reply_after_tags(quoted, own):
+    return f"[quote=Kim]{quoted}[/quote]{own}"
+
+
+def reply_above_separator(quoted, own):
+    return f"{own}\n\n-----Original Message-----\nFrom: Kim\n\n{quoted}"
+
+
+@settings(deadline=None)
+@given(st.lists(st.sampled_from([reply_below_marks, reply_after_tags, reply_above_separator]), max_size=8))
+def test_every_reply_adds_one_level_in_any_mix_of_styles(styles):
+    text = "turn 0"
+    for number, reply in enumerate(styles, start=1):
+        text = reply(text, f"turn {number}")
+    levels = {line.strip(): level for level, line in quote_levels(text) if line.strip()}
+    assert levels == {f"turn {number}": len(styles) - number for number in range(len(styles) + 1)}
+
+
 def test_a_thread_in_which_everyone_quotes_in_another_style(spark):
     second = "[quote=Kim]Which food?[/quote]Wet food."
     third = f"Which brand?\n\n-----Original Message-----\nFrom: Ana\nSubject: Food\n\n{second}"

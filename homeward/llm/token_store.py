@@ -26,6 +26,7 @@ from homeward.errors import InputError
 from homeward.llm import addressable_codes, files
 from homeward.llm.addressable_codes import WORDS_PER_RANK, Level
 from homeward.llm.ragged import Ragged
+from homeward.llm.survivors import text_hash
 from homeward.llm.tokenization import SharedTokenizer
 from homeward.llm.workers import Text, chunks, utf8
 from homeward.operators.ordering import with_running_totals
@@ -114,8 +115,9 @@ def write_token_store(
     """Tokenize the documents, end each with ``end_id``, and write them to a new folder in ascending ``doc_id`` order.
 
     The texts are shuffled once and tokenized once. A file ends with the chunk of documents that takes it to
-    ``tokens_per_file``, so no document is split. A null or empty text is the end id alone. Null ids come first, rows
-    with the same id are all stored, in the order of their texts, and an empty table makes an empty store.
+    ``tokens_per_file``, so no document is split. A null or empty text is the end id alone. Null ids come first. Rows
+    with the same id are all stored, in the order of their texts' signed XXH64, and are shared among tasks if they are
+    many. Other columns are ignored, whatever their names, and an empty table makes an empty store.
     """
     if not chunk_widths or not set(chunk_widths) <= {1, 2, 4, 8}:
         raise InputError("chunk widths must be 1, 2, 4 or 8 bits")
@@ -129,9 +131,7 @@ def write_token_store(
             TokenFile.encode(doc_ids, tokens, chunk_widths).write(f"{folder}/{name}")
             yield {"file": [name], "n_documents": [len(tokens)], "n_tokens": [len(tokens.values)]}
 
-    texts = docs.select("doc_id", utf8(text).alias("text"))
-    ordered = texts.repartitionByRange(shuffle_partitions(spark), "doc_id").sortWithinPartitions("doc_id", "text")
-    written = map_batches(ordered, write, "file string, n_documents long, n_tokens long")
+    written = map_batches(_in_id_order(docs, text), write, "file string, n_documents long, n_tokens long")
     manifest = with_running_totals(written, ["file"], ["n_tokens"])
     manifest.selectExpr(*written.columns, "running_n_tokens - n_tokens AS start").write.parquet(f"{folder}/manifest")
     files.mark_finished(spark, folder)
@@ -182,6 +182,14 @@ def look_up_tokens(positions: DataFrame, folder: str) -> DataFrame:
     return map_batches(by_file, look_up, "position long, token_id long")
 
 
+def _in_id_order(docs: DataFrame, text: Text) -> DataFrame:
+    """Ranges of ``doc_id`` and ``text``. A range may end within one id, or even among copies of one row."""
+    keys = ["doc_id", "text_hash", "origin"]
+    rows = docs.select("doc_id", text_hash(text), F.spark_partition_id(), utf8(text)).toDF(*keys, "text")
+    ranges = rows.repartitionByRange(shuffle_partitions(docs.sparkSession), *keys)
+    return ranges.sortWithinPartitions(*keys).select("doc_id", "text")
+
+
 def _gathered(encoded: Iterator[tuple[pa.Array, Ragged]], tokens_per_file: int) -> Iterator[tuple[pa.Array, Ragged]]:
     doc_ids, tokens = [], []
 

@@ -7,19 +7,25 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from xxhash import xxh64_digest
 
 from homeward.errors import InputError
 from homeward.llm import addressable_codes, queries
 from homeward.llm.corpus import tokenizer_path
 from homeward.llm.queries import TRAINING_TOKENIZER
 from homeward.llm.token_store import TokenFile, look_up_tokens, read_token_store, write_token_store
-from tests.llm.support import ODD_ROWS, documents, library_ids, nulls_first, odd_documents, prose, stored_rows
+from tests.llm.support import ODD_ROWS, documents, library_ids, odd_documents, prose, stored_rows
 from tests.support import rows_of, table
 from tests.support import settings as session_settings
 
 
+def stored_order(row):
+    doc_id, text = row
+    return doc_id is not None, doc_id, int.from_bytes(xxh64_digest(text or "", seed=42), signed=True)
+
+
 def expected_documents(rows):
-    rows = nulls_first(rows)
+    rows = sorted(rows, key=stored_order)
     ids = [np.array([*some, 1], "<u4") for some in library_ids(TRAINING_TOKENIZER, (text for _, text in rows))]
     starts = accumulate(map(len, ids), initial=0)
     return [(row[0], start, len(some), some.tobytes()) for row, some, start in zip(rows, ids, starts, strict=False)]
@@ -67,6 +73,14 @@ def test_odd_rows_and_empty_table(spark, tmp_path):
     assert stored(documents(spark, []), tmp_path / "empty").count() == 0
 
 
+@pytest.mark.parametrize("doc_id, texts", [(None, 200), (7, 1)], ids=["texts without an id", "copies of one row"])
+def test_rows_of_one_id_are_shared_among_tasks(spark, tmp_path, doc_id, texts):
+    rows = [(doc_id, prose(no % texts, 5)) for no in range(200)] + [(no, prose(no, 5)) for no in range(20)]
+    assert rows_of(stored(documents(spark, rows, partitions=8), tmp_path / "store")) == expected_documents(rows)
+    manifest = spark.read.parquet(str(tmp_path / "store" / "manifest"))
+    assert max(count for (count,) in rows_of(manifest, "n_documents")) < len(rows) / 3
+
+
 def test_used_folders_unfinished_stores_and_cut_files_are_refused(spark, tmp_path):
     stored(documents(spark, [(1, "some text")]), tmp_path / "store")
     with pytest.raises(InputError, match="exists already"):

@@ -69,6 +69,14 @@ def test_many_tasks_read_one_file_although_fields_span_lines_and_splits(spark, t
     assert len({row[3] for row in loaded}) > 10
 
 
+def test_a_cut_record_is_completed_when_its_rest_is_too_large_to_broadcast(spark, tmp_path, large_data_plans):
+    diary = "a long diary\n" * 200
+    (tmp_path / "export.csv").write_text(f'breed,color\nPug,Fawn\n"{diary}",Tan\nBoxer,White\n')
+    with settings(spark, SMALL_SPLITS):
+        loaded = rows_of(read_export(spark, str(tmp_path)))
+    assert loaded == [(1, "Pug", "Fawn"), (2, diary, "Tan"), (3, "Boxer", "White")]
+
+
 def test_numbering_and_staging_an_export_shuffle_no_records(spark, warehouse, tmp_path, large_data_plans):
     (tmp_path / "export.csv").write_text("animal_type,breed\n" + "Dog,Pug\n" * 300)
     loaded = read_export(spark, str(tmp_path))

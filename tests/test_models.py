@@ -9,8 +9,6 @@ import numpy as np
 import pandas as pd
 import pytest
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import functions as F
 
 from homeward import tables
@@ -269,14 +267,12 @@ def test_stopping_rule():
 
 def test_learning_curve_is_the_log_loss_and_no_tree_is_grown_beyond_it(training, monkeypatch):
     grown = []
-    for learner, count in ((GBTClassifier, lambda model: model.getNumTrees), (DecisionTreeRegressor, lambda _: 1)):
 
-        def counting_fit(self, rows, count=count, fit=learner.fit):
-            model = fit(self, rows)
-            grown.append(count(model))
-            return model
+    def counting_growth(*arguments, grow=boosting.grow_tree):
+        grown.append(1)
+        return grow(*arguments)
 
-        monkeypatch.setattr(learner, "fit", counting_fit)
+    monkeypatch.setattr(boosting, "grow_tree", counting_growth)
     settings = boosting.BoostingSettings(learning_rate=1.0, max_depth=4)
     split = trainable_splits(training, [30])[30]
     numbers, train, validation = zip(*rows_of(boosting.learning_curve(training, LABEL, split, settings)), strict=True)

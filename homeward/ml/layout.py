@@ -21,7 +21,7 @@ VECTOR = "features"
 
 # Spark ML names a slot after its level, and refuses an empty name and reserves another.
 _LEVEL_MARK = "="
-# Writing out a longer vector costs about as much as the trees save by it.
+# Longer vectors stay sparse, since a dense one costs every row its full length.
 _DENSE_SLOTS = 1_000
 
 

@@ -56,3 +56,10 @@ def test_each_horizon_answers_its_requests_in_a_job_of_its_own(fitted, requests,
     assert "UDF" not in plan_of(responses)
     answers = {row.source_row_id: row.probability_adopted_within_window for row in responses.collect()}
     assert answers == pytest.approx(probabilities(requests, fitted.models), abs=5e-5)
+
+
+def test_a_finely_divided_batch_costs_each_model_at_most_a_task_per_core(spark, fitted, requests):
+    cores = spark.sparkContext.defaultParallelism
+    responses = scoring.respond(materialize(requests.repartition(3 * cores)), fitted.models, ["source_row_id"])
+    assert responses.rdd.getNumPartitions() <= len(DAYS) * cores
+    assert sorted(row.source_row_id for row in responses.collect()) == list(range(ROWS))

@@ -63,3 +63,8 @@ def test_a_finely_divided_batch_costs_each_model_at_most_a_task_per_core(spark,
     responses = scoring.respond(materialize(requests.repartition(3 * cores)), fitted.models, ["source_row_id"])
     assert responses.rdd.getNumPartitions() <= len(DAYS) * cores
     assert sorted(row.source_row_id for row in responses.collect()) == list(range(ROWS))
+
+
+def test_each_horizon_scores_its_test_rows_in_a_job_of_its_own(fitted, scoring_plans):
+    assert sorted(row.window_days for row in fitted.test_metrics().collect()) == list(DAYS)
+    assert ["Union" in plan for plan in scoring_plans] == [False, False]

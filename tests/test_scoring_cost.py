@@ -1,6 +1,7 @@
 """Training and scoring for several horizons repeat no pass, and give no task trees that it does not need."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from homeward.ml import boosting, scoring
 from homeward.ml.horizons import HorizonClassifiers
@@ -68,3 +69,23 @@ def test_a_finely_divided_batch_costs_each_model_at_most_a_task_per_core(spark,
 def test_each_horizon_scores_its_test_rows_in_a_job_of_its_own(fitted, scoring_plans):
     assert sorted(row.window_days for row in fitted.test_metrics().collect()) == list(DAYS)
     assert ["Union" in plan for plan in scoring_plans] == [False, False]
+
+
+def test_only_forms_whose_groups_differ_are_scored_twice(fitted, requests, monkeypatch):
+    group = F.expr("if(source_row_id < 100, nullif(string((source_row_id + 1) % 3), '0'), breed_group)")
+    forms = requests.withColumns({"form_id": F.col("source_row_id"), "training_group": group})
+    by_form = probabilities(requests, fitted.models)
+    by_training = probabilities(requests.withColumn("breed_group", group), fitted.models)
+    scored = []
+
+    def watched(rows, *arguments, score=scoring.with_score):
+        scored.append(rows.count())
+        return score(rows, *arguments)
+
+    monkeypatch.setattr(scoring, "with_score", watched)
+    effects = scoring.compare_breed_groups(forms, fitted.models).collect()
+    assert (len(effects), sum(scored)) == (ROWS, ROWS + 100)
+    assert {row.form_id: row.form_probability for row in effects} == pytest.approx(by_form, abs=5e-5)
+    assert {row.form_id: row.training_probability for row in effects} == pytest.approx(by_training, abs=5e-5)
+    flipped = {form for form in by_form if (by_form[form] > 0.5) != (by_training[form] > 0.5)}
+    assert {row.form_id for row in effects if row.prediction_changed} == flipped != set()

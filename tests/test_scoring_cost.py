@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from homeward.ml import boosting, scoring
+from homeward.ml import boosting, layout, scoring
 from homeward.ml.horizons import HorizonClassifiers
 from homeward.runtime import materialize
 from homeward.schemas import label_column
@@ -89,3 +89,23 @@ def test_only_forms_whose_groups_differ_are_scored_twice(fitted, requests, monke
     assert {row.form_id: row.training_probability for row in effects} == pytest.approx(by_training, abs=5e-5)
     flipped = {form for form in by_form if (by_form[form] > 0.5) != (by_training[form] > 0.5)}
     assert {row.form_id for row in effects if row.prediction_changed} == flipped != set()
+
+
+def test_the_layouts_of_all_horizons_take_one_pass(training, monkeypatch):
+    passes = []
+
+    def watched(*arguments, values=layout._feature_values):
+        passes.append(arguments)
+        return values(*arguments)
+
+    monkeypatch.setattr(layout, "_feature_values", watched)
+    HorizonClassifiers.fit(training, SETTINGS)
+    assert len(passes) == 1
+
+
+def test_a_layout_from_a_shared_pass_knows_its_own_rows_only(training):
+    features = layout.CLASSIFIER_FEATURES.present_in(training)
+    sides = ["breed_group != '1' AND age_in_days < 9", "age_in_days > 15"]
+    together = layout.learn_layouts(training, features, [f"if({side}, 1, NULL)" for side in sides])
+    assert together == [layout.learn_slots(training.where(side), features) for side in sides]
+    assert [slot.level for slot in together[0]] == ["0", "2", None]

@@ -2,7 +2,9 @@
 
 from homeward import tables
 from homeward.operators.star import BREED, Star
-from tests.support import rows_of
+from homeward.plans.incremental import current_records
+from homeward.schemas import RECORD_FIELDS
+from tests.support import plan_of, rows_of
 
 FACTS = 64_000
 
@@ -23,3 +25,12 @@ def test_sound_fact_keys_are_verified_without_shuffling_each(spark):
     violations = rows_of(star.key_violations())
     assert sorted(violations, key=str) == [(tables.FACT, -64, 2), (tables.FACT, 63, 3), (tables.FACT, None, 1)]
     assert 0 < sum(rows for stage, rows in rows_shuffled(spark).items() if stage > earlier) < FACTS / 32
+
+
+def test_records_are_not_sorted_to_find_their_last_change(spark, warehouse, large_data_plans):
+    fields = (f"string(id) AS {name}" for name in RECORD_FIELDS)
+    warehouse.replace(tables.RAW_STAYS, spark.range(3).selectExpr("id AS record_no", *fields))
+    warehouse.replace(tables.APPLIED_CHANGES, spark.sql("VALUES (1L, 7L), (5L, 8L) AS t(record_no, change_id)"))
+    records = current_records(warehouse)
+    assert "Sort" not in plan_of(records)
+    assert rows_of(records, "record_no", "last_change_id") == [(0, None), (1, 7), (2, None)]

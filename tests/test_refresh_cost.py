@@ -1,10 +1,19 @@
 """The steps around a refresh neither shuffle nor sort more rows than they must."""
 
+import re
+
+import pytest
+
 from homeward import tables
+from homeward.operators.audits import duplicate_diagnostics
+from homeward.operators.ordering import with_position_by_key
+from homeward.operators.sizing import BROADCAST_BYTES
+from homeward.operators.staging import stage_stays
 from homeward.operators.star import BREED, Star
 from homeward.plans.incremental import current_records
 from homeward.schemas import RECORD_FIELDS
-from tests.support import plan_of, rows_of
+from homeward.sources.csv_files import read_export
+from tests.support import plan_of, rows_of, settings, stays, table
 
 FACTS = 64_000
 
@@ -34,3 +43,31 @@ def test_records_are_not_sorted_to_find_their_last_change(spark, warehouse, larg
     records = current_records(warehouse)
     assert "Sort" not in plan_of(records)
     assert rows_of(records, "record_no", "last_change_id") == [(0, None), (1, 7), (2, None)]
+
+
+@pytest.mark.parametrize("first", [-20_000, -(2**63), 2**63 - 50_000])
+def test_records_with_gaps_in_their_keys_are_numbered_where_they_lie(spark, first):
+    keys = [first + step for step in range(50_000) if step % 7 and not 25_000 < step < 35_000]
+    records = table(spark, [(key,) for key in [*reversed(keys), keys[5], None]], "key bigint")
+    with settings(spark, {BROADCAST_BYTES: "16000", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        numbered = with_position_by_key(records, "no", "key")
+        assert not re.search("SortMergeJoin|ShuffledHashJoin", plan_of(numbered))
+        assert numbered.dtypes == [("key", "bigint"), ("no", "bigint")]
+        assert rows_of(numbered, "no", "key") == [(None, None), *sorted([*enumerate(keys, start=1), (6, keys[5])])]
+
+
+def test_an_export_is_cut_into_fields_in_the_step_that_assembles_its_records(spark, tmp_path):
+    # Made up for the test; one byte is not UTF-8 on purpose.
+    (tmp_path / "export.csv").write_bytes(b'breed,color\n"Pug, ""Toy""",Fawn\n"""",a\rb\nB\xe9agle,""\n\xc3\xa9\n')
+    loaded = read_export(spark, str(tmp_path))
+    assert plan_of(loaded).count("MapInArrow") == 1
+    assert "Generate" not in plan_of(loaded)
+    assert rows_of(loaded) == [(1, 'Pug, "Toy"', "Fawn"), (2, '"', "a\rb"), (3, "B\ufffdagle", None), (4, "é", None)]
+
+
+def test_copies_are_told_apart_without_formatting_their_times(spark, warehouse):
+    later, still_open = {"intake_datetime": "2020-03-01 10:00:01"}, {"outcome_datetime": None}
+    raw = stays(spark, {}, {}, later, still_open, still_open, {"color": "Tan"})
+    diagnostics = duplicate_diagnostics(warehouse.replace(tables.STAGING, stage_stays(raw)))
+    assert not re.search(r"cast\(\w+_datetime#\d+ as string\)", plan_of(diagnostics))
+    assert rows_of(diagnostics) == [(6, 2, 6, 1)]
